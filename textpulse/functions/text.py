@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An @mention, the HTML entities that feeds escape, and a word.
-MENTION = "@[A-Za-z0-9_]+"
+# An @mention, the HTML entities that feeds escape, and a word. In Spark's patterns \w is [A-Za-z0-9_].
+MENTION = r"@\w+"
 ENTITY = "&(lt)?(gt)?(amp)?(quot)?;"
-WORD = "[A-Za-z0-9_]+"
+WORD = r"\w+"
 
 # Deleting leaves no gap, so order matters: '@ab&amp;cd' becomes 'cd' for classifiers and '' for topics.
 CLASSIFIER_PATTERNS = (MENTION, ENTITY)
@@ -20,11 +21,15 @@ TOPIC_PATTERNS = (ENTITY, MENTION)
 _LOWER_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 
-def delete_patterns(text: Column, patterns: Iterable[str]) -> Column:
+def delete_patterns(text: Column, patterns: Sequence[str]) -> Column:
     """Delete all matches of each pattern in turn. Null stays null."""
-    for pattern in patterns:
-        text = F.regexp_replace(text, pattern, "")
-    return text
+
+    def without(chosen: Sequence[str]) -> Column:
+        return reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, ""), chosen, text)
+
+    # Few posts hold an ampersand, and looking for one is far cheaper than running the entity pattern.
+    others = [pattern for pattern in patterns if pattern != ENTITY]
+    return F.when(text.contains("&"), without(patterns)).otherwise(without(others))
 
 
 def tokenize(text: Column, pattern: str = WORD) -> Column:

@@ -87,10 +87,6 @@ class ModelFolder:
         dimension = vectors_of(features).dimension
         return SentimentModels(features, {name: self._classifier(name, dimension) for name in map(classifier_name, names)})
 
-    def report_path(self, name: str) -> str:
-        """Where the named report lies."""
-        return f"{self.path}/reports/{name}"
-
     def _classifier(self, name: str, dimension: int) -> Classifier:
         if name == RANDOM_FOREST:
             nodes = self.spark.read.schema(SCHEMAS["saved_tree_nodes"]).parquet(self._saved(name))

@@ -122,12 +122,11 @@ def companions(posts: DataFrame, stop_words: DataFrame, n_topics: int = 100, dep
     stays linear in the length of the post.
     """
     reach = materialize(topic_reach(posts, stop_words))
-    leaders = reach.orderBy(*by_count()).limit(n_topics).collect()
-    topics = F.lit([leader.word for leader in leaders]).cast("array<string>")
-    topic_rows = F.map_from_arrays(topics, F.lit([leader.n_rows for leader in leaders]).cast("array<bigint>"))
+    leaders = reach.orderBy(*by_count()).limit(n_topics)
+    topics = [leader.word for leader in leaders.collect()]
     together = (
         posts.select(F.array_distinct(topic_tokens(F.col("text"))).alias("words"))
-        .select("words", F.array_intersect("words", topics).alias("topics"))
+        .select("words", F.filter("words", lambda word: word.isin(topics)).alias("topics"))
         .select("topics", F.explode_outer("words").alias("word"))
         .join(stop_words, "word", "left_anti")
         .select("word", F.explode_outer("topics").alias("topic"))
@@ -136,9 +135,10 @@ def companions(posts: DataFrame, stop_words: DataFrame, n_topics: int = 100, dep
         .agg(F.count("*").alias("n_together"))
     )
     n_posts = posts.agg(F.count("*").cast("double")).scalar()
-    lift = F.col("n_together") * n_posts / (topic_rows[F.col("topic")].cast("double") * F.col("n_rows"))
+    lift = F.col("n_together") * n_posts / F.col("topic_rows") / F.col("n_rows")
     return (
         rank_top(together, by_count("n_together"), depth, within=["topic"])
+        .join(leaders.select(F.col("word").alias("topic"), F.col("n_rows").alias("topic_rows")), "topic")
         .join(reach, "word")
         .select("topic", "rank", F.col("word").alias("companion"), "n_together", lift.alias("lift"))
     )

@@ -10,7 +10,10 @@ from textpulse.ml.cnn import training
 from textpulse.ml.cnn.model import CNN, TextCnn
 from textpulse.ml.cnn.sequences import SequenceDataset, SequenceSettings, build_vocabulary, embed, pad_matrices
 from textpulse.ml.layers import load_layers
+from textpulse.ml.serving import models_from_tables
+from textpulse.operators.evaluation import confusion_by_model, with_metrics, with_ranks
 from textpulse.operators.labelled import usable_rows
+from textpulse.operators.verdicts import truths
 from textpulse.runtime import materialize, new_folder, spread
 from textpulse.sources.csv_files import write_report
 from textpulse.sources.tables import read_posts, read_table
@@ -26,6 +29,11 @@ def _lookup_tables(spark: SparkSession, data_dir: str, settings: SequenceSetting
     return vocabulary, vectors_for(_vector_lines(spark, data_dir), vocabulary, settings.dimension)
 
 
+def _saved_cnn(spark: SparkSession, data_dir: str) -> TextCnn:
+    layers = load_layers(read_table(spark, data_dir, "saved_layers"), CNN)
+    return TextCnn(layers, *_lookup_tables(spark, data_dir, SequenceSettings()))
+
+
 def _new_dataset(spark: SparkSession, data_dir: str, output_dir: str | None, settings: SequenceSettings) -> SequenceDataset:
     dataset = SequenceDataset(spark, f"{output_dir or new_folder(spark, 'sequences')}/dataset", settings)
     dataset.write_vocabulary(read_posts(spark, data_dir, "train_posts"))
@@ -73,9 +81,7 @@ def embed_sequences(
 
 def score_text_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the unlabelled posts with the saved convolutional classifier, over the training posts' vocabulary."""
-    layers = load_layers(read_table(spark, data_dir, "saved_layers"), CNN)
-    model = TextCnn(layers, *_lookup_tables(spark, data_dir, SequenceSettings()))
-    return model.score(read_posts(spark, data_dir, "test_posts")).select(
+    return _saved_cnn(spark, data_dir).score(read_posts(spark, data_dir, "test_posts")).select(
         "item_id",
         F.col("log_probabilities")[NEGATIVE].alias("log_prob_negative"),
         F.col("log_probabilities")[POSITIVE].alias("log_prob_positive"),
@@ -83,6 +89,15 @@ def score_text_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the saved convolutional classifier among the four others on hand-labelled posts: is it worth its cost?"""
+    models = models_from_tables(spark, data_dir)
+    predicted = models.predict(truths(read_table(spark, data_dir, "hand_labels")))
+    predicted = _saved_cnn(spark, data_dir).score(predicted).withColumnRenamed("prediction", CNN)
+    ranked = with_ranks(with_metrics(confusion_by_model(predicted, [*models.names, CNN])))
+    return ranked.select("model", "n", "accuracy", "f1_negative", "auc", "accuracy_rank", "f1_rank")
+
+
 def train_cnn_from_prepared(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sequence dataset, train on it alone for one epoch, save the model, and score the held-out rows."""
     output_dir = output_dir or new_folder(spark, "cnn")
@@ -90,6 +105,6 @@ def train_cnn_from_prepared(spark: SparkSession, data_dir: str, output_dir: str
     dataset.write(read_posts(spark, data_dir, "train_posts"), _vector_lines(spark, data_dir))
     model, history = training.fit(dataset, training.SINGLE_EPOCH)
     model.save(f"{output_dir}/model")
-    write_report(history, f"{output_dir}/reports/epochs")
+    write_report(history, output_dir, "epochs")
     scored = model.score_sequences(dataset.sequences().where("split = 'validation'"))
     return scored.select("item_id", "label", F.exp(F.col("log_probabilities")[POSITIVE]).alias("probability"), "prediction")

@@ -1,6 +1,15 @@
 """The results of the convolutional classifier's jobs, stated in DuckDB SQL."""
 
-from textpulse.plans.common_sql import LABELLED, UNLABELLED, WORD_VECTORS, layer_sql, raw_tokens_sql
+from textpulse.plans.common_sql import (
+    LABELLED,
+    TRUTHS,
+    UNLABELLED,
+    WORD_VECTORS,
+    layer_sql,
+    model_ranking_sql,
+    predictions_sql,
+    raw_tokens_sql,
+)
 
 _VOCABULARY = f"""vocabulary AS (
     SELECT (row_number() OVER (ORDER BY count(*) DESC, word) - 10)::INT AS word_id, word, count(*) AS n
@@ -53,9 +62,8 @@ SELECT item_id, label, len(kept)::INT AS n_positions, coalesce(n_missing, 0)::IN
 FROM sequences LEFT JOIN matrices USING (id)
 """
 
-# A run of five positions without any vector gives the bias alone.
-SCORE_TEXT_CNN = f"""
-WITH {_VECTORS}, {UNLABELLED}, {_sequences("unlabelled")},
+# From ``sequences`` to ``cnn_outputs``. A run of five positions without any vector gives the bias alone.
+_NETWORK = f"""
 filters AS (SELECT * FROM saved_layers WHERE model = 'cnn' AND layer_no = 1),
 effects AS MATERIALIZED (
     SELECT word_id, unit_no, shift, list_dot_product(vector, weights) AS effect
@@ -78,13 +86,25 @@ greatest_runs AS (
 ),
 pooled AS (
     SELECT id, list(greatest(bias + coalesce(outcome, 0), 0) ORDER BY unit_no) AS features
-    FROM (SELECT id, unnest(range(256)) AS unit_no FROM unlabelled)
+    FROM (SELECT id, unnest(range(256)) AS unit_no FROM sequences)
     JOIN filters USING (unit_no) LEFT JOIN greatest_runs USING (id, unit_no)
     GROUP BY id
 ),
 {layer_sql("hidden", "pooled", "cnn", 2, "greatest(z, 0)")},
-{layer_sql("outputs", "hidden", "cnn", 3, "z")}
+{layer_sql("cnn_outputs", "hidden", "cnn", 3, "z")}"""
+
+SCORE_TEXT_CNN = f"""
+WITH {_VECTORS}, {UNLABELLED}, {_sequences("unlabelled")}, {_NETWORK}
 SELECT id AS item_id, -ln(1 + exp(features[2] - features[1])) AS log_prob_negative,
        -ln(1 + exp(features[1] - features[2])) AS log_prob_positive, (features[2] > features[1])::INT AS prediction
-FROM outputs
+FROM cnn_outputs
+"""
+
+SAVED_MODEL_RANKING = f"""
+WITH RECURSIVE {TRUTHS}, {predictions_sql("truths")}, {_VECTORS}, {_sequences("truths")}, {_NETWORK},
+judged AS (
+    SELECT model, label, prediction FROM predictions
+    UNION ALL SELECT 'cnn', label, (features[2] > features[1])::INT FROM cnn_outputs JOIN truths USING (id)
+)
+{model_ranking_sql("judged")}
 """

@@ -179,16 +179,32 @@ FOREST_SCORES = """walk AS (
         FROM walk JOIN saved_tree_nodes USING (tree_no, node_no) WHERE left_no < 0 GROUP BY id
     )"""
 
-# Needs WITH RECURSIVE and ``feed``.
-FEED_PREDICTIONS = f"""{features_sql("feed")}, {LINEAR_SCORES}, {PERCEPTRON_SCORES}, {FOREST_SCORES},
+
+def predictions_sql(posts: str) -> str:
+    """Subqueries that end in ``predictions``: each post once per saved classifier. They need WITH RECURSIVE."""
+    return f"""{features_sql(posts)}, {LINEAR_SCORES}, {PERCEPTRON_SCORES}, {FOREST_SCORES},
     predictions AS (
-        SELECT * FROM feed JOIN (
+        SELECT * FROM {posts} JOIN (
             SELECT id, model, (margin > 0)::INT AS prediction FROM margins
             UNION ALL SELECT id, 'perceptron', (probability > 0.5)::INT FROM perceptron
             UNION ALL SELECT id, 'random_forest', (probability > 0.5)::INT FROM forest
         ) USING (id)
     )"""
 
+
+def model_ranking_sql(judged: str) -> str:
+    """A query that ranks the models of a relation with ``model``, ``label`` and ``prediction``."""
+    return f"""
+    SELECT *, rank() OVER (ORDER BY accuracy DESC)::INT AS accuracy_rank,
+           rank() OVER (ORDER BY f1_negative DESC)::INT AS f1_rank
+    FROM (
+        SELECT model, count(*) AS n, count(*) FILTER (prediction = label) / count(*) AS accuracy,
+               2 * count(*) FILTER (prediction + label = 0) / greatest(sum(2 - prediction - label), 1) AS f1_negative,
+               (avg(prediction) FILTER (label = 1) + avg(1 - prediction) FILTER (label = 0)) / 2 AS auc
+        FROM {judged} GROUP BY model
+    )"""
+
+
 WORD_VECTORS = f"""word_vectors AS (
     SELECT parts[1] AS word, line_no, list_transform(parts[2:], lambda x: try_cast(x AS FLOAT)) AS vector
     FROM (SELECT line_no, string_split(line, ' ') AS parts FROM vector_lines)

@@ -14,7 +14,7 @@ from textpulse.ml.serving import features_from_tables
 from textpulse.ml.stages import RegexCleaner
 from textpulse.operators import labelled, words
 from textpulse.runtime import new_folder
-from textpulse.sources.tables import read_classifier_stop_words, read_posts, read_table
+from textpulse.sources.tables import read_classifier_stop_words, read_corpus, read_posts, read_table
 
 _LENGTH_PER_MILLE = (100, 250, 500, 750, 900, 990, 999)
 
@@ -35,11 +35,6 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.transform(read_posts(spark, data_dir, "train_posts")).select("item_id", ALL_TOKENS, CONTENT_TOKENS)
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts of ``train_posts`` and ``test_posts`` together."""
-    return words.joint_corpus(read_posts(spark, data_dir, "train_posts"), read_posts(spark, data_dir, "test_posts"))
-
-
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every token of the training and test texts, to see which words a feature model can learn."""
     return words.corpus_counts(read_corpus(spark, data_dir))

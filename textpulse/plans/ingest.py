@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.runtime import new_folder, spread
-from textpulse.sources.dataset import DatasetFolder
+from textpulse.sources.dataset import export_dataset
 from textpulse.sources.labelled_lines import ingest_lines
 from textpulse.sources.tables import read_table
 from textpulse.sources.vector_file import ingest_vector_lines
 
 
-def export_dataset(spark: SparkSession, data_dir: str, path: str, parts: Sequence[str] = ("train", "test")) -> DatasetFolder:
-    """Write the tables ``train_posts`` and ``test_posts`` as the dataset folder that training reads."""
-    dataset = DatasetFolder(spark, path)
-    for part in parts:
-        dataset.write(part, read_table(spark, data_dir, f"{part}_posts").withColumnRenamed("sentiment_text", "text"))
-    return dataset
-
-
 def training_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the labelled and unlabelled posts as a dataset folder of CSV, and read it back without loss."""
     dataset = export_dataset(spark, data_dir, f"{output_dir or new_folder(spark, 'export')}/dataset")

@@ -1,22 +1,11 @@
 """The results of the jobs over prediction logs, stated in DuckDB SQL."""
 
-from textpulse.plans.common_sql import LINEAR_SCORES, TRUTHS, VERDICTS, features_sql, tokens_sql
+from textpulse.plans.common_sql import LINEAR_SCORES, TRUTHS, VERDICTS, features_sql, model_ranking_sql, tokens_sql
 
 _JUDGED = f"{VERDICTS}, {TRUTHS}, judged AS (SELECT * FROM verdicts JOIN truths USING (post_id))"
 _POSTS = "posts AS (SELECT post_id AS id, post_id, min(original_text) AS text FROM prediction_log GROUP BY post_id)"
 
-LOGGED_MODEL_RANKING = f"""
-WITH {_JUDGED},
-metrics AS (
-    SELECT model, count(*) AS n, count(*) FILTER (prediction = label) / count(*) AS accuracy,
-           2 * count(*) FILTER (prediction = 0 AND label = 0) / greatest(sum(2 - prediction - label), 1) AS f1_negative,
-           (avg(prediction) FILTER (label = 1) + avg(1 - prediction) FILTER (label = 0)) / 2 AS auc
-    FROM judged GROUP BY model
-)
-SELECT *, rank() OVER (ORDER BY accuracy DESC)::INT AS accuracy_rank,
-       rank() OVER (ORDER BY f1_negative DESC)::INT AS f1_rank
-FROM metrics
-"""
+LOGGED_MODEL_RANKING = f"WITH {_JUDGED} {model_ranking_sql('judged')}"
 
 LOGGED_LABEL_METRICS = f"""
 WITH {_JUDGED},

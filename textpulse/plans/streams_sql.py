@@ -2,7 +2,6 @@
 
 from textpulse.plans.common_sql import (
     FEED,
-    FEED_PREDICTIONS,
     HOURLY_WINDOW_COUNTS,
     LINEAR_SCORES,
     MINUTE_TOP_TENS,
@@ -13,6 +12,7 @@ from textpulse.plans.common_sql import (
     hour_sql,
     hour_time_sql,
     minute_time_sql,
+    predictions_sql,
     tokens_sql,
     utc_sql,
 )
@@ -20,7 +20,7 @@ from textpulse.plans.common_sql import (
 _DELAY = "(epoch_us(received_at) - epoch_us(posted_at)) / 1e6"
 
 STREAM_ANALYZER = f"""
-WITH RECURSIVE {TOPIC_WORDS}, {MINUTE_TOP_TENS}, {FEED_PREDICTIONS}
+WITH RECURSIVE {TOPIC_WORDS}, {MINUTE_TOP_TENS}, {predictions_sql("feed")}
 SELECT {minute_time_sql("minute")} AS batch_end, model, count(*) AS n_posts, sum(prediction)::BIGINT AS n_positive,
        word AS top_word, n AS top_count
 FROM predictions LEFT JOIN top_tens ON window_end = minute AND rank = 1
@@ -62,14 +62,14 @@ FROM window_counts
 """
 
 STREAM_SENTIMENT_SCORING = f"""
-WITH RECURSIVE {FEED}, {FEED_PREDICTIONS}
+WITH RECURSIVE {FEED}, {predictions_sql("feed")}
 SELECT post_id, {utc_sql("received_at")} AS received_at, model,
        strftime({utc_sql("predictions.received_at")}, '%m-%d %H:%M') AS logged_time, text AS original_text, prediction
 FROM predictions
 """
 
 STREAM_SENTIMENT_WINDOWS = f"""
-WITH RECURSIVE {FEED}, {FEED_PREDICTIONS}
+WITH RECURSIVE {FEED}, {predictions_sql("feed")}
 SELECT {minute_time_sql("closing")} AS window_end, model, count(*) AS n_rows, sum(prediction)::BIGINT AS n_positive,
        avg(prediction) AS positive_share
 FROM (SELECT model, prediction, unnest(range(minute, minute + 360)) AS closing FROM predictions)

@@ -30,10 +30,17 @@ def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count and rank every topic word, and write the whole list as ``(count,word)`` lines."""
     ranked = rank_all(topics.topic_reach(*_feed(spark, data_dir)), by_count())
-    write_ranked_list(ranked, f"{output_dir or new_folder(spark, 'topics')}/ranked_topics")
+    write_ranked_list(ranked, output_dir or new_folder(spark, "topics"), "ranked_topics")
     return ranked
 
 
+def hourly_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the top ten of every six-hour window that ends on the hour, from the archive instead of a stream."""
+    counts = topics.hourly_window_counts(topics.hourly_counts(*_feed(spark, data_dir)))
+    ranked = rank_top(counts, by_count(), topics.TOP_DEPTH, within=["window_end"])
+    return ranked.select(hour_time(F.col("window_end")).alias("window_end"), "rank", "word", "n")
+
+
 def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every word's six-hour count at every minute, as spans of window ends with one count."""
     return _with_span_times(windows.count_spans(topics.minute_panes(*_feed(spark, data_dir))))

@@ -1,6 +1,12 @@
 """The results of the topic reports, stated in DuckDB SQL."""
 
-from textpulse.plans.common_sql import MINUTE_TOP_TENS, TOPIC_WORDS, hour_time_sql, minute_time_sql
+from textpulse.plans.common_sql import (
+    HOURLY_WINDOW_COUNTS,
+    MINUTE_TOP_TENS,
+    TOPIC_WORDS,
+    hour_time_sql,
+    minute_time_sql,
+)
 
 _HOURLY = "hourly AS (SELECT hour, word, count(*) AS n FROM topic_words GROUP BY hour, word)"
 _TOTALS = """totals AS (
@@ -12,6 +18,11 @@ TOP_TOPICS = f"WITH {TOPIC_WORDS}, {_TOTALS} SELECT rank::INT AS rank, word, n F
 
 TOPIC_WORD_COUNTS = f"WITH {TOPIC_WORDS}, {_TOTALS} SELECT * FROM totals"
 
+HOURLY_TOP_TOPICS = f"""
+WITH {TOPIC_WORDS}, {HOURLY_WINDOW_COUNTS}
+SELECT {hour_time_sql("window_end")} AS window_end, rank::INT AS rank, word, n FROM window_counts WHERE rank <= 10
+"""
+
 SLIDING_WORD_COUNTS = f"""
 WITH {TOPIC_WORDS},
 counts AS (

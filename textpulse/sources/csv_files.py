@@ -24,6 +24,11 @@ def csv_reader(spark: SparkSession, schema: str, header: bool, multi_line: bool
     return reader.options(**_DIALECT, header=header, enforceSchema=False, multiLine=multi_line)
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a summary of a few rows as one CSV file with a header."""
-    csv_writer(report.repartition(1), header=True).save(path)
+def write_report(report: DataFrame, output_dir: str, name: str) -> None:
+    """Write a summary of a few rows to ``<output_dir>/reports/<name>``, as one CSV file with a header."""
+    csv_writer(report.repartition(1), header=True).save(f"{output_dir}/reports/{name}")
+
+
+def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """Read a summary back."""
+    return spark.read.options(**_DIALECT, header=True, inferSchema=True).csv(f"{output_dir}/reports/{name}")

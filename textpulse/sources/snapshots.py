@@ -1,23 +1,20 @@
 """Topic snapshots: folders of ``(count,word)`` lines in rank order, one folder per window end.
 
-A long snapshot is cut into several files, whose names sort in rank order.
+A folder is named by its window's end in Unix seconds, as in ``window_end=1709186460``. A long snapshot is cut into
+several files, whose names sort in rank order.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions.clock import utc_minute_text
 from textpulse.operators.ranking import by_count, rank_all
 from textpulse.runtime import materialize
 from textpulse.sources import folders
 from textpulse.sources.csv_files import csv_reader, csv_writer
 
 SNAPSHOT_SCHEMA = "window_end timestamp, word string, n bigint"
-_FOLDER_TIME_FORMAT = "yyyy-MM-dd'T'HHmmX"
 
 
 def _line() -> Column:
@@ -29,46 +26,40 @@ def _parsed_line() -> list[Column]:
     return [F.substring_index(fields, ",", -1).alias("word"), F.substring_index(fields, ",", 1).cast("long").alias("n")]
 
 
-def write_ranked_list(counts: DataFrame, path: str) -> None:
-    """Write ``(word, n)`` rows as one list in rank order, in place of an earlier list."""
-    counts.orderBy(*by_count()).select(_line()).write.mode("overwrite").text(path)
+def write_ranked_list(counts: DataFrame, output_dir: str, name: str) -> None:
+    """Write ``(word, n)`` rows as the list ``<output_dir>/<name>``, in place of an earlier list of that name."""
+    counts.orderBy(*by_count()).select(_line()).write.mode("overwrite").text(f"{output_dir}/{name}")
 
 
-def write_snapshots(counts: DataFrame, path: str, n_tasks: int | None = None) -> None:
-    """Write ``(window_end, word, n)`` rows to folders such as ``window_end=2024-02-29T0601Z``.
+def write_snapshots(counts: DataFrame, snapshots_dir: str, n_tasks: int | None = None) -> None:
+    """Write ``(window_end, word, n)`` rows as snapshots. Only the snapshots among these rows are replaced.
 
-    Only the snapshots present in ``counts`` are replaced. Many short snapshots are slow to write for their
-    size, so the caller may ask for ``n_tasks`` writers instead of leaving their number to the data's size.
+    Many short snapshots are slow to write for their size, so the caller may ask for ``n_tasks`` writers
+    instead of leaving their number to the size of the data.
     """
-    folder_time = F.concat(F.translate(utc_minute_text(F.col("window_end")), " :", "T"), F.lit("Z"))
     order = ["window_end", *by_count()]
+    # Sorting into ranges reads its input twice, once to choose the bounds.
+    counts = materialize(counts.select(F.unix_seconds("window_end").alias("window_end"), "word", "n"))
     ranges = counts.repartitionByRange(n_tasks, *order) if n_tasks else counts.repartitionByRange(*order)
-    (
-        ranges.withColumn("window_end", folder_time)
-        .sortWithinPartitions(*order)
-        .select(_line(), "window_end")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_end")
-        .text(path)
-    )
+    writer = ranges.sortWithinPartitions(*order).select(_line(), "window_end").write.partitionBy("window_end")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(snapshots_dir)
 
 
-def snapshot_folder(path: str, window_end_minute: int) -> str:
-    """The folder of the snapshot that ends at a numbered minute."""
-    return f"{path}/window_end={datetime.fromtimestamp(60 * window_end_minute, UTC):%Y-%m-%dT%H%M}Z"
+def snapshot_name(window_end_minute: int) -> str:
+    """The folder name of the snapshot that ends at a numbered minute."""
+    return f"window_end={60 * window_end_minute}"
 
 
-def read_ranked_list(spark: SparkSession, path: str) -> DataFrame:
+def read_ranked_list(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Parse one list back into ``(word, n)``."""
-    return spark.read.text(path).select(*_parsed_line())
+    return spark.read.text(f"{output_dir}/{name}").select(*_parsed_line())
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Parse all snapshot folders under ``path`` back into ``(window_end, word, n)``."""
-    reader = spark.read.format("text").schema("value string, window_end string")
-    window_end = F.to_timestamp("window_end", _FOLDER_TIME_FORMAT).alias("window_end")
-    return folders.load_many_folders(spark, reader, path).select(window_end, *_parsed_line())
+def read_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
+    """Parse all snapshots back into ``(window_end, word, n)``."""
+    reader = spark.read.format("text").schema("value string, window_end bigint")
+    window_end = F.timestamp_seconds("window_end").alias("window_end")
+    return folders.load_many_folders(spark, reader, snapshots_dir).select(window_end, *_parsed_line())
 
 
 def consolidate_snapshots(spark: SparkSession, snapshots_dir: str, output_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textpulse.operators.words import joint_corpus
 from textpulse.runtime import collect_bounded, spread
 
 SCHEMAS = {
@@ -38,6 +39,11 @@ def read_posts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name)).withColumnRenamed("sentiment_text", "text")
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of ``train_posts`` and ``test_posts`` together."""
+    return joint_corpus(read_posts(spark, data_dir, "train_posts"), read_posts(spark, data_dir, "test_posts"))
+
+
 def read_topic_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that never count as topics, as ``(word)``."""
     return read_table(spark, data_dir, "stop_words").where("for_topics").select("word")

@@ -96,7 +96,7 @@ class CurrentTopics(_SnapshotJob):
             recent = batch.where(F.col("received_at") >= minute_time(F.lit(opens)))
             self.panes.upsert(topics.minute_panes(recent, self.stop_words), batch_no, keep=F.col("minute") > opens)
         counts = windows.window_counts(self.panes.read(), windows.MinuteRange(now, now), self.window_minutes)
-        snapshots.write_ranked_list(counts, snapshots.snapshot_folder(self.snapshots_dir, now))
+        snapshots.write_ranked_list(counts, self.snapshots_dir, snapshots.snapshot_name(now))
         self._mark_published(now, batch_no)
 
     def result(self) -> DataFrame:
@@ -104,7 +104,7 @@ class CurrentTopics(_SnapshotJob):
         now = self.published_until()
         if now is None:
             return no_rows(self.spark, "word string, n bigint, rank bigint, window_end timestamp")
-        lines = snapshots.read_ranked_list(self.spark, snapshots.snapshot_folder(self.snapshots_dir, now))
+        lines = snapshots.read_ranked_list(self.spark, self.snapshots_dir, snapshots.snapshot_name(now))
         return rank_all(lines, by_count()).withColumn("window_end", minute_time(F.lit(now)))
 
 
