@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -52,7 +53,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = f"{path}/*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -89,6 +90,18 @@ def deliver(rows: pa.Table, folder: Path) -> None:
     os.utime(path, (DAY.timestamp() + number,) * 2)
 
 
+def separable_posts(count: int) -> list[tuple[int, str | None, str | None]]:
+    """Made-up rows ``(item_id, sentiment, text)`` whose words give their class away, and a few odd rows."""
+    draw = random.Random(count)
+    shared = [f"plain{number}" for number in range(8)]
+    by_class = [[f"{mood}{number}" for number in range(8)] for mood in ("sad", "glad")]
+    posts = []
+    for item_id in range(count):
+        words = draw.choices(by_class[item_id % 2], k=5) + draw.choices(shared, k=3)
+        posts.append((item_id, str(item_id % 2), " ".join(draw.sample(words, len(words)))))
+    return [*posts, (-1, "1", None), (-2, " 0", ""), (-3, "unsure", "glad1"), (-4, None, "sad1")]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))

@@ -94,7 +94,7 @@ def saved_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     models = models_from_tables(spark, data_dir)
     predicted = models.predict(truths(read_table(spark, data_dir, "hand_labels")))
     predicted = _saved_cnn(spark, data_dir).score(predicted).withColumnRenamed("prediction", CNN)
-    ranked = with_ranks(with_metrics(confusion_by_model(predicted, [*models.names, CNN])))
+    ranked = with_ranks(with_metrics(confusion_by_model(predicted, [*models.names, CNN])).where("n > 0"))
     return ranked.select("model", "n", "accuracy", "f1_negative", "auc", "accuracy_rank", "f1_rank")
 
 

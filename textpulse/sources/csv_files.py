@@ -7,7 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this would be the NUL character, which the parser then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def csv_writer(rows: DataFrame, header: bool) -> DataFrameWriter:
