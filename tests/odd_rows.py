@@ -28,12 +28,19 @@ TEXTS = [
     LONG_TEXT,
 ]
 
-_LABELS = ["1", "0", " 1", "-0", "1.0", "+1", "0.", "1e0", "\t1", "1\n", "1d", "0x1", "Infinity", "1e999", ".5", None, "1"]
+_LABELS = [
+    *("1", "0", " 1", "-0", "1.0", "+1", "0.", "1e0"),
+    *("\t1", "1\n", "1d", "0x1", "Infinity", "1e999", ".5", None),
+    "1",
+]
 
 _STREAM = [
     *((number, None, None, at(minutes=number - 14_100), text) for number, text in enumerate(TEXTS)),
     # One account sends a third of the feed within the same few instants, and one of its posts comes 100 times.
-    *((100 + number, 7, at(-230), at(-230, seconds=number % 3), text) for number, text in zip(range(500), cycle(TEXTS[:-1]))),
+    *(
+        (post_id, 7, at(-230), at(-230, seconds=post_id % 3), text)
+        for post_id, text in zip(range(100, 600), cycle(TEXTS[:-1]))
+    ),
     *[(100, 8, at(-230), at(-225), "makrov again")] * 100,
     # Delays on either side of ten minutes.
     *(

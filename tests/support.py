@@ -44,6 +44,11 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def text_of(folder: Path) -> str:
+    """The files that Spark wrote to a folder, joined in the order of their names."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, run_sql
+from tests.support import assert_matches_sql, plan_of, run_sql, text_of
 from textpulse.plans import (
     cnn,
     cnn_sql,
@@ -114,6 +114,11 @@ def test_posts_are_featurized_once(spark, data_dir, job):
     assert plan_of(job(spark, data_dir)).count("from_tokens(") == 1
 
 
+def test_the_whole_ranked_list_is_written_in_order(spark, data_dir, many_partitions, tmp_path):
+    ranked = topics.topic_word_counts(spark, data_dir, str(tmp_path)).sort("rank").collect()
+    assert text_of(tmp_path / "ranked_topics").splitlines() == [f"({row.n},{row.word})" for row in ranked]
+
+
 def test_rescoring_again_changes_nothing(spark, data_dir, tmp_path):
     for revision in (1, 1, 2):
         result = logs.rescore_log_upsert(spark, data_dir, str(tmp_path), revision)

@@ -54,9 +54,11 @@ def test_a_saved_classifier_scores_like_the_fitted_one(spark, labelled, features
     folder = ModelFolder(spark, str(tmp_path))
     folder.save_classifier(name, weights_table(spark, name, fitted))
     models = folder.load([name], features)
-    _, scores, predictions = zip(*rows_of(models.score(labelled).select("item_id", name, models.decide(name))), strict=True)
+    scored = models.score(labelled).select("item_id", name, models.decide(name))
+    _, scores, predictions = zip(*rows_of(scored), strict=True)
 
-    expected = fitted.transform(training.rows.withColumn("features", array_to_vector("features"))).sort("item_id").collect()
+    instances = training.rows.withColumn("features", array_to_vector("features"))
+    expected = fitted.transform(instances).sort("item_id").collect()
     if name == "svc":
         np.testing.assert_allclose(scores, [row.rawPrediction[1] for row in expected], atol=1e-12)
     else:
@@ -138,7 +140,8 @@ def test_shared_scans_reach_the_optima_of_spark_ml(training):
     assert fitted.converged.all() and fitted.iteration < 10
     for (strength, l1_share, held_out), coefficients in zip(problems, fitted.coefficients, strict=True):
         among = Split().fold(F.col("item_id")) != held_out
-        model = fit_classifier("logistic", training, among, regParam=strength, elasticNetParam=l1_share, maxIter=200, tol=1e-13)
+        penalty = {"regParam": strength, "elasticNetParam": l1_share}
+        model = fit_classifier("logistic", training, among, maxIter=200, tol=1e-13, **penalty)
         np.testing.assert_allclose(coefficients, [*model.coefficients.toArray(), model.intercept], atol=1e-4)
         assert coefficients[N_FEATURES - 1] == 0
 
@@ -176,10 +179,14 @@ def test_a_cut_down_forest_predicts_like_its_first_trees_at_that_depth(spark, tr
     def share(row, tree, depth):
         node = by_place[tree, 0]
         while depth and node.left_no >= 0:
-            node, depth = by_place[tree, node.left_no if row[node.feature_no] <= node.threshold else node.right_no], depth - 1
+            child = node.left_no if row[node.feature_no] <= node.threshold else node.right_no
+            node, depth = by_place[tree, child], depth - 1
         return node.n_positive / (node.n_negative + node.n_positive)
 
     grid, matrix = tuning.ForestGrid(num_trees=(1, 3, 6), max_depths=(2, 30)), as_arrays(training)[0]
     shapes = [(count, depth) for count in grid.num_trees for depth in grid.max_depths]
-    expected = [[np.cumsum([share(row, tree, depth) for tree in range(count)])[-1] / count > 0.5 for count, depth in shapes] for row in matrix]
+    expected = [
+        [np.cumsum([share(row, tree, depth) for tree in range(count)])[-1] / count > 0.5 for count, depth in shapes]
+        for row in matrix
+    ]
     assert grid.predict_nested(Forest.from_table(nodes, N_FEATURES), matrix).tolist() == expected

@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import text_of
 from textpulse import cli
 from textpulse.ml.features import SkipGram
 from textpulse.ml.training import train_model
@@ -19,16 +20,13 @@ def main(*arguments) -> None:
     cli.main([str(argument) for argument in arguments])
 
 
-def text_of(folder) -> str:
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
-
-
 def test_run_shows_or_stores_a_result(data_dir, tmp_path, capsys):
     main("run", "top_topics", data_dir)
     assert "flitholk" in capsys.readouterr().out
     main("run", "review_sample", data_dir, "--output-dir", tmp_path)
     assert pq.read_table(tmp_path / "review_sample.parquet").num_rows == 100
-    assert text_of(tmp_path / "sample.csv").startswith("sample_no,post_id,text,logistic,svc,perceptron,random_forest\n1,")
+    header = "sample_no,post_id,text,logistic,svc,perceptron,random_forest"
+    assert text_of(tmp_path / "sample.csv").startswith(f"{header}\n1,")
 
 
 def test_help_describes_every_job(capsys):
@@ -48,7 +46,8 @@ def test_analyze_then_consolidate(data_dir, tmp_path):
 
 
 def test_train_and_tune_by_name(spark, separable, tmp_path, capsys):
-    train_model(spark, separable.path, "word2vec", str(tmp_path), settings=SkipGram(dimension=8, passes=5, partitions=1))
+    small_vectors = SkipGram(dimension=8, passes=5, partitions=1)
+    train_model(spark, separable.path, "word2vec", str(tmp_path), settings=small_vectors)
     main("train", separable.path, "forest", tmp_path)
     assert "f1_negative" in capsys.readouterr().out
     assert read_report(spark, str(tmp_path), "random_forest").first().accuracy > 0.9

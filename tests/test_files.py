@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import TEXTS
-from tests.support import at, in_order, rows_of
+from tests.support import at, in_order, rows_of, text_of
 from textpulse.runtime import session_setting, small_table
 from textpulse.sources import prediction_logs, snapshots
 from textpulse.sources.dataset import DatasetFolder
@@ -26,18 +26,6 @@ def hostile_texts(count: int) -> list[str | None]:
     return [*TEXTS, *("".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(count))]
 
 
-def csv_records(folder: Path) -> list[list[str]]:
-    records = []
-    for part in sorted(folder.glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            records += csv.reader(lines)
-    return records
-
-
-def text_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
-
-
 def test_dataset_folder_keeps_every_character(spark, tmp_path):
     rows = [(number, text, text) for number, text in enumerate(hostile_texts(3000))]
     dataset = DatasetFolder(spark, str(tmp_path))
@@ -59,7 +47,8 @@ def test_dataset_folder_rejects_another_header(spark, tmp_path, columns):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {name: [b"%d \xe9\r" % number if number % 7 else b"" for number in range(size)] for name, size in (("a", 900), ("b", 3))}
+    long_file = [b"%d \xe9\r" % number if number % 7 else b"" for number in range(900)]
+    files = {"a": long_file, "b": long_file[:3]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes(b"\n".join(lines) + b"\n")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 700):
@@ -74,8 +63,9 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
     for _ in range(2):
         result = ingest_lines(read_numbered_lines(spark, str(tmp_path / "posts.csv")), str(tmp_path / "out"))
     assert rows_of(result.where("status = 'ok'").select("item_id", "label", "text")) == [(2, 0, "café")]
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).where("line_no > 1 and file_name like '%posts.csv'")
-    assert rows_of(quarantine.select("line_no", "raw", "status")) == [(2, b'1,1,"open', "malformed"), (4, b"x,0,text", "bad_id")]
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).where("file_name like '%posts.csv'")
+    rejected = rows_of(quarantine.where("line_no > 1").select("line_no", "raw", "status"))
+    assert rejected == [(2, b'1,1,"open', "malformed"), (4, b"x,0,text", "bad_id")]
 
 
 def test_vector_file_has_no_quoting_and_the_last_valid_line_wins(spark, tmp_path):
@@ -94,7 +84,7 @@ def test_snapshots_are_in_rank_order_and_merge_into_one_csv(spark, tmp_path, man
         snapshots.write_snapshots(small_table(spark, counts, snapshots.SNAPSHOT_SCHEMA), folder)
     first = tmp_path / "topics" / snapshots.snapshot_name(int(at(1).timestamp()) // 60)
     assert len(list(first.glob("part-*"))) > 1
-    assert text_lines(first) == [f"({n},{word})" for word, n in words]
+    assert text_of(first).splitlines() == [f"({n},{word})" for word, n in words]
     for _ in range(2):
         merged = snapshots.consolidate_snapshots(spark, folder, str(tmp_path))
     expected = [(at(1), word, n, rank) for rank, (word, n) in enumerate(words, start=1)]
@@ -110,7 +100,8 @@ def test_prediction_logs_merge_in_batch_order_without_loss(spark, tmp_path, many
     for _ in range(2):
         merged = prediction_logs.consolidate_predictions(spark, str(tmp_path / "logs"), str(tmp_path))
     outcomes = (("svc", 1), ("logistic", None))
-    expected = [(model, time, text or None, outcome) for model, outcome in outcomes for time in times.values() for text in texts]
+    logged = [(time, text or None) for time in times.values() for text in texts]
+    expected = [(model, *record, outcome) for model, outcome in outcomes for record in logged]
     assert rows_of(merged) == in_order(expected)
-    records = csv_records(tmp_path / "predictions.csv/model=svc")
+    records = csv.reader(io.StringIO(text_of(tmp_path / "predictions.csv/model=svc"), newline=""))
     assert [time for time, _, _ in records] == [time for time in times.values() for _ in texts]

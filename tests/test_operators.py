@@ -29,14 +29,16 @@ def window_of(panes, end: int, length: int) -> Counter:
     return sum((Counter({word: n}) for minute, word, n in panes if end - length < minute <= end), Counter())
 
 
-def test_rank_all_spreads_one_large_group_over_tasks(spark, many_partitions):
+@pytest.mark.parametrize("broadcast_limit", [1, 1000])
+def test_rank_all_spreads_one_large_group_over_tasks(spark, many_partitions, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ranking, "_MAX_BROADCAST_SHIFTS", broadcast_limit)
     rows = [("large" if number % 10 else f"small{number % 30}", f"w{number}", number % 3) for number in range(1500)]
     ranked = ranking.rank_all(small_table(spark, rows, "key string, word string, n int"), ranking.by_count(), ["key"])
     places, expected = Counter(), []
-    for row in sorted(rows, key=lambda row: (-row[2], row[1])):
+    for row in sorted(rows, key=lambda row: (row[0], -row[2], row[1])):
         places[row[0]] += 1
         expected.append((*row, places[row[0]]))
-    assert rows_of(ranked) == sorted(expected)
+    assert ranked.collect() == expected
 
 
 @pytest.mark.parametrize("depth", [3, ranking.MAX_GROUP_DEPTH + 1])
@@ -79,7 +81,8 @@ def test_windows_due(arrivals, published_until, due):
 
 def test_mood_changes_are_counted_across_tasks(spark, many_partitions):
     draw = random.Random(1)
-    posts = [(number, 1 if number % 5 else number % 3, at(seconds=draw.randrange(3)), draw.randrange(2)) for number in range(900)]
+    authors = [1 if number % 5 else number % 3 for number in range(900)]
+    posts = [(*post, at(seconds=draw.randrange(3)), draw.randrange(2)) for post in enumerate(authors)]
     predicted = small_table(spark, posts, "post_id bigint, author_id bigint, received_at timestamp, prediction int")
     for author, n_posts, n_positive, share, n_changes in rows_of(sentiment.by_author(predicted)):
         moods = [post[3] for post in sorted(posts, key=lambda post: (post[2], post[0])) if post[1] == author]
@@ -88,8 +91,9 @@ def test_mood_changes_are_counted_across_tasks(spark, many_partitions):
 
 
 def test_heavy_words_survive_a_vocabulary_far_larger_than_the_sketch(spark):
-    word = F.when(F.col("id") % 1000 < 5, "heavy").when(F.col("id") % 1000 < 8, "light").otherwise(F.col("id").cast("string"))
-    posts = spark.range(200_000).select(F.timestamp_seconds(F.col("id") % 7 * 1000).alias("received_at"), word.alias("text"))
+    number = F.col("id")
+    word = F.when(number % 1000 < 5, "heavy").when(number % 1000 < 8, "light").otherwise(number.cast("string"))
+    posts = spark.range(200_000).select(F.timestamp_seconds(number % 7 * 1000), word).toDF("received_at", "text")
     hourly = sketches.frequent_word_sketches(posts, no_rows(spark, "word string"))
     ((_, word, estimate, total),) = rows_of(sketches.heavy_words(hourly).where("window_end = 3"))
     assert (word, total) == ("heavy", 200_000)
@@ -102,7 +106,10 @@ def test_metrics_of_a_known_confusion_matrix(spark):
     counts = evaluation.confusion(judged)
     metrics = evaluation.with_metrics(counts).first()
     assert (metrics.accuracy, metrics.f1_negative, metrics.auc) == pytest.approx((0.7, 2 / 3, 17 / 24))
-    assert rows_of(evaluation.per_label(counts)) == [(0, 3, 2, 1, 3 / 5, 3 / 4, 2 / 3), (1, 4, 1, 2, 4 / 5, 4 / 6, 8 / 11)]
+    assert rows_of(evaluation.per_label(counts)) == [
+        (0, 3, 2, 1, 3 / 5, 3 / 4, 2 / 3),
+        (1, 4, 1, 2, 4 / 5, 4 / 6, 8 / 11),
+    ]
 
 
 def test_roc_auc_counts_all_pairs_and_ties_as_half(spark):
@@ -111,7 +118,8 @@ def test_roc_auc_counts_all_pairs_and_ties_as_half(spark):
     positives, negatives = ([score for label, score in rows if label == side] for side in (1, 0))
     wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
     scored = small_table(spark, rows, "label int, svc double")
-    assert evaluation.roc_auc(scored, ["svc"]).first().score_auc == pytest.approx(wins / len(positives) / len(negatives))
+    n_pairs = len(positives) * len(negatives)
+    assert evaluation.roc_auc(scored, ["svc"]).first().score_auc == pytest.approx(wins / n_pairs)
     assert rows_of(evaluation.roc_auc(scored.where("label = 1"), ["svc"])) == [("svc", len(positives), 0, None, None)]
 
 

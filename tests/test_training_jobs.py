@@ -31,6 +31,10 @@ def validation_rows(tables) -> list[tuple[int, int]]:
     return sorted((row["item_id"], row["label"]) for row in rows if row["split"] == "validation")
 
 
+def with_split(sql: str) -> str:
+    return f"FROM ({sql}) JOIN ({corpus_sql.TRAIN_VALIDATION_SPLIT}) USING (item_id)"
+
+
 def accuracy(result, prediction: str = "prediction") -> float:
     return result.agg(F.avg((F.col("label") == F.col(prediction)).cast("int"))).first()[0]
 
@@ -56,9 +60,9 @@ def test_classifier_learns_and_is_saved_with_its_report(spark, tables, validatio
 
 def test_converged_fit_has_no_gradient_left(spark, data_dir, tmp_path):
     result = training.logistic_to_convergence(spark, data_dir, str(tmp_path))
-    rows = run_sql(f"FROM ({corpus_sql.POST_FEATURES}) JOIN ({corpus_sql.TRAIN_VALIDATION_SPLIT}) USING (item_id)", data_dir)
-    rows = rows.sort_by("item_id")
-    matrix, labels, trains = ragged.to_matrix(rows["features"], 128), rows["label"].to_numpy(), rows["split"].to_numpy() == "train"
+    rows = run_sql(with_split(corpus_sql.POST_FEATURES), data_dir).sort_by("item_id")
+    matrix, labels = ragged.to_matrix(rows["features"], 128), rows["label"].to_numpy()
+    trains = rows["split"].to_numpy() == "train"
     (unit,) = pq.read_table(tmp_path / "models/logistic").to_pylist()
     probabilities = 1 / (1 + np.exp(-matrix @ unit["weights"] - unit["bias"]))
     errors = (probabilities - labels)[trains]
@@ -110,7 +114,8 @@ def test_retraining_keeps_the_base_model(spark, tables, tmp_path):
 
 def test_learned_vectors_put_words_of_one_mood_together(spark, tables):
     learned = training.fit_feature_model(spark, tables).toArrow()
-    counts = run_sql(f"SELECT word, n_train + n_test AS n FROM ({corpus_sql.CORPUS_WORD_COUNTS}) WHERE learnable", tables)
+    learnable = f"SELECT word, n_train + n_test AS n FROM ({corpus_sql.CORPUS_WORD_COUNTS}) WHERE learnable"
+    counts = run_sql(learnable, tables)
     assert learned.select(["word", "n"]).sort_by("word").to_pylist() == counts.sort_by("word").to_pylist()
 
     moods = {}
@@ -125,7 +130,7 @@ def test_learned_vectors_put_words_of_one_mood_together(spark, tables):
 
 def test_ablation_counts_each_variants_own_tokens(spark, data_dir):
     result = training.stop_word_ablation(spark, data_dir, settings=QUICK_VECTORS)
-    rows = run_sql(f"FROM ({corpus_sql.TOKENIZE_POSTS}) JOIN ({corpus_sql.TRAIN_VALIDATION_SPLIT}) USING (item_id)", data_dir)
+    rows = run_sql(with_split(corpus_sql.TOKENIZE_POSTS), data_dir)
     assert rows_of(result.where("prediction in (0, 1)").drop("prediction")) == sorted(
         (variant, row["item_id"], row["label"], len(row[tokens]))
         for variant, tokens in (("all_tokens", "tokens"), ("content_tokens", "content_tokens"))

@@ -144,6 +144,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("textpulse").setLevel(logging.INFO)
-    summary = args.command(SparkSession.builder.appName("textpulse").getOrCreate(), args)
+    # Lets Spark clear the lineage checkpoints that a long-running job no longer needs.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    summary = args.command(SparkSession.getActiveSession() or builder.appName("textpulse").getOrCreate(), args)
     if summary is not None:
         summary.show(truncate=60)

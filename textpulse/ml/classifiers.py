@@ -119,7 +119,8 @@ def _link_children(node: dict[str, np.ndarray], is_leaf: np.ndarray) -> np.ndarr
     tree = node["tree_no"].astype(np.int64) << 32
     keys = tree + node["node_no"]
     wanted = np.stack([np.where(is_leaf, keys, tree + node[side]) for side in ("left_no", "right_no")], axis=1)
-    if (np.diff(keys) == 0).any() or not np.array_equal(np.sort(wanted[~is_leaf], axis=None), keys[node["node_no"] != 0]):
+    each_has_one_parent = np.array_equal(np.sort(wanted[~is_leaf], axis=None), keys[node["node_no"] != 0])
+    if (np.diff(keys) == 0).any() or not each_has_one_parent:
         raise MisshapenModel("the forest lacks or repeats a node")
     return np.searchsorted(keys, wanted)
 

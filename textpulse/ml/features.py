@@ -41,7 +41,9 @@ def text_stages(stop_words: Sequence[str] | None = None) -> list[Transformer]:
     return stages
 
 
-def feature_model(vectors: WordVectors, stop_words: Sequence[str] | None = None, tokens: str = ALL_TOKENS) -> PipelineModel:
+def feature_model(
+    vectors: WordVectors, stop_words: Sequence[str] | None = None, tokens: str = ALL_TOKENS
+) -> PipelineModel:
     """The model that turns ``text`` into ``features`` by averaging the vectors of the column ``tokens``.
 
     Stop words feed the vectors by default, because words such as 'not' carry sentiment.

@@ -42,8 +42,8 @@ class Layer(NamedTuple):
     def apply(self, inputs: np.ndarray) -> np.ndarray:
         """Each unit's outcome for each row of inputs.
 
-        Rows are multiplied one by one, as a stack. One large product rounds a row differently depending on its
-        place in the batch, and equal posts would then get scores that differ in the last digit.
+        Rows are multiplied one by one, as a stack. In one large product a row's last digit may depend on its
+        place in the batch, and equal posts would then get unequal scores.
         """
         return np.matmul(inputs[:, None, :], self.weights)[:, 0] + self.bias
 

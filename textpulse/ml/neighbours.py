@@ -30,7 +30,8 @@ def nearest_words(vectors: WordVectors, depth: int = 5, block_words: int = BLOCK
     n_blocks, dimension = math.ceil(vectors.n_words / block_words), vectors.dimension
 
     def best_of_tile(tile: pa.Table) -> pa.Table:
-        return _best_matches(tile.filter(pc.field("asks")), tile.filter(~pc.field("asks")).sort_by("word"), dimension, depth)
+        asks = pc.field("asks")
+        return _best_matches(tile.filter(asks), tile.filter(~asks).sort_by("word"), dimension, depth)
 
     own, other = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int"), F.col("other")
     roles = F.stack(F.lit(2), F.lit(True), own, other, F.lit(False), other, own).alias("asks", "asking", "answering")

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from textpulse.ml.classifiers import CLASSIFIERS, RANDOM_FOREST, SVC, Classifier, DenseClassifier, Forest, classifier_name
+from textpulse.ml.classifiers import (
+    CLASSIFIERS,
+    RANDOM_FOREST,
+    SVC,
+    Classifier,
+    DenseClassifier,
+    Forest,
+    classifier_name,
+)
 from textpulse.ml.features import feature_model, vectors_of
 from textpulse.ml.word_vectors import VectorSums, WordVectors
 from textpulse.sources import folders
@@ -85,7 +93,8 @@ class ModelFolder:
         """Load classifiers, with the folder's own feature model unless they were trained on another."""
         features = features or self.load_features()
         dimension = vectors_of(features).dimension
-        return SentimentModels(features, {name: self._classifier(name, dimension) for name in map(classifier_name, names)})
+        classifiers = {name: self._classifier(name, dimension) for name in map(classifier_name, names)}
+        return SentimentModels(features, classifiers)
 
     def _classifier(self, name: str, dimension: int) -> Classifier:
         if name == RANDOM_FOREST:

@@ -77,7 +77,9 @@ class VectorAverager(_ColumnStage):
     It also adds the unscaled mean as ``embedding``, and the counts ``n_tokens`` and ``n_known``.
     """
 
-    def __init__(self, vectors: WordVectors | None = None, inputCol: str = "tokens", outputCol: str = "features") -> None:
+    def __init__(
+        self, vectors: WordVectors | None = None, inputCol: str = "tokens", outputCol: str = "features"
+    ) -> None:
         super().__init__()
         self.vectors = vectors
         self._set(inputCol=inputCol, outputCol=outputCol)

@@ -117,5 +117,6 @@ class WordVectors:
         salt = F.pmod(F.xxhash64("_row"), F.lit(posts.sparkSession.sparkContext.defaultParallelism))
         uses = numbered.select("_row", salt.alias("salt"), F.explode(tokens).alias("word"))
         salted_vectors = uses.select("word", "salt").distinct().join(self.table, "word")
-        per_post = uses.join(salted_vectors, ["word", "salt"]).groupBy("_row").agg(F.collect_list("vector").alias("_found"))
+        found = uses.join(salted_vectors, ["word", "salt"])
+        per_post = found.groupBy("_row").agg(F.collect_list("vector").alias("_found"))
         return numbered.join(per_post, "_row", "left").withColumn("_derived", from_vectors("_found", F.size(tokens)))

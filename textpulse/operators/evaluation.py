@@ -11,7 +11,12 @@ from textpulse.functions.labels import NEGATIVE, POSITIVE
 from textpulse.functions.numbers import exact_product, share
 
 # Cell of the confusion matrix -> (label, prediction).
-_CELLS = {"tn": (NEGATIVE, NEGATIVE), "fp": (NEGATIVE, POSITIVE), "fn": (POSITIVE, NEGATIVE), "tp": (POSITIVE, POSITIVE)}
+_CELLS = {
+    "tn": (NEGATIVE, NEGATIVE),
+    "fp": (NEGATIVE, POSITIVE),
+    "fn": (POSITIVE, NEGATIVE),
+    "tp": (POSITIVE, POSITIVE),
+}
 
 _SCORE_DECIMALS = 9
 _BANDS_PER_UNIT = 1000
@@ -111,7 +116,8 @@ def roc_auc(scored: DataFrame, models: Sequence[str]) -> DataFrame:
 def _roll_up_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ordered parts per key. A positive row wins two halves for each negative row of a lower part."""
     negatives_below = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_negative")
-    credited = parts.withColumn("half_wins", F.col("half_wins") + exact_product(2 * F.col("n_positive"), negatives_below))
+    across_parts = exact_product(2 * F.col("n_positive"), negatives_below)
+    credited = parts.withColumn("half_wins", F.col("half_wins") + across_parts)
     sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "tp", "tn", "half_wins")]
     return credited.groupBy(*keys).agg(*sums)
 

@@ -11,7 +11,8 @@ from textpulse.functions.numbers import finite_number
 
 def usable_rows(posts: DataFrame) -> DataFrame:
     """The posts whose ``sentiment`` reads as 0 or 1, with that class as ``label`` in its place."""
-    return posts.withColumn("label", binary_label(F.col("sentiment"))).where(F.col("label").isNotNull()).drop("sentiment")
+    labelled = posts.withColumn("label", binary_label(F.col("sentiment"))).drop("sentiment")
+    return labelled.where(F.col("label").isNotNull())
 
 
 def census(posts: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.runtime import materialize
+from textpulse.runtime import collect_if_small, materialize
 
 # Up to these depths each task keeps only its own leaders, per group or of the whole table, before the shuffle.
 MAX_GROUP_DEPTH = 1_000
 MAX_TABLE_DEPTH = 20_000
 
+_MAX_BROADCAST_SHIFTS = 500_000
+
 
 def by_count(count: str = "n", tie_break: str = "word") -> list[Column]:
     """The order of every word ranking: greatest count first, ties in byte order."""
@@ -20,22 +22,27 @@ def by_count(count: str = "n", tie_break: str = "word") -> list[Column]:
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``: each row's place in its group, from 1, however large the group is.
+    """Add ``rank``, each row's place in its group from 1, and return the rows sorted by group and rank.
 
-    The rows are sorted into ranges, one per task. A row's rank is its position in its range plus the rows
-    that its group has in earlier ranges, so only one count per range passes through a window.
+    The rows are sorted into ranges, one per task, however large a group is. A row's rank is its position in its
+    range plus the rows that its group has in earlier ranges, so only one count per range meets in a window.
     """
     placed = materialize(
         rows.orderBy(*within, *order).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    ranges = placed.groupBy(*within, "_range").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
+    keys = [*within, "_range"]
+    ranges = placed.groupBy(keys).agg(F.count("*").alias("size"), F.min("_position").alias("start"))
     rows_before = F.sum("size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("size")
-    shifts = ranges.select(*within, "_range", (rows_before - F.col("start") + 1).alias("_shift"))
-    return placed.join(shifts, [*within, "_range"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias("rank")
-    )
+    shifts = ranges.select(*keys, (rows_before - F.col("start") + 1).alias("_shift"))
+    columns = [*rows.columns, (F.col("_position") + F.col("_shift")).alias("rank")]
+
+    few_shifts = collect_if_small(shifts, _MAX_BROADCAST_SHIFTS)
+    if few_shifts is None:
+        return placed.join(shifts, keys).select(columns).orderBy(*within, "rank")
+    # A broadcast join leaves the rows where they are, which saves sorting them again.
+    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(few_shifts, shifts.schema)), keys).select(columns)
 
 
 def rank_top(rows: DataFrame, order: Sequence[Column], depth: int | None, within: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,8 @@ def window_distincts(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
         F.hll_sketch_agg("post_id", _HLL_BITS).alias("posts"),
         F.hll_sketch_agg("author_id", _HLL_BITS).alias("authors"),
     )
-    of_words = topic_words(posts, stop_words, hour).groupBy("hour").agg(F.hll_sketch_agg("word", _HLL_BITS).alias("words"))
+    words = topic_words(posts, stop_words, hour)
+    of_words = words.groupBy("hour").agg(F.hll_sketch_agg("word", _HLL_BITS).alias("words"))
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"{name}_estimate")
         for name in ("posts", "authors", "words")

@@ -63,7 +63,8 @@ def topic_reach(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 def rising(hourly: DataFrame, depth: int = TOP_DEPTH, hours_before: int = WINDOW_HOURS) -> DataFrame:
     """Each hour's words with the greatest ``excess`` over what their share of the hours before predicts."""
     earlier = Window.orderBy("hour").rangeBetween(-hours_before, -1)
-    counts = materialize(hourly.withColumn("n_before", F.coalesce(F.sum("n").over(earlier.partitionBy("word")), F.lit(0))))
+    n_before = F.coalesce(F.sum("n").over(earlier.partitionBy("word")), F.lit(0))
+    counts = materialize(hourly.withColumn("n_before", n_before))
     volumes = (
         counts.groupBy("hour")
         .agg(F.sum("n").alias("volume"))

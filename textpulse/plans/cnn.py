@@ -34,13 +34,17 @@ def _saved_cnn(spark: SparkSession, data_dir: str) -> TextCnn:
     return TextCnn(layers, *_lookup_tables(spark, data_dir, SequenceSettings()))
 
 
-def _new_dataset(spark: SparkSession, data_dir: str, output_dir: str | None, settings: SequenceSettings) -> SequenceDataset:
+def _new_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: SequenceSettings
+) -> SequenceDataset:
     dataset = SequenceDataset(spark, f"{output_dir or new_folder(spark, 'sequences')}/dataset", settings)
     dataset.write_vocabulary(read_posts(spark, data_dir, "train_posts"))
     return dataset
 
 
-def sequence_vocabulary(spark: SparkSession, data_dir: str, settings: SequenceSettings = SequenceSettings()) -> DataFrame:
+def sequence_vocabulary(
+    spark: SparkSession, data_dir: str, settings: SequenceSettings = SequenceSettings()
+) -> DataFrame:
     """The numbered vocabulary of the training posts: the 5,000 commonest words without the first ten."""
     return build_vocabulary(read_posts(spark, data_dir, "train_posts"), settings)
 
@@ -107,4 +111,5 @@ def train_cnn_from_prepared(spark: SparkSession, data_dir: str, output_dir: str
     model.save(f"{output_dir}/model")
     write_report(history, output_dir, "epochs")
     scored = model.score_sequences(dataset.sequences().where("split = 'validation'"))
-    return scored.select("item_id", "label", F.exp(F.col("log_probabilities")[POSITIVE]).alias("probability"), "prediction")
+    probability = F.exp(F.col("log_probabilities")[POSITIVE])
+    return scored.select("item_id", "label", probability.alias("probability"), "prediction")

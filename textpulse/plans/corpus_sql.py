@@ -82,10 +82,12 @@ SELECT id AS item_id, n_tokens, n_known, embedding, features FROM featurized
 
 NEAREST_WORDS = """
 WITH words AS MATERIALIZED (
-    SELECT word, vector::DOUBLE[128] AS vector FROM saved_word_vectors WHERE list_max(vector) > 0 OR list_min(vector) < 0
+    SELECT word, vector::DOUBLE[128] AS vector FROM saved_word_vectors
+    WHERE list_max(vector) > 0 OR list_min(vector) < 0
 ),
 closest AS (
-    SELECT one.word, min({distance: -array_cosine_similarity(one.vector, other.vector), neighbour: other.word}, 5) AS best
+    SELECT one.word,
+           min({distance: -array_cosine_similarity(one.vector, other.vector), neighbour: other.word}, 5) AS best
     FROM words AS one JOIN words AS other ON one.word <> other.word
     GROUP BY one.word
 )

@@ -21,9 +21,11 @@ def training_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 
 def labelled_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw Latin-1 CSV lines into typed labelled posts, and set bad lines aside with the reason."""
-    return ingest_lines(spread(read_table(spark, data_dir, "labelled_lines")), output_dir or new_folder(spark, "ingest"))
+    lines = spread(read_table(spark, data_dir, "labelled_lines"))
+    return ingest_lines(lines, output_dir or new_folder(spark, "ingest"))
 
 
 def word_vector_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the lines of the pretrained word-vector file into a table with one vector per word."""
-    return ingest_vector_lines(spread(read_table(spark, data_dir, "vector_lines")), output_dir or new_folder(spark, "vectors"))
+    lines = spread(read_table(spark, data_dir, "vector_lines"))
+    return ingest_vector_lines(lines, output_dir or new_folder(spark, "vectors"))

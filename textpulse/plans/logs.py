@@ -61,7 +61,9 @@ def review_sample(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return sample
 
 
-def rescore_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, revision: int = 1) -> DataFrame:
+def rescore_log_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, revision: int = 1
+) -> DataFrame:
     """Score the logged posts again with the saved logistic model, and upsert into the current predictions.
 
     The table starts as the log's verdicts, its revision 0. Each change of model takes the next ``revision``; a
@@ -70,7 +72,8 @@ def rescore_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = f"{output_dir or new_folder(spark, 'rescore')}/current_predictions"
     current = KeyedTable(spark, path, verdicts.CURRENT_PREDICTIONS_SCHEMA, verdicts.latest_revision, rewrite=True)
     log = read_table(spark, data_dir, "prediction_log")
-    current.upsert(verdicts.verdicts(log).withColumns({"revision": F.lit(0), "previous_prediction": F.col("prediction")}), 0)
+    as_logged = verdicts.verdicts(log).withColumns({"revision": F.lit(0), "previous_prediction": F.col("prediction")})
+    current.upsert(as_logged, 0)
     rescored = models_from_tables(spark, data_dir, [LOGISTIC]).predict(verdicts.logged_posts(log))
     changes = rescored.select(
         "post_id",

@@ -33,7 +33,8 @@ SELECT id AS item_id, probability, (probability > 0.5)::INT AS prediction FROM f
 SCORE_ROC_AUC = f"""
 WITH {LABELLED}, {features_sql("labelled")}, {LINEAR_SCORES},
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS place
+    SELECT *, rank() OVER (PARTITION BY model ORDER BY score)
+              + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS place
     FROM (SELECT model, label, round(margin, 9) AS score FROM margins JOIN labelled USING (id))
 )
 SELECT model, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,

@@ -42,7 +42,9 @@ GROUP BY word
 
 STREAM_EVENT_TIME_TOPICS = f"""
 WITH {TOPIC_WORDS},
-timely AS (SELECT word, {hour_sql("posted_at")} + unnest(range(1, 7)) AS closing FROM topic_words WHERE abs({_DELAY}) <= 600)
+timely AS (
+    SELECT word, {hour_sql("posted_at")} + unnest(range(1, 7)) AS closing FROM topic_words WHERE abs({_DELAY}) <= 600
+)
 SELECT {hour_time_sql("closing")} AS window_end,
        row_number() OVER (PARTITION BY closing ORDER BY count(*) DESC, word)::INT AS rank, word, count(*) AS n
 FROM timely GROUP BY closing, word QUALIFY rank <= 10

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_TASKS_PER_SPLIT = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -46,8 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly text work. A scan with enough splits is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, n_splits * _MAX_TASKS_PER_SPLIT)) if 0 < 2 * n_splits <= cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -62,10 +64,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
+    """Collect a table of at most ``limit`` rows. A larger one gives ``None``."""
+    table = rows.limit(limit + 1).toArrow()
+    return table if table.num_rows <= limit else None
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect a table that is meant to be small, and fail rather than cut it short if it is not."""
-    table = rows.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
+    table = collect_if_small(rows, limit)
+    if table is None:
         raise ValueError(f"{what} has more than {limit:,} rows")
     return table
 

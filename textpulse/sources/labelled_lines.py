@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     names = ("item_id", "label", "text")
     fields = (
         lines.withColumn("line", latin1_line(F.col("raw")))
-        .withColumns({name: F.regexp_extract("line", _leading_fields(no), no) for no, name in enumerate(names, start=1)})
+        .withColumns({name: F.regexp_extract("line", _leading_fields(no), no) for no, name in enumerate(names, 1)})
         .withColumns({name: _unquote(F.col(name)) for name in names})
         .withColumn("label", binary_label(F.col("label")))
     )

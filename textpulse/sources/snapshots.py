@@ -26,22 +26,26 @@ def _parsed_line() -> list[Column]:
     return [F.substring_index(fields, ",", -1).alias("word"), F.substring_index(fields, ",", 1).cast("long").alias("n")]
 
 
-def write_ranked_list(counts: DataFrame, output_dir: str, name: str) -> None:
-    """Write ``(word, n)`` rows as the list ``<output_dir>/<name>``, in place of an earlier list of that name."""
-    counts.orderBy(*by_count()).select(_line()).write.mode("overwrite").text(f"{output_dir}/{name}")
+def write_ranked_list(ranked: DataFrame, output_dir: str, name: str) -> None:
+    """Write sorted ``(word, n)`` rows as the list ``<output_dir>/<name>``, in place of an earlier such list."""
+    ranked.select(_line()).write.mode("overwrite").text(f"{output_dir}/{name}")
 
 
-def write_snapshots(counts: DataFrame, snapshots_dir: str, n_tasks: int | None = None) -> None:
-    """Write ``(window_end, word, n)`` rows as snapshots. Only the snapshots among these rows are replaced.
-
-    Many short snapshots are slow to write for their size, so the caller may ask for ``n_tasks`` writers
-    instead of leaving their number to the size of the data.
-    """
-    order = ["window_end", *by_count()]
+def write_snapshots(counts: DataFrame, snapshots_dir: str) -> None:
+    """Write ``(window_end, word, n)`` rows as snapshots of any length. Other snapshots stay as they are."""
     # Sorting into ranges reads its input twice, once to choose the bounds.
-    counts = materialize(counts.select(F.unix_seconds("window_end").alias("window_end"), "word", "n"))
-    ranges = counts.repartitionByRange(n_tasks, *order) if n_tasks else counts.repartitionByRange(*order)
-    writer = ranges.sortWithinPartitions(*order).select(_line(), "window_end").write.partitionBy("window_end")
+    _write_by_window(materialize(counts).repartitionByRange("window_end", *by_count()), snapshots_dir)
+
+
+def write_short_snapshots(counts: DataFrame, snapshots_dir: str, n_tasks: int) -> None:
+    """Like :func:`write_snapshots` for top lists, whose cost lies in the number of files: one task writes each."""
+    _write_by_window(counts.repartition(n_tasks, F.unix_seconds("window_end")), snapshots_dir)
+
+
+def _write_by_window(counts: DataFrame, snapshots_dir: str) -> None:
+    numbered = counts.withColumn("window_end", F.unix_seconds("window_end"))
+    lines = numbered.sortWithinPartitions("window_end", *by_count())
+    writer = lines.select(_line(), "window_end").write.partitionBy("window_end")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(snapshots_dir)
 
 
@@ -57,8 +61,8 @@ def read_ranked_list(spark: SparkSession, output_dir: str, name: str) -> DataFra
 
 def read_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
     """Parse all snapshots back into ``(window_end, word, n)``."""
-    reader = spark.read.format("text").schema("value string, window_end bigint")
-    window_end = F.timestamp_seconds("window_end").alias("window_end")
+    reader = spark.read.format("text").schema("value string, window_end string")
+    window_end = F.timestamp_seconds(F.col("window_end").cast("long")).alias("window_end")
     return folders.load_many_folders(spark, reader, snapshots_dir).select(window_end, *_parsed_line())
 
 
@@ -69,5 +73,5 @@ def consolidate_snapshots(spark: SparkSession, snapshots_dir: str, output_dir: s
     """
     path = f"{output_dir}/topics.csv"
     ranked = rank_all(materialize(read_snapshots(spark, snapshots_dir)), by_count(), within=["window_end"])
-    csv_writer(ranked.orderBy("window_end", "rank"), header=True).save(path)
+    csv_writer(ranked, header=True).save(path)
     return csv_reader(spark, f"{SNAPSHOT_SCHEMA}, rank bigint", header=True, multi_line=False).load(path)

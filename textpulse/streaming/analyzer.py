@@ -24,7 +24,12 @@ class Analyzer(BatchwiseJob):
     columns = SentimentLog.columns
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, models: SentimentModels, stop_words: DataFrame, depth: int | None = TOP_DEPTH
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        models: SentimentModels,
+        stop_words: DataFrame,
+        depth: int | None = TOP_DEPTH,
     ) -> None:
         super().__init__(spark, output_dir)
         self.sentiment = SentimentLog(spark, output_dir, models)
@@ -39,7 +44,10 @@ class Analyzer(BatchwiseJob):
         """Per minute with posts and per model: its records, the positive ones, and the leading topic by then."""
         names = self.sentiment.models.names
         records = positives_per_minute(self.sentiment.scored(), names).unpivot(
-            [minute_time(F.col("minute")).alias("batch_end"), F.col("n_rows").alias("n_posts")], names, "model", "n_positive"
+            ids=[minute_time(F.col("minute")).alias("batch_end"), F.col("n_rows").alias("n_posts")],
+            values=names,
+            variableColumnName="model",
+            valueColumnName="n_positive",
         )
         leaders = self.topics.result().where("rank = 1").toDF("batch_end", "rank", "top_word", "top_count")
         return records.join(leaders, "batch_end", "left").select(

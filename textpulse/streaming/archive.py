@@ -34,7 +34,7 @@ class FeedArchive(StreamJob):
         """Per hour of the archive: its rows, distinct posts, null texts and bytes of text."""
         return (
             self.posts()
-            .select(hour_time(hour_start(F.col("received_at"))).alias("hour_start"), "post_id", F.octet_length("text").alias("size"))
+            .withColumns({"hour_start": hour_time(hour_start(F.col("received_at"))), "size": F.octet_length("text")})
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("n_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.clock import delay_seconds, hour_start, hour_time, minute_end, minute_time, timing_fault
 from textpulse.functions.text import classifier_tokens
 from textpulse.operators import verdicts
+from textpulse.operators.words import occurrences
 from textpulse.runtime import cached
 from textpulse.sources.keyed_table import summed_by
 from textpulse.streaming.job import BatchwiseJob
@@ -55,6 +56,8 @@ class VocabularyDrift(BatchwiseJob):
     """
 
     columns = ("post_id", "received_at", "text")
+    # Rows that agree in these are copies. The hash tells apart the posts of a feed without ids.
+    _POST_KEY = ("post_id", "received_at", "text_hash")
 
     def __init__(self, spark: SparkSession, output_dir: str, known_words: DataFrame) -> None:
         super().__init__(spark, output_dir)
@@ -65,22 +68,19 @@ class VocabularyDrift(BatchwiseJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # A null word in front of a post's tokens stands for the post itself. Known tokens are counted per post,
         # which finds the blind ones, and unknown tokens per word, all in one pass over the text.
-        post = F.struct("post_id", "received_at", F.xxhash64("text"))
-        words = batch.select(
-            hour_start(F.col("received_at")).alias("hour"), post.alias("post"), classifier_tokens(F.col("text")).alias("tokens")
-        ).select("hour", "post", F.explode_outer(F.array_prepend("tokens", F.lit(None).cast("string"))).alias("word"))
+        marked_tokens = F.array_prepend(classifier_tokens(F.col("text")), F.lit(None).cast("string"))
+        posts = batch.withColumns({"hour": hour_start(F.col("received_at")), "text_hash": F.xxhash64("text")})
+        words = occurrences(posts, marked_tokens, "hour", *self._POST_KEY).join(self.known_words, "word", "left")
         is_unknown = F.col("word").isNotNull() & F.col("known").isNull()
+        per_word = F.when(is_unknown, F.col("word")).alias("unknown")
+        per_post = [F.when(~is_unknown, F.col(name)).alias(name) for name in self._POST_KEY]
         n_rows = F.count_if(F.col("word").isNull())
-        counts = (
-            words.join(self.known_words, "word", "left")
-            .groupBy("hour", F.when(is_unknown, F.col("word")).alias("unknown"), F.when(~is_unknown, F.col("post")).alias("post"))
-            .agg(
-                n_rows.alias("n_rows"),
-                F.when(F.count("known") == 0, n_rows).otherwise(0).alias("n_blind"),
-                F.count("word").alias("n_tokens"),
-            )
+        counts = words.groupBy("hour", per_word, *per_post).agg(
+            n_rows.alias("n_rows"),
+            F.when(F.count("known") == 0, n_rows).otherwise(0).alias("n_blind"),
+            F.count("word").alias("n_tokens"),
         )
-        self.counts.upsert(self.counts.merge(counts.drop("post")), batch_no)
+        self.counts.upsert(self.counts.merge(counts.drop(*self._POST_KEY)), batch_no)
 
     def result(self) -> DataFrame:
         """Per hour: rows, tokens, unknown tokens and their share, rows without a known token, and the top unknown."""
@@ -114,14 +114,16 @@ class AccuracyMonitor(BatchwiseJob):
         super().__init__(spark, output_dir)
         self.prediction_log = prediction_log
         self.truths = self._table("truths", verdicts.TRUTH_SCHEMA, verdicts.truths)
-        self.tallies = self._table("tallies", "model string, hour bigint, n bigint, n_correct bigint", summed_by("model", "hour"))
+        schema = "model string, hour bigint, n bigint, n_correct bigint"
+        self.tallies = self._table("tallies", schema, summed_by("model", "hour"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(verdicts.truths(batch)) as entries:
             old = self.truths.read().join(entries, "post_id", "left_semi")
             new = verdicts.truths(old.unionByName(entries))
             changes = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
-            judged = changes.join(verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi")), "post_id").select(
+            logged = verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi"))
+            judged = changes.join(logged, "post_id").select(
                 "model",
                 hour_start(F.col("labelled_at")).alias("hour"),
                 "n",
@@ -138,5 +140,6 @@ class AccuracyMonitor(BatchwiseJob):
         return (
             self.tallies.read()
             .where("n > 0")
-            .select("model", hour_time(F.col("hour")).alias("hour_start"), "n", "n_correct", accuracy.alias("running_accuracy"))
+            .withColumns({"hour_start": hour_time(F.col("hour")), "running_accuracy": accuracy})
+            .select("model", "hour_start", "n", "n_correct", "running_accuracy")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.clock import hour_start, hour_time, minute_time, timing_fault
 from textpulse.operators import sketches, topics, windows
-from textpulse.operators.ranking import by_count, rank_all, rank_top
+from textpulse.operators.ranking import MAX_GROUP_DEPTH, by_count, rank_all, rank_top
 from textpulse.runtime import cached, no_rows, small_table
 from textpulse.sources import folders, snapshots
 from textpulse.sources.keyed_table import summed_by
@@ -63,12 +63,15 @@ class TrendingTopics(_SnapshotJob):
             self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no)
         due = windows.windows_due(arrivals, self.published_until(), self.window_minutes)
         if self.depth is None:
-            counts, n_tasks = windows.window_counts(self.panes.read(), due, self.window_minutes), None
+            counts = windows.window_counts(self.panes.read(), due, self.window_minutes)
         else:
             counts = windows.window_rankings(self.panes.read(), due, self.depth, self.window_minutes)
+        counts = counts.withColumn("window_end", minute_time(F.col("window_end")))
+        if self.depth is None or self.depth > MAX_GROUP_DEPTH:
+            snapshots.write_snapshots(counts, self.snapshots_dir)
+        else:
             n_tasks = min(due.last - due.first + 1, self.spark.sparkContext.defaultParallelism)
-        timed = counts.withColumn("window_end", minute_time(F.col("window_end")))
-        snapshots.write_snapshots(timed, self.snapshots_dir, n_tasks)
+            snapshots.write_short_snapshots(counts, self.snapshots_dir, n_tasks)
         self._mark_published(arrivals.last, batch_no)
 
     def result(self) -> DataFrame:
@@ -96,7 +99,7 @@ class CurrentTopics(_SnapshotJob):
             recent = batch.where(F.col("received_at") >= minute_time(F.lit(opens)))
             self.panes.upsert(topics.minute_panes(recent, self.stop_words), batch_no, keep=F.col("minute") > opens)
         counts = windows.window_counts(self.panes.read(), windows.MinuteRange(now, now), self.window_minutes)
-        snapshots.write_ranked_list(counts, self.snapshots_dir, snapshots.snapshot_name(now))
+        snapshots.write_ranked_list(counts.orderBy(by_count()), self.snapshots_dir, snapshots.snapshot_name(now))
         self._mark_published(now, batch_no)
 
     def result(self) -> DataFrame:
@@ -117,11 +120,14 @@ class EventTimeTopics(BatchwiseJob):
 
     columns = ("post_id", "author_id", "posted_at", "received_at", "text")
 
-    def __init__(self, spark: SparkSession, output_dir: str, stop_words: DataFrame, depth: int = topics.TOP_DEPTH) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, stop_words: DataFrame, depth: int = topics.TOP_DEPTH
+    ) -> None:
         super().__init__(spark, output_dir)
         self.stop_words = stop_words
         self.depth = depth
-        self.hourly = self._table("hourly", "hour bigint, word string, n bigint", summed_by("hour", "word"), sort_by="hour")
+        schema = "hour bigint, word string, n bigint"
+        self.hourly = self._table("hourly", schema, summed_by("hour", "word"), sort_by="hour")
         self.rankings = self._table(
             "rankings", "window_end bigint, rank int, word string, n bigint, batch_no bigint", self._latest_ranking
         )
@@ -135,8 +141,9 @@ class EventTimeTopics(BatchwiseJob):
             first, last = timely.agg(F.min(hour), F.max(hour)).first()
         if first is None:
             return
-        nearby = self.hourly.read().where(F.col("hour").between(first - windows.WINDOW_HOURS, last + windows.WINDOW_HOURS))
-        changed = topics.hourly_window_counts(nearby).where(F.col("window_end").between(first + 1, last + windows.WINDOW_HOURS))
+        reach = windows.WINDOW_HOURS
+        nearby = self.hourly.read().where(F.col("hour").between(first - reach, last + reach))
+        changed = topics.hourly_window_counts(nearby).where(F.col("window_end").between(first + 1, last + reach))
         ranked = rank_top(changed, by_count(), self.depth, within=["window_end"])
         stamped = ranked.withColumns({"rank": F.col("rank").cast("int"), "batch_no": F.lit(batch_no).cast("long")})
         self.rankings.upsert(stamped, batch_no)
@@ -162,7 +169,8 @@ class WordTotals(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         seen = [F.col("received_at").alias(name) for name in ("first_seen", "last_seen")]
-        self.totals.upsert(self._merge(topics.topic_words(batch, self.stop_words, F.lit(1).alias("n"), *seen)), batch_no)
+        words = topics.topic_words(batch, self.stop_words, F.lit(1).alias("n"), *seen)
+        self.totals.upsert(self._merge(words), batch_no)
 
     def result(self) -> DataFrame:
         """``(word, n, first_seen, last_seen)``."""
