@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import text_of
 from textpulse import cli
-from textpulse.ml.features import SkipGram
+from textpulse.ml.skip_gram import SkipGram
 from textpulse.ml.training import train_model
 from textpulse.sources.csv_files import read_report
 

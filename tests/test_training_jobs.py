@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql, sample_dir
 from textpulse.ml import ragged, tuning
-from textpulse.ml.features import SkipGram
 from textpulse.ml.serving import ModelFolder, features_from_tables
+from textpulse.ml.skip_gram import SkipGram
 from textpulse.plans import cnn, corpus_sql, streams, training
 from textpulse.sources.csv_files import read_report
 from textpulse.sources.dataset import export_dataset

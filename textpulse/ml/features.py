@@ -3,35 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import StopWordsRemover, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.labels import SEED
+from textpulse.ml.skip_gram import SkipGram, learn_vectors
 from textpulse.ml.stages import PostTokenizer, RegexCleaner, VectorAverager
 from textpulse.ml.word_vectors import WordVectors
-from textpulse.operators.words import MIN_COUNT
-from textpulse.runtime import cached
 
 ALL_TOKENS, CONTENT_TOKENS = "tokens", "content_tokens"
 
 
-@dataclass(frozen=True)
-class SkipGram:
-    """How word vectors are learned. ``partitions`` defaults to the cluster's number of cores."""
-
-    dimension: int = 128
-    window: int = 5
-    passes: int = 50
-    min_count: int = MIN_COUNT
-    seed: int = SEED
-    partitions: int | None = None
-
-
 def text_stages(stop_words: Sequence[str] | None = None) -> list[Transformer]:
     """Stages from ``text`` to ``tokens`` and, given a stop list, to ``content_tokens`` beside them."""
     stages: list[Transformer] = [RegexCleaner(), PostTokenizer(outputCol=ALL_TOKENS)]
@@ -55,20 +39,8 @@ def learn_feature_model(
     corpus: DataFrame, stop_words: Sequence[str], tokens: str = ALL_TOKENS, settings: SkipGram = SkipGram()
 ) -> PipelineModel:
     """Learn skip-gram word vectors from a corpus with a ``text`` column, and wrap them in a feature model."""
-    partitions = settings.partitions or corpus.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol=tokens,
-        vectorSize=settings.dimension,
-        windowSize=settings.window,
-        maxIter=settings.passes,
-        minCount=settings.min_count,
-        seed=settings.seed,
-        numPartitions=partitions,
-    )
-    with cached(PipelineModel(text_stages(stop_words)).transform(corpus).select(tokens)) as sentences:
-        learned = learner.fit(sentences).getVectors()
-    vectors = learned.select("word", vector_to_array(F.col("vector"), "float32").alias("vector"))
-    return feature_model(WordVectors(vectors), stop_words, tokens)
+    sentences = PipelineModel(text_stages(stop_words)).transform(corpus).select(F.col(tokens).alias("tokens"))
+    return feature_model(learn_vectors(sentences, settings), stop_words, tokens)
 
 
 def vectors_of(model: PipelineModel) -> WordVectors:

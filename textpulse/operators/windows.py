@@ -104,8 +104,9 @@ def window_rankings(panes: DataFrame, ends: MinuteRange, depth: int, length: int
     else:
         panes = _covered(panes, ends, length)
         contenders = materialize(_contenders(panes, ends, depth, length))
-        spans = count_spans(panes.join(contenders, "word", "left_semi"), length).join(contenders, "word")
-        counts = _unroll(spans, F.col("since"), F.col("until"))
+        since, until = F.col("since"), F.col("until")
+        needed = panes.join(contenders, "word").where(F.col("minute").between(since - length + 1, until))
+        counts = _unroll(count_spans(needed, length).join(contenders, "word"), since, until)
     return rank_top(counts, by_count(), depth, within=["window_end"])
 
 
@@ -133,8 +134,10 @@ def _contenders(panes: DataFrame, ends: MinuteRange, depth: int, length: int) ->
     step = max(1, length // 6)
     # Minutes are counted from the first window end here. A chunk of panes closes where a block opens.
     offset, last = F.col("minute") - ends.first, ends.last - ends.first
-    chunks = panes.groupBy("word", F.ceil(offset / step)).agg(
-        F.sum("n").alias("n"), F.min(offset).alias("earliest"), F.max(offset).alias("latest")
+    chunks = (
+        panes.repartition("word")
+        .groupBy("word", F.ceil(offset / step))
+        .agg(F.sum("n").alias("n"), F.min(offset).alias("earliest"), F.max(offset).alias("latest"))
     )
     blocks_reached = F.sequence(
         F.floor(F.greatest(F.col("earliest"), F.lit(0)) / step),
@@ -144,8 +147,7 @@ def _contenders(panes: DataFrame, ends: MinuteRange, depth: int, length: int) ->
     closes = F.least(opens + step - 1, F.lit(last))
     in_all_windows = (F.col("latest") <= opens) & (F.col("earliest") + length > closes)
     bounds = materialize(
-        chunks.repartition("word")
-        .withColumn("block", F.explode(blocks_reached))
+        chunks.withColumn("block", F.explode(blocks_reached))
         .groupBy("word", "block")
         .agg(F.sum("n").alias("most"), F.sum(F.when(in_all_windows, F.col("n"))).alias("least"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.clock import minute_time
 from textpulse.ml.serving import SentimentModels, load_models
 from textpulse.operators.topics import TOP_DEPTH, default_stop_words
-from textpulse.runtime import cached
+from textpulse.runtime import cached, side_by_side
 from textpulse.sources.feeds import open_feed
 from textpulse.streaming.job import BATCH_INTERVAL, BatchwiseJob
 from textpulse.streaming.sentiment import SentimentLog, positives_per_minute
@@ -37,8 +37,7 @@ class Analyzer(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            self.sentiment.process(batch, batch_no)
-            self.topics.process(batch, batch_no)
+            side_by_side(self.spark, lambda job: job.process(batch, batch_no), (self.sentiment, self.topics))
 
     def result(self) -> DataFrame:
         """Per minute with posts and per model: its records, the positive ones, and the leading topic by then."""
