@@ -19,6 +19,7 @@ from textpulse.plans import (
     topics,
     topics_sql,
 )
+from textpulse.runtime import session_setting
 
 STATEMENTS = {
     topics.top_topics: topics_sql.TOP_TOPICS,
@@ -79,6 +80,15 @@ def test_job_copes_with_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
 
 
+@pytest.mark.parametrize("job", [topics.top_ten_spells, topics.rising_topics, topics.stop_word_candidates])
+def test_job_needs_no_broadcast(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr("textpulse.runtime.MAX_BROADCAST_ROWS", 1)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = job(spark, data_dir)
+        assert "Broadcast" not in plan_of(result)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
+
+
 def test_nearest_words_match_sql(spark, data_dir):
     assert_matches_sql(corpus.nearest_words(spark, data_dir), corpus_sql.NEAREST_WORDS, data_dir)
 

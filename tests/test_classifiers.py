@@ -20,6 +20,7 @@ from textpulse.ml.serving import ModelFolder
 from textpulse.ml.training import hold_out, train_model
 from textpulse.ml.word_vectors import WordVectors
 from textpulse.operators.labelled import usable_rows
+from textpulse.sources.dataset import DatasetFolder
 from textpulse.sources.tables import read_posts, read_table
 
 N_FEATURES = 13
@@ -77,6 +78,12 @@ def test_training_needs_both_classes(labelled, features):
         TrainingSet.prepare(labelled.where("label = 1"), features)
 
 
+def test_a_labelled_row_without_an_id_is_not_dropped_silently(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("ItemID,Sentiment,SentimentText\n1,1,fine\nx7,0,no number\n")
+    with pytest.raises(Exception, match="no whole number as its item_id"):
+        hold_out(usable_rows(DatasetFolder(spark, str(tmp_path)).read("train")))[0].collect()
+
+
 def test_names_and_their_aliases():
     assert [classifier_name(name) for name in ("svm", "svc", "forest")] == ["svc", "svc", "random_forest"]
     with pytest.raises(ValueError, match="no tuning grid"):

@@ -31,7 +31,7 @@ def window_of(panes, end: int, length: int) -> Counter:
 
 @pytest.mark.parametrize("broadcast_limit", [1, 1000])
 def test_rank_all_spreads_one_large_group_over_tasks(spark, many_partitions, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(ranking, "_MAX_BROADCAST_SHIFTS", broadcast_limit)
+    monkeypatch.setattr("textpulse.runtime.MAX_BROADCAST_ROWS", broadcast_limit)
     rows = [("large" if number % 10 else f"small{number % 30}", f"w{number}", number % 3) for number in range(1500)]
     ranked = ranking.rank_all(small_table(spark, rows, "key string, word string, n int"), ranking.by_count(), ["key"])
     places, expected = Counter(), []

@@ -75,7 +75,7 @@ class ModelFolder:
     def holds(self, name: str) -> bool:
         """Whether the named model was saved to the end. An interrupted save does not count."""
         last_file = "stages/*VectorAverager*/metadata/_SUCCESS" if name == FEATURE_MODEL else "_SUCCESS"
-        return bool(folders.find(self.spark, self._path_of(name), last_file))
+        return folders.holds(self.spark, self._path_of(name), last_file)
 
     def save_features(self, model: PipelineModel) -> None:
         """Save the feature model. Classifiers that were trained on an earlier one must be trained again."""
@@ -132,6 +132,6 @@ def models_from_tables(spark: SparkSession, data_dir: str, names: Sequence[str]
 
 def load_models(spark: SparkSession, location: str, names: Sequence[str] = CLASSIFIERS) -> SentimentModels:
     """Load models from a folder that training wrote, or from a data folder with the ``saved_*`` tables."""
-    if folders.exists(spark, f"{location}/saved_word_vectors.parquet"):
+    if folders.holds(spark, location, "saved_word_vectors.parquet"):
         return models_from_tables(spark, location, names)
     return ModelFolder(spark, location).load(names)

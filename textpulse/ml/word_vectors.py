@@ -49,7 +49,8 @@ def _add_up(matrix: np.ndarray, posts: ragged.Ragged, n_tokens: np.ndarray) -> V
         step = max(1, _TOKENS_PER_CHUNK // length)
         for chunk in np.split(rows, range(step, len(rows), step)):
             block = posts.values[np.arange(length)[:, None] + starts[chunk]]
-            sums[chunk] = matrix.take(block, axis=0).sum(axis=0, dtype=np.float64)
+            for piece in np.split(block, range(_TOKENS_PER_CHUNK, length, _TOKENS_PER_CHUNK)):
+                sums[chunk] += matrix.take(piece, axis=0).sum(axis=0, dtype=np.float64)
     return VectorSums(sums, n_tokens.astype(np.int32), posts.lengths.astype(np.int32))
 
 

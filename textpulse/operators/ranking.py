@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.runtime import collect_if_small, materialize
+from textpulse.runtime import broadcast_if_small, materialize
 
 # Up to these depths each task keeps only its own leaders, per group or of the whole table, before the shuffle.
 MAX_GROUP_DEPTH = 1_000
 MAX_TABLE_DEPTH = 20_000
 
-_MAX_BROADCAST_SHIFTS = 500_000
-
 
 def by_count(count: str = "n", tie_break: str = "word") -> list[Column]:
     """The order of every word ranking: greatest count first, ties in byte order."""
@@ -38,11 +36,11 @@ def rank_all(rows: DataFrame, order: Sequence[Column], within: Sequence[str] = (
     shifts = ranges.select(*keys, (rows_before - F.col("start") + 1).alias("_shift"))
     columns = [*rows.columns, (F.col("_position") + F.col("_shift")).alias("rank")]
 
-    few_shifts = collect_if_small(shifts, _MAX_BROADCAST_SHIFTS)
+    few_shifts = broadcast_if_small(shifts)
     if few_shifts is None:
         return placed.join(shifts, keys).select(columns).orderBy(*within, "rank")
     # A broadcast join leaves the rows where they are, which saves sorting them again.
-    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(few_shifts, shifts.schema)), keys).select(columns)
+    return placed.join(few_shifts, keys).select(columns)
 
 
 def rank_top(rows: DataFrame, order: Sequence[Column], depth: int | None, within: Sequence[str] = ()) -> DataFrame:

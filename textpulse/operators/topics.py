@@ -12,7 +12,7 @@ from textpulse.functions.text import topic_tokens
 from textpulse.operators.ranking import by_count, rank_top
 from textpulse.operators.windows import WINDOW_HOURS, in_hourly_windows
 from textpulse.operators.words import marked_occurrences, occurrences
-from textpulse.runtime import materialize
+from textpulse.runtime import join_side, materialize
 
 TOP_DEPTH = 10
 
@@ -73,7 +73,7 @@ def rising(hourly: DataFrame, depth: int = TOP_DEPTH, hours_before: int = WINDOW
     )
     # Ranking on this whole number instead of the quotient keeps equal excesses equal.
     surplus = exact_product(F.col("n"), F.col("volume_before")) - exact_product(F.col("n_before"), F.col("volume"))
-    gains = counts.join(volumes, "hour").withColumn("surplus", surplus).where(F.col("surplus") > 0)
+    gains = counts.join(join_side(volumes), "hour").withColumn("surplus", surplus).where(F.col("surplus") > 0)
     excess = F.col("surplus").cast("double") / F.col("volume_before")
     return rank_top(gains, by_count("surplus"), depth, within=["hour"]).select(
         "hour", "rank", "word", "n", "n_before", excess.alias("excess")
@@ -91,7 +91,7 @@ def ever_present(hourly: DataFrame, depth: int = 50, min_percent: int = 80) -> D
         .where(F.col("n_hours") * 100 >= active_hours * min_percent)
     )
     return (
-        hourly.join(regulars, "word")
+        hourly.join(join_side(regulars), "word")
         .groupBy("word", "n_hours")
         .agg(F.sum("n").alias("n"))
         .withColumn("share", F.col("n") / hourly.agg(F.sum("n")).scalar())
@@ -137,9 +137,8 @@ def companions(posts: DataFrame, stop_words: DataFrame, n_topics: int = 100, dep
     )
     n_posts = posts.agg(F.count("*").cast("double")).scalar()
     lift = F.col("n_together") * n_posts / F.col("topic_rows") / F.col("n_rows")
-    return (
-        rank_top(together, by_count("n_together"), depth, within=["topic"])
-        .join(leaders.select(F.col("word").alias("topic"), F.col("n_rows").alias("topic_rows")), "topic")
-        .join(reach, "word")
-        .select("topic", "rank", F.col("word").alias("companion"), "n_together", lift.alias("lift"))
+    topic_rows = leaders.select(F.col("word").alias("topic"), F.col("n_rows").alias("topic_rows"))
+    closest = rank_top(together, by_count("n_together"), depth, within=["topic"]).join(topic_rows, "topic")
+    return reach.join(join_side(closest), "word").select(
+        "topic", "rank", F.col("word").alias("companion"), "n_together", lift.alias("lift")
     )

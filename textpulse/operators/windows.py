@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.clock import minute_end
 from textpulse.operators.ranking import by_count, rank_top
-from textpulse.runtime import materialize
+from textpulse.runtime import join_side, materialize
 
 WINDOW_HOURS = 6
 WINDOW_MINUTES = 60 * WINDOW_HOURS
@@ -103,7 +103,7 @@ def window_rankings(panes: DataFrame, ends: MinuteRange, depth: int, length: int
         counts = window_counts(panes, ends, length)
     else:
         panes = _covered(panes, ends, length)
-        contenders = materialize(_contenders(panes, ends, depth, length))
+        contenders = join_side(_contenders(panes, ends, depth, length))
         since, until = F.col("since"), F.col("until")
         needed = panes.join(contenders, "word").where(F.col("minute").between(since - length + 1, until))
         counts = _unroll(count_spans(needed, length).join(contenders, "word"), since, until)
@@ -157,7 +157,7 @@ def _contenders(panes: DataFrame, ends: MinuteRange, depth: int, length: int) ->
         .select("block", F.col("least").alias("cutoff"))
     )
     return (
-        bounds.join(cutoffs, "block", "left")
+        bounds.join(join_side(cutoffs), "block", "left")
         .where(F.col("most") >= F.coalesce("cutoff", F.lit(0)))
         .groupBy("word")
         .agg((F.min(opens) + ends.first).alias("since"), (F.max(closes) + ends.first).alias("until"))

@@ -11,10 +11,12 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 500_000
 
 _MAX_TASKS_PER_SPLIT = 64
 
@@ -64,7 +66,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
+def _collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
     """Collect a table of at most ``limit`` rows. A larger one gives ``None``."""
     table = rows.limit(limit + 1).toArrow()
     return table if table.num_rows <= limit else None
@@ -72,12 +74,27 @@ def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect a table that is meant to be small, and fail rather than cut it short if it is not."""
-    table = collect_if_small(rows, limit)
+    table = _collect_if_small(rows, limit)
     if table is None:
         raise ValueError(f"{what} has more than {limit:,} rows")
     return table
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """Compute a table of narrow rows and mark it for broadcast, or give ``None`` if it has too many.
+
+    Spark cannot tell in advance how small an aggregate is. Left to itself, it shuffles the other side of a join
+    by the aggregate's few keys before it finds out.
+    """
+    table = _collect_if_small(rows, MAX_BROADCAST_ROWS)
+    return None if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """A summary table ready for joining: broadcast if it proves small, and otherwise stored for a shuffle join."""
+    return broadcast_if_small(rows) or materialize(rows)
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable, width: int = 8) -> list:
     """Run ``job`` on each item, ``width`` at a time, for work such as iterative fits that leaves cores idle."""
     with ThreadPoolExecutor(width) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -21,16 +22,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything under ``folder`` matches a glob."""
+    return bool(_matches(spark, folder, pattern))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob."""
-    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
 def load_many_folders(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:

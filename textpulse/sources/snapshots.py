@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators.ranking import by_count, rank_all
-from textpulse.runtime import materialize
+from textpulse.runtime import materialize, no_rows
 from textpulse.sources import folders
 from textpulse.sources.csv_files import csv_reader, csv_writer
 
@@ -61,8 +61,10 @@ def read_ranked_list(spark: SparkSession, output_dir: str, name: str) -> DataFra
 
 def read_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
     """Parse all snapshots back into ``(window_end, word, n)``."""
-    reader = spark.read.format("text").schema("value string, window_end string")
-    window_end = F.timestamp_seconds(F.col("window_end").cast("long")).alias("window_end")
+    if not folders.holds(spark, snapshots_dir, "window_end=*"):
+        return no_rows(spark, SNAPSHOT_SCHEMA)
+    reader = spark.read.format("text").schema("value string, window_end bigint")
+    window_end = F.timestamp_seconds("window_end").alias("window_end")
     return folders.load_many_folders(spark, reader, snapshots_dir).select(window_end, *_parsed_line())
 
 

@@ -119,7 +119,7 @@ class AccuracyMonitor(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(verdicts.truths(batch)) as entries:
-            old = self.truths.read().join(entries, "post_id", "left_semi")
+            old = verdicts.truths(self.truths.read_unmerged().join(entries, "post_id", "left_semi"))
             new = verdicts.truths(old.unionByName(entries))
             changes = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
             logged = verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi"))

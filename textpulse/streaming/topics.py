@@ -9,7 +9,7 @@ from textpulse.functions.clock import hour_start, hour_time, minute_time, timing
 from textpulse.operators import sketches, topics, windows
 from textpulse.operators.ranking import MAX_GROUP_DEPTH, by_count, rank_all, rank_top
 from textpulse.runtime import cached, no_rows, small_table
-from textpulse.sources import folders, snapshots
+from textpulse.sources import snapshots
 from textpulse.sources.keyed_table import summed_by
 from textpulse.streaming.job import BatchwiseJob
 
@@ -63,9 +63,9 @@ class TrendingTopics(_SnapshotJob):
             self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no)
         due = windows.windows_due(arrivals, self.published_until(), self.window_minutes)
         if self.depth is None:
-            counts = windows.window_counts(self.panes.read(), due, self.window_minutes)
+            counts = windows.window_counts(self.panes.read_unmerged(), due, self.window_minutes)
         else:
-            counts = windows.window_rankings(self.panes.read(), due, self.depth, self.window_minutes)
+            counts = windows.window_rankings(self.panes.read_unmerged(), due, self.depth, self.window_minutes)
         counts = counts.withColumn("window_end", minute_time(F.col("window_end")))
         if self.depth is None or self.depth > MAX_GROUP_DEPTH:
             snapshots.write_snapshots(counts, self.snapshots_dir)
@@ -76,10 +76,7 @@ class TrendingTopics(_SnapshotJob):
 
     def result(self) -> DataFrame:
         """All published snapshots, read back as ``(window_end, rank, word, n)``."""
-        if folders.exists(self.spark, self.snapshots_dir):
-            lines = snapshots.read_snapshots(self.spark, self.snapshots_dir)
-        else:
-            lines = no_rows(self.spark, snapshots.SNAPSHOT_SCHEMA)
+        lines = snapshots.read_snapshots(self.spark, self.snapshots_dir)
         return rank_top(lines, by_count(), self.depth, within=["window_end"]).select("window_end", "rank", "word", "n")
 
 
@@ -142,7 +139,7 @@ class EventTimeTopics(BatchwiseJob):
         if first is None:
             return
         reach = windows.WINDOW_HOURS
-        nearby = self.hourly.read().where(F.col("hour").between(first - reach, last + reach))
+        nearby = self.hourly.read_unmerged().where(F.col("hour").between(first - reach, last + reach))
         changed = topics.hourly_window_counts(nearby).where(F.col("window_end").between(first + 1, last + reach))
         ranked = rank_top(changed, by_count(), self.depth, within=["window_end"])
         stamped = ranked.withColumns({"rank": F.col("rank").cast("int"), "batch_no": F.lit(batch_no).cast("long")})
