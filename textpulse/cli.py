@@ -39,8 +39,15 @@ JOBS = {
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the live job: trending topics and four prediction logs from one feed."""
-    interval = None if args.catch_up else args.interval
-    run_analyzer(spark, args.source, args.model_dir, args.output_dir, depth=args.depth or None, interval=interval)
+    run_analyzer(
+        spark,
+        args.source,
+        args.model_dir,
+        args.output_dir,
+        depth=args.depth or None,
+        interval=None if args.catch_up else args.interval,
+        max_lateness=args.max_lateness,
+    )
 
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = add(analyze, source="socket://HOST:PORT, lines:PATH, or Parquet posts", model_dir=models, output_dir=output)
     option(sub, "--depth", TOP_DEPTH, "words per snapshot; 0 for all")
     option(sub, "--interval", BATCH_INTERVAL, "time between batches")
+    sub.add_argument("--max-lateness", type=int, help="minutes after which a snapshot is final (default: never)")
     sub.add_argument("--catch-up", action="store_true", help="process the files that are there, then stop")
 
     add(consolidate, analyzer_dir="output folder of 'analyze'", output_dir=output)

@@ -18,6 +18,12 @@ def finite_number(text: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number + 0.0)
 
 
+def all_finite(vector: Column) -> Column:
+    """True for a non-empty array of floats without nulls, NaN or infinities; false or null for any other."""
+    # NaN sorts above infinity, and a search that finds nothing among nulls gives null.
+    return (F.array_max(vector) < math.inf) & ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 when the whole is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textpulse.functions.numbers import all_finite
 from textpulse.ml import ragged
 from textpulse.runtime import materialize
 
@@ -63,10 +64,8 @@ class WordVectors:
 
     def __init__(self, table: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES) -> None:
         self.table = table.select("word", "vector")
-        # NaN sorts above infinity, so the two extremes tell whether all numbers of a vector are finite.
-        finite = (F.array_max("vector") < np.inf) & (F.array_min("vector") > -np.inf)
         self.n_words, n_sound, self.dimension, longest = self.table.agg(
-            F.count("*"), F.count_if(finite), F.min(F.size(F.array_compact("vector"))), F.max(F.size("vector"))
+            F.count("*"), F.count_if(all_finite(F.col("vector"))), F.min(F.size("vector")), F.max(F.size("vector"))
         ).first()
         if not self.n_words or n_sound < self.n_words or self.dimension != longest:
             raise ValueError("a feature model needs word vectors, all of them finite and of one length")

@@ -69,6 +69,8 @@ def rescore_log_upsert(
     The table starts as the log's verdicts, its revision 0. Each change of model takes the next ``revision``; a
     run that is interrupted or repeated ends with the same table.
     """
+    if revision < 1:
+        raise ValueError(f"revisions start at 1, not {revision}")
     path = f"{output_dir or new_folder(spark, 'rescore')}/current_predictions"
     current = KeyedTable(spark, path, verdicts.CURRENT_PREDICTIONS_SCHEMA, verdicts.latest_revision, rewrite=True)
     log = read_table(spark, data_dir, "prediction_log")

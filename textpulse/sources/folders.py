@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from textpulse.runtime import session_setting
 
+# Writer options for outputs of many small files. On a local or mounted disk Hadoop puts a checksum file beside
+# every file, which doubles their number; other file systems are not affected.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
@@ -17,9 +21,15 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
 def escape_glob(path: str) -> str:
     """Make a path match only itself when it is used in a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:

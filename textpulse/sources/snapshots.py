@@ -45,7 +45,7 @@ def write_short_snapshots(counts: DataFrame, snapshots_dir: str, n_tasks: int) -
 def _write_by_window(counts: DataFrame, snapshots_dir: str) -> None:
     numbered = counts.withColumn("window_end", F.unix_seconds("window_end"))
     lines = numbered.sortWithinPartitions("window_end", *by_count())
-    writer = lines.select(_line(), "window_end").write.partitionBy("window_end")
+    writer = lines.select(_line(), "window_end").write.partitionBy("window_end").options(**folders.NO_CHECKSUM_FILES)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(snapshots_dir)
 
 

@@ -30,10 +30,11 @@ class Analyzer(BatchwiseJob):
         models: SentimentModels,
         stop_words: DataFrame,
         depth: int | None = TOP_DEPTH,
+        max_lateness: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.sentiment = SentimentLog(spark, output_dir, models)
-        self.topics = TrendingTopics(spark, output_dir, stop_words, depth)
+        self.topics = TrendingTopics(spark, output_dir, stop_words, depth, max_lateness=max_lateness)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -62,13 +63,16 @@ def run_analyzer(
     stop_words: DataFrame | None = None,
     depth: int | None = TOP_DEPTH,
     interval: str | None = BATCH_INTERVAL,
+    max_lateness: int | None = None,
 ) -> Analyzer:
     """Load the saved models and analyze a feed until stopped or, with no ``interval``, until it is drained.
 
-    ``source`` is ``socket://HOST:PORT``, ``lines:PATH``, or the path of Parquet posts.
+    ``source`` is ``socket://HOST:PORT``, ``lines:PATH``, or the path of Parquet posts. ``depth`` and
+    ``max_lateness`` are those of :class:`TrendingTopics`.
     """
     stop_words = default_stop_words(spark) if stop_words is None else stop_words
-    job, feed = Analyzer(spark, output_dir, load_models(spark, model_dir), stop_words, depth), open_feed(spark, source)
+    feed = open_feed(spark, source)
+    job = Analyzer(spark, output_dir, load_models(spark, model_dir), stop_words, depth, max_lateness)
     if interval is None:
         return job.catch_up(feed)
     job.start(feed, interval).awaitTermination()

@@ -43,6 +43,9 @@ class TrendingTopics(_SnapshotJob):
     Each batch is added to stored per-minute counts, and exactly the snapshots that it changes or brings due are
     written. A batch of the current minute writes one; a late row corrects those that should have held it. The
     snapshots of idle minutes appear with the next post.
+
+    All counts are kept, so that a row may come however late. With ``max_lateness``, a snapshot is final that many
+    minutes after its end, and counts that only final snapshots need are dropped as the table is merged.
     """
 
     def __init__(
@@ -52,27 +55,39 @@ class TrendingTopics(_SnapshotJob):
         stop_words: DataFrame,
         depth: int | None = topics.TOP_DEPTH,
         window_minutes: int = windows.WINDOW_MINUTES,
+        max_lateness: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir, stop_words, window_minutes)
         self.depth = depth
+        self.max_lateness = max_lateness
         self.panes = self._table("panes", _PANES_SCHEMA, summed_by("minute", "word"), sort_by="minute")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        published_until, still_needed = self.published_until(), None
         with cached(batch):
             arrivals = windows.arrival_minutes(batch)
-            self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no)
-        due = windows.windows_due(arrivals, self.published_until(), self.window_minutes)
+            due = windows.windows_due(arrivals, published_until, self.window_minutes)
+            if published_until is not None and self.max_lateness is not None:
+                oldest_open = published_until - self.max_lateness
+                due = windows.MinuteRange(max(due.first, oldest_open), due.last)
+                still_needed = F.col("minute") > oldest_open - self.window_minutes
+            self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no, keep=still_needed)
+        if due.first <= due.last:
+            self._publish(due)
+        self._mark_published(arrivals.last, batch_no)
+
+    def _publish(self, due: windows.MinuteRange) -> None:
+        panes = self.panes.read_unmerged()
         if self.depth is None:
-            counts = windows.window_counts(self.panes.read_unmerged(), due, self.window_minutes)
+            counts = windows.window_counts(panes, due, self.window_minutes)
         else:
-            counts = windows.window_rankings(self.panes.read_unmerged(), due, self.depth, self.window_minutes)
+            counts = windows.window_rankings(panes, due, self.depth, self.window_minutes)
         counts = counts.withColumn("window_end", minute_time(F.col("window_end")))
         if self.depth is None or self.depth > MAX_GROUP_DEPTH:
             snapshots.write_snapshots(counts, self.snapshots_dir)
         else:
             n_tasks = min(due.last - due.first + 1, self.spark.sparkContext.defaultParallelism)
             snapshots.write_short_snapshots(counts, self.snapshots_dir, n_tasks)
-        self._mark_published(arrivals.last, batch_no)
 
     def result(self) -> DataFrame:
         """All published snapshots, read back as ``(window_end, rank, word, n)``."""
