@@ -139,6 +139,7 @@ def test_partition_sums_go_through_a_tree(spark):
 
     total = partition_sums.sum_over_partitions(spark.range(20, numPartitions=n_partitions), n_partitions, summarize)
     assert total.tolist() == [20, 190]
+    assert partition_sums.sum_over_partitions(spark.range(0), 1, summarize).tolist() == [0, 0]
 
 
 def test_shared_scans_reach_the_optima_of_spark_ml(training):

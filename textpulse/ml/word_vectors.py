@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from textpulse.functions.numbers import all_finite
 from textpulse.ml import ragged
-from textpulse.runtime import materialize
+from textpulse.operators.ranking import by_count, rank_top
+from textpulse.operators.words import occurrences
+from textpulse.runtime import join_side, materialize
 
 # 128 MiB of single-precision numbers in each Python worker.
 MAX_BROADCAST_VALUES = 2**25
@@ -41,7 +43,7 @@ class VectorSums(NamedTuple):
         return self.sums / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def _add_up(matrix: np.ndarray, posts: ragged.Ragged, n_tokens: np.ndarray) -> VectorSums:
+def _add_up(matrix: np.ndarray, posts: ragged.Ragged) -> np.ndarray:
     """Sum the matrix rows that each post lists. Posts of one length form a dense block, which sums fastest."""
     sums = np.zeros((len(posts.lengths), matrix.shape[1]))
     starts = posts.starts
@@ -52,14 +54,26 @@ def _add_up(matrix: np.ndarray, posts: ragged.Ragged, n_tokens: np.ndarray) -> V
             block = posts.values[np.arange(length)[:, None] + starts[chunk]]
             for piece in np.split(block, range(_TOKENS_PER_CHUNK, length, _TOKENS_PER_CHUNK)):
                 sums[chunk] += matrix.take(piece, axis=0).sum(axis=0, dtype=np.float64)
-    return VectorSums(sums, n_tokens.astype(np.int32), posts.lengths.astype(np.int32))
+    return sums
+
+
+def _vector_sums(tokens: pa.Array, words: pa.Array, matrix: np.ndarray, joined: pa.Array | None = None) -> VectorSums:
+    """Sum the vectors of the tokens that are among ``words``, and any further ones that were joined to a post."""
+    found = ragged.look_up(tokens, words)
+    sums, n_known = _add_up(matrix, found), found.lengths
+    if joined is not None:
+        vectors = ragged.to_matrix(pc.list_flatten(joined), matrix.shape[1])
+        further = ragged.Ragged(np.arange(len(vectors)), pc.list_value_length(joined).fill_null(0).to_numpy())
+        sums, n_known = sums + _add_up(vectors, further), n_known + further.lengths
+    return VectorSums(sums, pc.list_value_length(tokens).to_numpy().astype(np.int32), n_known.astype(np.int32))
 
 
 class WordVectors:
     """A table ``(word, vector)`` with one row per word.
 
     Up to ``max_broadcast_values`` numbers it is broadcast, and posts are featurized where they lie, without a
-    shuffle. A larger table is joined to the posts' tokens instead. Both ways give the same result.
+    shuffle. Of a larger table, only the posts' commonest words are broadcast. The other tokens are few and hold
+    no hot key, so they get their vectors by a join. Both ways give the same result.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES) -> None:
@@ -69,7 +83,12 @@ class WordVectors:
         ).first()
         if not self.n_words or n_sound < self.n_words or self.dimension != longest:
             raise ValueError("a feature model needs word vectors, all of them finite and of one length")
-        self._fits_in_workers = self.n_words * self.dimension <= max_broadcast_values
+        self._max_broadcast_words = max(1, max_broadcast_values // self.dimension)
+
+    @property
+    def needs_join(self) -> bool:
+        """Whether the table is too large to broadcast whole, so that featurizing shuffles the posts."""
+        return self.n_words > self._max_broadcast_words
 
     def derive(
         self, posts: DataFrame, tokens: str, fields: StructType, compute: Callable[[VectorSums], Sequence]
@@ -78,45 +97,35 @@ class WordVectors:
 
         ``compute`` runs beside the summing, so a classifier's features never have to leave the task.
         """
-
-        def pack(sums: VectorSums) -> pa.StructArray:
-            return pa.StructArray.from_arrays(compute(sums), names=fields.names)
-
-        attach = self._by_broadcast if self._fits_in_workers else self._by_join
         kept = [name for name in posts.columns if name not in fields.names]
-        return attach(posts, tokens, fields, pack).select(*kept, "_derived.*")
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        table = self.table.toArrow()
-        contents = table["word"].combine_chunks(), ragged.to_matrix(table["vector"], self.dimension)
-        return self.table.sparkSession.sparkContext.broadcast(contents)
-
-    def _by_broadcast(self, posts: DataFrame, tokens: str, fields: StructType, pack: Callable) -> DataFrame:
-        shared = self._broadcast
+        if self.needs_join:
+            posts, shared = self._join_rare_words(posts, tokens)
+            inputs = [tokens, "_joined"]
+        else:
+            shared, inputs = self._whole_table, [tokens]
 
         @F.arrow_udf(fields)
-        def from_tokens(token_lists: pa.Array) -> pa.Array:
-            words, matrix = shared.value
-            n_tokens = pc.list_value_length(token_lists).to_numpy()
-            return pack(_add_up(matrix, ragged.look_up(token_lists, words), n_tokens))
+        def from_tokens(token_lists: pa.Array, *joined: pa.Array) -> pa.Array:
+            columns = compute(_vector_sums(token_lists, *shared.value, *joined))
+            return pa.StructArray.from_arrays(columns, names=fields.names)
 
-        return posts.withColumn("_derived", from_tokens(tokens))
+        return posts.withColumn("_derived", from_tokens(*inputs)).select(*kept, "_derived.*")
 
-    def _by_join(self, posts: DataFrame, tokens: str, fields: StructType, pack: Callable) -> DataFrame:
-        dimension = self.dimension
+    @cached_property
+    def _whole_table(self) -> Broadcast:
+        return self._broadcast(self.table)
 
-        @F.arrow_udf(fields)
-        def from_vectors(vector_lists: pa.Array, n_tokens: pa.Array) -> pa.Array:
-            matrix = ragged.to_matrix(pc.list_flatten(vector_lists), dimension)
-            n_known = pc.list_value_length(vector_lists).fill_null(0).to_numpy()
-            return pack(_add_up(matrix, ragged.Ragged(np.arange(len(matrix)), n_known), n_tokens.to_numpy()))
+    def _broadcast(self, bounded_rows: DataFrame) -> Broadcast:
+        table = bounded_rows.toArrow()
+        contents = table["word"].combine_chunks(), ragged.to_matrix(table["vector"], self.dimension)
+        return self.table.sparkSession.sparkContext.broadcast(contents)
 
+    def _join_rare_words(self, posts: DataFrame, tokens: str) -> tuple[DataFrame, Broadcast]:
+        """The posts with the vectors of their rarer tokens as ``_joined``, and a broadcast of the common words."""
         numbered = materialize(posts.withColumn("_row", F.monotonically_increasing_id()))
-        # The salt spreads a common word over all tasks; a vector is copied only to the salts that ask for it.
-        salt = F.pmod(F.xxhash64("_row"), F.lit(posts.sparkSession.sparkContext.defaultParallelism))
-        uses = numbered.select("_row", salt.alias("salt"), F.explode(tokens).alias("word"))
-        salted_vectors = uses.select("word", "salt").distinct().join(self.table, "word")
-        found = uses.join(salted_vectors, ["word", "salt"])
-        per_post = found.groupBy("_row").agg(F.collect_list("vector").alias("_found"))
-        return numbered.join(per_post, "_row", "left").withColumn("_derived", from_vectors("_found", F.size(tokens)))
+        uses = occurrences(numbered, F.col(tokens), "_row")
+        counts = uses.groupBy("word").agg(F.count("*").alias("n"))
+        common = join_side(rank_top(counts, by_count(), self._max_broadcast_words).select("word"))
+        rare = uses.join(common, "word", "left_anti").join(self.table, "word")
+        per_post = rare.groupBy("_row").agg(F.collect_list("vector").alias("_joined"))
+        return numbered.join(per_post, "_row", "left"), self._broadcast(self.table.join(common, "word"))

@@ -19,6 +19,7 @@ from textpulse.runtime import join_side, materialize
 WINDOW_HOURS = 6
 WINDOW_MINUTES = 60 * WINDOW_HOURS
 
+# Up to this many windows, ranking all their words costs less than finding out which ones matter.
 _FEW_WINDOWS = 5
 
 

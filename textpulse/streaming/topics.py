@@ -105,8 +105,10 @@ class CurrentTopics(_SnapshotJob):
         self.panes = self._table("live_panes", _PANES_SCHEMA, summed_by("minute", "word"), rewrite=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        published_until = self.published_until()
         with cached(batch):
-            now = max({windows.arrival_minutes(batch).last, self.published_until()} - {None})
+            latest = windows.arrival_minutes(batch).last
+            now = latest if published_until is None else max(latest, published_until)
             opens = now - self.window_minutes
             recent = batch.where(F.col("received_at") >= minute_time(F.lit(opens)))
             self.panes.upsert(topics.minute_panes(recent, self.stop_words), batch_no, keep=F.col("minute") > opens)
