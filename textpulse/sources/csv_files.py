@@ -19,7 +19,8 @@ _DIALECT = {
 
 def csv_writer(rows: DataFrame, header: bool) -> DataFrameWriter:
     """A writer whose output replaces that of an earlier run."""
-    return rows.write.format("csv").mode("overwrite").options(**_DIALECT, header=header, lineSep="\n")
+    writer = rows.write.format("csv").mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.options(**_DIALECT, header=header, lineSep="\n")
 
 
 def csv_reader(spark: SparkSession, schema: str, header: bool, multi_line: bool = True) -> DataFrameReader:

@@ -9,7 +9,7 @@ from textpulse.functions.clock import delay_seconds, hour_start, hour_time, minu
 from textpulse.functions.text import classifier_tokens
 from textpulse.operators import verdicts
 from textpulse.operators.words import occurrences
-from textpulse.runtime import cached
+from textpulse.runtime import materialize
 from textpulse.sources.keyed_table import summed_by
 from textpulse.streaming.job import BatchwiseJob
 
@@ -118,20 +118,20 @@ class AccuracyMonitor(BatchwiseJob):
         self.tallies = self._table("tallies", schema, summed_by("model", "hour"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(verdicts.truths(batch)) as entries:
-            old = verdicts.truths(self.truths.read_unmerged().join(entries, "post_id", "left_semi"))
-            new = verdicts.truths(old.unionByName(entries))
-            changes = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
-            logged = verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi"))
-            judged = changes.join(logged, "post_id").select(
-                "model",
-                hour_start(F.col("labelled_at")).alias("hour"),
-                "n",
-                F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0).alias("n_correct"),
-            )
-            # The tallies go first, so a batch that is repeated after a failure still finds the old truths.
-            self.tallies.upsert(self.tallies.merge(judged), batch_no)
-            self.truths.upsert(entries, batch_no)
+        entries = materialize(verdicts.truths(batch))
+        old = verdicts.truths(self.truths.read_unmerged().join(entries, "post_id", "left_semi"))
+        new = verdicts.truths(old.unionByName(entries))
+        changes = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
+        logged = verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi"))
+        judged = changes.join(logged, "post_id").select(
+            "model",
+            hour_start(F.col("labelled_at")).alias("hour"),
+            "n",
+            F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0).alias("n_correct"),
+        )
+        # The tallies go first, so a batch that is repeated after a failure still finds the old truths.
+        self.tallies.upsert(self.tallies.merge(judged), batch_no)
+        self.truths.upsert(entries, batch_no)
 
     def result(self) -> DataFrame:
         """Per model and hour of labelling: judged posts, correct verdicts, and the accuracy up to then."""
