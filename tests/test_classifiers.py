@@ -20,6 +20,7 @@ from textpulse.ml.serving import ModelFolder
 from textpulse.ml.training import hold_out, train_model
 from textpulse.ml.word_vectors import WordVectors
 from textpulse.operators.labelled import usable_rows
+from textpulse.runtime import small_table
 from textpulse.sources.dataset import DatasetFolder
 from textpulse.sources.tables import read_posts, read_table
 
@@ -159,6 +160,19 @@ def test_an_iteration_limit_is_reported_as_not_converged(training):
     assert [(step.iteration, bool(step.converged[0])) for step in path] == [(1, False), (2, False)]
 
 
+def test_steps_are_shortened_where_plain_newton_steps_diverge(spark):
+    matrix = np.array([[-5, 34], [-3, -2], [29, -16], [-21, 2], [3, 5], [0, 1], [-61, 40], [0, 0]], dtype=float)
+    labels, strength = [0, 1, 1, 1, 0, 0, 0, 1], 1e-6
+    schema = "item_id bigint, label int, features array<double>"
+    rows = small_table(spark, zip(range(8), labels, matrix.tolist(), strict=True), schema)
+    fitted = logistic.fit_path(TrainingSet(rows, 8, 1, 2), [logistic.Problem(strength)], max_iter=60)[-1]
+    *weights, intercept = fitted.coefficients[0]
+    errors = 1 / (1 + np.exp(-matrix @ weights - intercept)) - labels
+    gradient = errors @ matrix / 8 + strength * matrix.var(axis=0, ddof=1) * weights
+    assert fitted.converged[0]
+    np.testing.assert_allclose([*gradient, errors.mean()], 0, atol=1e-8)
+
+
 def test_constant_features_leave_only_the_intercept(training):
     constant = replace(training, rows=training.rows.withColumn("features", F.array_repeat(F.lit(0.1), N_FEATURES)))
     fitted = logistic.fit_path(constant, [logistic.Problem(0.01), logistic.Problem(0.01, 0.5)], max_iter=20)[-1]

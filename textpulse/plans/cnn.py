@@ -52,7 +52,10 @@ def sequence_vocabulary(
 def vocabulary_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SequenceSettings = SequenceSettings()
 ) -> DataFrame:
-    """Keep the pretrained vectors of the vocabulary's words by word id, and report how many were found."""
+    """Keep the pretrained vectors of the vocabulary's words by word id, and report how many were found.
+
+    Words are matched exactly. A word without a vector has no row, so ``word_id`` has gaps.
+    """
     dataset = _new_dataset(spark, data_dir, output_dir, settings)
     dataset.write_vectors(_vector_lines(spark, data_dir))
     return dataset.vectors()
@@ -61,7 +64,10 @@ def vocabulary_vectors(
 def sequence_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: SequenceSettings = SequenceSettings()
 ) -> DataFrame:
-    """Store each labelled post as 500 word ids, split into training and validation, with the vocabulary."""
+    """Store each labelled post as 500 word ids, split into training and validation, with the vocabulary.
+
+    Words outside the vocabulary are dropped. A longer post keeps its last ids, and a shorter one ends in zeros.
+    """
     dataset = _new_dataset(spark, data_dir, output_dir, settings)
     dataset.write_sequences(read_posts(spark, data_dir, "train_posts"))
     return dataset.sequences()

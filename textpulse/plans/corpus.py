@@ -36,12 +36,19 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every token of the training and test texts, to see which words a feature model can learn."""
+    """Count every token of the training and test texts, to see which words a feature model can learn.
+
+    One row per ``word``: its occurrences ``n_train`` and ``n_test``, the texts ``n_texts`` that hold it, and
+    whether it is ``learnable``, which takes five occurrences.
+    """
     return words.corpus_counts(read_corpus(spark, data_dir))
 
 
 def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the training texts by label, to show class balance and unusable labels before training."""
+    """Count the training texts by label, to show class balance and unusable labels before training.
+
+    One row per number that a label reads as, and one with a null ``label`` for all that read as none.
+    """
     return labelled.census(read_table(spark, data_dir, "train_posts"))
 
 
@@ -53,12 +60,20 @@ def train_validation_split(spark: SparkSession, data_dir: str, split: Split = Sp
 
 
 def word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sentiment lexicon from the labelled posts: how strongly each word leans positive or negative."""
+    """A sentiment lexicon from the labelled posts: how strongly each word leans positive or negative.
+
+    One row per ``word`` of five or more posts. A ``ratio`` above 1 means that a larger share of the positive posts
+    holds it than of the negative ones.
+    """
     return words.polarity(labelled.usable_rows(read_posts(spark, data_dir, "train_posts")))
 
 
 def approx_sequence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of post length in training, test and stream text, for choosing the sequence length."""
+    """Percentiles of post length in training, test and stream text, for choosing the sequence length.
+
+    One row per ``source`` and ``per_mille``. ``n_over_500`` counts the texts that are longer than the standard
+    sequence.
+    """
     stream = read_posts(spark, data_dir, "stream_posts").select(F.lit("stream").alias("source"), "text")
     corpus = read_corpus(spark, data_dir).drop("item_id").unionByName(stream)
     percentiles = words.length_percentiles(corpus, _LENGTH_PER_MILLE, limit=500)
@@ -72,5 +87,8 @@ def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's five nearest words in the saved feature model, to inspect what it has learned."""
+    """Each word's five nearest words in the saved feature model, to inspect what it has learned.
+
+    One row per ``word`` and ``rank``, with the ``neighbour`` and their ``cosine``.
+    """
     return neighbours.nearest_words(vectors_of(features_from_tables(spark, data_dir)))

@@ -13,19 +13,28 @@ from textpulse.sources.vector_file import ingest_vector_lines
 
 
 def training_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the labelled and unlabelled posts as a dataset folder of CSV, and read it back without loss."""
+    """Export the labelled and unlabelled posts as a dataset folder of CSV, and read it back without loss.
+
+    One row per ``source`` and ``item_id``. Labels and texts are unchanged, except that empty ones come back null.
+    """
     dataset = export_dataset(spark, data_dir, f"{output_dir or new_folder(spark, 'export')}/dataset")
     train, test = (dataset.read(part).select(F.lit(part).alias("source"), "*") for part in ("train", "test"))
     return train.unionByName(test, allowMissingColumns=True).withColumnRenamed("text", "sentiment_text")
 
 
 def labelled_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse raw Latin-1 CSV lines into typed labelled posts, and set bad lines aside with the reason."""
+    """Parse raw Latin-1 CSV lines into typed labelled posts, and set bad lines aside with the reason.
+
+    One row per ``line_id`` with its ``status``. Only 'ok' rows have an ``item_id``, a ``label`` and a ``text``.
+    """
     lines = spread(read_table(spark, data_dir, "labelled_lines"))
     return ingest_lines(lines, output_dir or new_folder(spark, "ingest"))
 
 
 def word_vector_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the lines of the pretrained word-vector file into a table with one vector per word."""
+    """Turn the lines of the pretrained word-vector file into a table with one vector per word.
+
+    A valid line is a word and 200 finite numbers, and a word's last valid line wins. Other lines are quarantined.
+    """
     lines = spread(read_table(spark, data_dir, "vector_lines"))
     return ingest_vector_lines(lines, output_dir or new_folder(spark, "vectors"))

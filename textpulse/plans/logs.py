@@ -34,22 +34,37 @@ def logged_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words on which each deployed classifier goes wrong most, judged by hand labels."""
+    """The words on which each deployed classifier goes wrong most, judged by hand labels.
+
+    One row per ``model`` and ``word`` of five or more judged posts. ``lift`` is the word's ``error_rate`` over the
+    model's rate on all its judged posts.
+    """
     return verdicts.error_words(*_log_and_labels(spark, data_dir))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each pair of deployed classifiers agrees, and how far that exceeds chance."""
+    """How often each pair of deployed classifiers agrees, and how far that exceeds chance.
+
+    One row per pair: the posts ``n`` that both gave a verdict on, their ``agreement``, and Cohen's ``kappa``.
+    """
     return verdicts.agreement(read_table(spark, data_dir, "prediction_log"))
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sentiment per logged post by the classifiers' majority, with the posts they dispute marked."""
+    """One sentiment per logged post by the classifiers' majority, with the posts they dispute marked.
+
+    A model votes once, with its latest valid prediction. The logistic model decides an even split; without it the
+    ``vote`` is null.
+    """
     return verdicts.majority(read_table(spark, data_dir, "prediction_log"), tie_breaker=LOGISTIC)
 
 
 def prediction_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches that a stop or a retry left missing, torn or doubled in each model's log."""
+    """Find the batches that a stop or a retry left missing, torn or doubled in each model's log.
+
+    One row per ``batch_no`` and ``model``, even if the model never logged that batch. It is ``clean`` if the model
+    logged each of the batch's posts exactly once, with a valid prediction.
+    """
     return verdicts.audit(read_table(spark, data_dir, "prediction_log"))
 
 

@@ -17,7 +17,11 @@ _LINEAR_MODELS = [LOGISTIC, SVC]
 
 
 def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the unlabelled posts with the saved logistic regression and linear support vector classifier."""
+    """Score the unlabelled posts with the saved logistic regression and linear support vector classifier.
+
+    One row per post and ``model``. A post is positive if its ``margin`` exceeds 0; only the logistic model has a
+    ``probability``.
+    """
     scored = models_from_tables(spark, data_dir, _LINEAR_MODELS).score(read_posts(spark, data_dir, "test_posts"))
     margin = F.col("margin")
     return scored.unpivot("item_id", _LINEAR_MODELS, "model", "margin").withColumns(
@@ -42,14 +46,21 @@ def score_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved linear classifiers' exact area under ROC on the labelled posts, by score and by hard prediction."""
+    """The saved linear classifiers' exact area under ROC on the labelled posts, by score and by hard prediction.
+
+    ``score_auc`` judges the order that the margins give, whatever the threshold; ``hard_auc`` judges the 0/1
+    decisions.
+    """
     labelled = usable_rows(read_posts(spark, data_dir, "train_posts"))
     scored = models_from_tables(spark, data_dir, _LINEAR_MODELS).score(labelled)
     return evaluation.roc_auc(scored, _LINEAR_MODELS)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and accuracy of the saved logistic model on hand-labelled posts, per decision threshold."""
+    """Precision, recall and accuracy of the saved logistic model on hand-labelled posts, per decision threshold.
+
+    One row per ``threshold_pct`` from 1 to 99, which a post's probability must exceed for it to count as positive.
+    """
     scored = models_from_tables(spark, data_dir, [LOGISTIC]).score(truths(read_table(spark, data_dir, "hand_labels")))
     return evaluation.threshold_sweep(scored.select("label", sigmoid(F.col(LOGISTIC)).alias("probability")))
 
@@ -65,10 +76,17 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every mentioned account, the posts and authors that mention it and how many posts are positive."""
+    """For every mentioned account, the posts and authors that mention it and how many posts are positive.
+
+    Topic counting discards mentions, so this is where they show. A post counts once per ``handle``.
+    """
     return sentiment.by_mention(_predicted_feed(spark, data_dir))
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's volume, sentiment and changes of mood, to show the accounts that dominate the feed."""
+    """Each author's volume, sentiment and changes of mood, to show the accounts that dominate the feed.
+
+    A post counts once, at its first delivery. ``n_changes`` counts the posts whose sentiment differs from that of
+    the author's previous one.
+    """
     return sentiment.by_author(_predicted_feed(spark, data_dir))

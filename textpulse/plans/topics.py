@@ -28,7 +28,10 @@ def top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_word_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count and rank every topic word, and write the whole list as ``(count,word)`` lines."""
+    """Count and rank every topic word, and write the whole list as ``(count,word)`` lines.
+
+    One row per ``word``: its occurrences ``n``, the posts ``n_rows`` that hold it, and its ``rank``.
+    """
     ranked = rank_all(topics.topic_reach(*_feed(spark, data_dir)), by_count())
     write_ranked_list(ranked, output_dir or new_folder(spark, "topics"), "ranked_topics")
     return ranked
@@ -42,34 +45,58 @@ def hourly_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every word's six-hour count at every minute, as spans of window ends with one count."""
+    """Backfill every word's six-hour count at every minute, as spans of window ends with one count.
+
+    A row says that ``word`` counts ``n`` in all windows that end from ``first_end`` to ``last_end``. The windows
+    after the last post are included, until the word has expired.
+    """
     return _with_span_times(windows.count_spans(topics.minute_panes(*_feed(spark, data_dir))))
 
 
 def top_ten_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each topic entered and left the six-hour top ten, and how high it climbed meanwhile."""
+    """When each topic entered and left the six-hour top ten, and how high it climbed meanwhile.
+
+    One row per ``word`` and unbroken stay from ``first_end`` to ``last_end``, with its length ``n_minutes``, its
+    ``best_rank`` and its ``peak_count``.
+    """
     ends = windows.arrival_minutes(read_table(spark, data_dir, "stream_posts")) or windows.MinuteRange(0, 0)
     panes = materialize(topics.minute_panes(*_feed(spark, data_dir)))
     return _with_span_times(topics.ranking_spells(windows.window_rankings(panes, ends, topics.TOP_DEPTH)))
 
 
 def rising_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's ten topics that most exceed their level of the six hours before: news, not evergreens."""
+    """Each hour's ten topics that most exceed their level of the six hours before: news, not evergreens.
+
+    ``excess`` is the hour's count ``n`` less what the word's share of the earlier hours predicts. An hour with
+    nothing before it has no rows.
+    """
     rising = topics.rising(topics.hourly_counts(*_feed(spark, data_dir)))
     return rising.select(hour_time(F.col("hour")).alias("hour_start"), "rank", "word", "n", "n_before", "excess")
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words in the top 50 of at least 80% of the hours, such as the 'm' of "I'm": gaps in the stop list."""
+    """Words in the top 50 of at least 80% of the hours, such as the 'm' of "I'm": gaps in the stop list.
+
+    One row per ``word``: the hours ``n_hours`` in which it placed, its occurrences ``n`` and their ``share`` of all
+    topic words.
+    """
     return topics.ever_present(topics.hourly_counts(*_feed(spark, data_dir)))
 
 
 def topic_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each of the 100 commonest topics by the ten words that most often share a post with it."""
+    """Explain each of the 100 commonest topics by the ten words that most often share a post with it.
+
+    One row per ``topic`` and ``rank``: the ``companion``, the posts ``n_together`` that hold both, and the ``lift``
+    of that number over what independent words would give.
+    """
     return topics.companions(*_feed(spark, data_dir))
 
 
 def approx_window_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct posts, authors and topic words of each six-hour window that ends on the hour."""
+    """Estimate the distinct posts, authors and topic words of each six-hour window that ends on the hour.
+
+    It sizes the topic job and gauges the feed's reach. ``n_rows`` is exact; the three estimates have a standard
+    error of under 1%.
+    """
     estimates = sketches.window_distincts(*_feed(spark, data_dir))
     return estimates.withColumn("window_end", hour_time(F.col("window_end")))

@@ -92,7 +92,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 
 def join_side(rows: DataFrame) -> DataFrame:
     """A summary table ready for joining: broadcast if it proves small, and otherwise stored for a shuffle join."""
-    return broadcast_if_small(rows) or materialize(rows)
+    small = broadcast_if_small(rows)
+    return materialize(rows) if small is None else small
 
 
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable, width: int = 8) -> list:
