@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.labels import CLASSES, binary_label
 from textpulse.functions.numbers import finite_number
+from textpulse.runtime import materialize
 
 
 def usable_rows(posts: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def usable_rows(posts: DataFrame) -> DataFrame:
 
 def census(posts: DataFrame) -> DataFrame:
     """Texts per number that ``sentiment`` reads as. Unreadable values share one row with a null label."""
-    counts = posts.groupBy(finite_number(F.col("sentiment")).alias("label")).agg(F.count("*").alias("n_texts"))
+    label = finite_number(F.col("sentiment")).alias("label")
+    counts = materialize(posts.groupBy(label).agg(F.count("*").alias("n_texts")))
     totals = counts.agg(F.struct(F.sum("n_texts").alias("n_texts"), F.count("label").alias("n_classes"))).scalar()
     return counts.withColumn("totals", totals).select(
         "label",

@@ -113,7 +113,7 @@ def train_cnn_from_prepared(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = output_dir or new_folder(spark, "cnn")
     dataset = SequenceDataset(spark, f"{output_dir}/dataset")
     dataset.write(read_posts(spark, data_dir, "train_posts"), _vector_lines(spark, data_dir))
-    model, history = training.fit(dataset, training.SINGLE_EPOCH)
+    model, history = training.fit(SequenceDataset.open(spark, dataset.path), training.SINGLE_EPOCH)
     model.save(f"{output_dir}/model")
     write_report(history, output_dir, "epochs")
     scored = model.score_sequences(dataset.sequences().where("split = 'validation'"))
