@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, run_sql, text_of
+from tests.support import assert_matches_sql, plan_of, rows_of, run_sql, text_of
 from textpulse.plans import (
     cnn,
     cnn_sql,
@@ -124,6 +124,13 @@ def test_posts_are_featurized_once(spark, data_dir, job):
     assert plan_of(job(spark, data_dir)).count("from_tokens(") == 1
 
 
+@pytest.mark.parametrize("job", [scoring.score_perceptron, scoring.score_random_forest, cnn.score_text_cnn])
+def test_scores_do_not_depend_on_a_posts_place_in_its_batch(spark, data_dir, job):
+    in_large_batches = rows_of(job(spark, data_dir))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert rows_of(job(spark, data_dir)) == in_large_batches
+
+
 def test_the_whole_ranked_list_is_written_in_order(spark, data_dir, many_partitions, tmp_path):
     ranked = topics.topic_word_counts(spark, data_dir, str(tmp_path)).sort("rank").collect()
     assert text_of(tmp_path / "ranked_topics").splitlines() == [f"({row.n},{row.word})" for row in ranked]
