@@ -12,15 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
-from textpulse.sources.tables import SCHEMAS
-
 DAY = datetime(2024, 3, 10, tzinfo=UTC)
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of sample tables at one scale, such as 'sf0.001'."""
+    """The folder of sample tables at one scale, such as 'sf0.001'. A test that needs it is skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -53,11 +54,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
