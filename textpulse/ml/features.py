@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
@@ -15,6 +16,8 @@ from textpulse.ml.word_vectors import WordVectors
 
 ALL_TOKENS, CONTENT_TOKENS = "tokens", "content_tokens"
 
+_RULE_PARAMS = ("patterns", "pattern", "stopWords")
+
 
 def text_stages(stop_words: Sequence[str] | None = None) -> list[Transformer]:
     """Stages from ``text`` to ``tokens`` and, given a stop list, to ``content_tokens`` beside them."""
@@ -46,3 +49,11 @@ def learn_feature_model(
 def vectors_of(model: PipelineModel) -> WordVectors:
     """The word vectors inside a feature model."""
     return model.stages[-1].vectors
+
+
+def fingerprint(model: PipelineModel) -> str:
+    """A digest of all that decides a model's features: its vectors, and the stages that lead to their tokens."""
+    *stages, averager = model.stages
+    leading = stages[: [stage.getOutputCol() for stage in stages].index(averager.getInputCol()) + 1]
+    rules = [stage.getOrDefault(name) for stage in leading for name in _RULE_PARAMS if stage.hasParam(name)]
+    return hashlib.sha256(repr((rules, averager.vectors.n_words, averager.vectors.checksum)).encode()).hexdigest()[:16]

@@ -78,8 +78,12 @@ class WordVectors:
 
     def __init__(self, table: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES) -> None:
         self.table = table.select("word", "vector")
-        self.n_words, n_sound, self.dimension, longest = self.table.agg(
-            F.count("*"), F.count_if(all_finite(F.col("vector"))), F.min(F.size("vector")), F.max(F.size("vector"))
+        self.n_words, self.checksum, n_sound, self.dimension, longest = self.table.agg(
+            F.count("*"),
+            F.bit_xor(F.xxhash64("word", "vector")),
+            F.count_if(all_finite(F.col("vector"))),
+            F.min(F.size("vector")),
+            F.max(F.size("vector")),
         ).first()
         if not self.n_words or n_sound < self.n_words or self.dimension != longest:
             raise ValueError("a feature model needs word vectors, all of them finite and of one length")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,7 +27,7 @@ _MAX_TASKS_PER_SPLIT = 64
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="textpulse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,6 +58,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, n_splits * _MAX_TASKS_PER_SPLIT)) if 0 < 2 * n_splits <= cores else scan
 
 
+def shard_count(size: int, enough_for_one: int, max_shard_size: int) -> int:
+    """Into how many shards to cut training data. Only its size counts, so a model does not depend on the cluster.
+
+    The number and the size of the shards grow alike, until the shards reach ``max_shard_size``.
+    """
+    return max(1, math.ceil(math.sqrt(size / enough_for_one)), math.ceil(size / max_shard_size))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They are handed over as Arrow, so reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)
