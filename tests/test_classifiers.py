@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -9,14 +10,14 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, sample_dir
+from tests.support import default_parallelism, rows_of, sample_dir
 from textpulse.functions.labels import Split
-from textpulse.ml import logistic, partition_sums, ragged, tuning
+from textpulse.ml import deep_forest, logistic, partition_sums, ragged, tuning
 from textpulse.ml.classifiers import CLASSIFIERS, DenseClassifier, Forest, classifier_name
-from textpulse.ml.features import feature_model
+from textpulse.ml.features import feature_model, vectors_of
 from textpulse.ml.fitting import TrainingSet, fit_classifier, weights_table
 from textpulse.ml.layers import MisshapenModel
-from textpulse.ml.serving import ModelFolder
+from textpulse.ml.serving import ModelFolder, StaleClassifier
 from textpulse.ml.training import hold_out, train_model
 from textpulse.ml.word_vectors import WordVectors
 from textpulse.operators.labelled import usable_rows
@@ -54,7 +55,7 @@ def as_arrays(training: TrainingSet) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def test_a_saved_classifier_scores_like_the_fitted_one(spark, labelled, features, training, tmp_path, name):
     fitted = fit_classifier(name, training, **({} if name == "random_forest" else {"maxIter": 15}))
     folder = ModelFolder(spark, str(tmp_path))
-    folder.save_classifier(name, weights_table(spark, name, fitted))
+    folder.save_classifier(name, weights_table(spark, name, fitted), features)
     models = folder.load([name], features)
     scored = models.score(labelled).select("item_id", name, models.decide(name))
     _, scores, predictions = zip(*rows_of(scored), strict=True)
@@ -74,6 +75,27 @@ def test_training_rows_are_laid_out_whatever_the_input_order(labelled, features,
     assert shuffled.rows.collect() == training.rows.collect()
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, labelled, features):
+    def nodes(cores: int) -> list[tuple]:
+        with default_parallelism(spark, cores):
+            training = TrainingSet.prepare(labelled, features)
+            assert training.n_partitions > 1
+            return rows_of(weights_table(spark, "random_forest", fit_classifier("random_forest", training, numTrees=5)))
+
+    assert nodes(1) == nodes(64)
+
+
+def test_a_classifier_of_another_feature_model_is_refused(spark, features, training, tmp_path):
+    folder = ModelFolder(spark, str(tmp_path))
+    folder.save_features(features)
+    folder.save_classifier("svc", weights_table(spark, "svc", fit_classifier("svc", training, maxIter=1)), features)
+    assert folder.load(["svc"]).names == ["svc"]
+    reversed_vectors = vectors_of(features).table.withColumn("vector", F.reverse("vector"))
+    folder.save_features(feature_model(WordVectors(reversed_vectors)))
+    with pytest.raises(StaleClassifier, match="train 'svc' again"):
+        folder.load(["svc"])
+
+
 def test_training_needs_both_classes(labelled, features):
     with pytest.raises(ValueError, match="both classes"):
         TrainingSet.prepare(labelled.where("label = 1"), features)
@@ -91,11 +113,11 @@ def test_names_and_their_aliases():
         tuning.standard_grid("svm")
 
 
-def test_training_refuses_unknown_names_and_a_missing_feature_model(spark, separable, tmp_path):
+def test_training_refuses_unknown_names_and_a_missing_feature_model(separable, tmp_path):
     with pytest.raises(ValueError, match="unknown classifier"):
-        train_model(spark, separable.path, "bayes", str(tmp_path))
+        train_model(separable, "bayes", str(tmp_path))
     with pytest.raises(FileNotFoundError, match="train 'word2vec' first"):
-        train_model(spark, separable.path, "logistic", str(tmp_path))
+        train_model(separable, "logistic", str(tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -182,7 +204,8 @@ def test_constant_features_leave_only_the_intercept(training):
 
 def test_logistic_search_matches_separate_fits(training):
     grid = tuning.LogisticGrid(max_iters=(1, 50), reg_params=(0.01, 1.0), elastic_nets=(0.0, 0.8))
-    accuracies = grid.cross_validate(training, Split())
+    accuracies, fits = grid.cross_validate(training, Split())
+    assert all(fit.solver == "newton" and fit.converged and 1 < fit.iterations < 10 for fit in fits.collect())
     matrix, labels, folds = as_arrays(training)
     by_fold = []
     for fold in range(5):
@@ -194,21 +217,62 @@ def test_logistic_search_matches_separate_fits(training):
     assert accuracies[1.0, 50, 0.8] == pytest.approx(np.mean([labels[folds == fold].mean() for fold in range(5)]))
 
 
-def test_a_cut_down_forest_predicts_like_its_first_trees_at_that_depth(spark, training):
-    nodes = weights_table(spark, "random_forest", fit_classifier("random_forest", training, numTrees=6, maxDepth=7))
-    by_place = {(node.tree_no, node.node_no): node for node in nodes.collect()}
+@pytest.fixture(scope="module")
+def folded(training):
+    return training.rows.withColumn("fold", Split().fold(F.col("item_id")))
+
+
+def test_a_cut_down_forest_predicts_like_its_first_trees_at_that_depth(spark, folded, monkeypatch):
+    monkeypatch.setattr(deep_forest, "_TREES_PER_TILE", 2)
+    monkeypatch.setattr(deep_forest, "_ROWS_PER_TILE", 100)
+    plantings = [deep_forest.Planting(leaf_rows, fold) for leaf_rows in (7, 20) for fold in (0, 3)]
+    nodes = deep_forest.grow_forests(spark, deep_forest.BinnedSample.draw(folded, N_FEATURES, 900), plantings, 5, 7)
+    by_place = {(node.min_leaf_rows, node.fold, node.tree_no, node.node_no): node for node in nodes.collect()}
 
-    def share(row, tree, depth):
-        node = by_place[tree, 0]
+    def share(row, planting, tree, depth):
+        node = by_place[*planting, tree, 0]
         while depth and node.left_no >= 0:
             child = node.left_no if row[node.feature_no] <= node.threshold else node.right_no
-            node, depth = by_place[tree, child], depth - 1
+            node, depth = by_place[*planting, tree, child], depth - 1
         return node.n_positive / (node.n_negative + node.n_positive)
 
-    grid, matrix = tuning.ForestGrid(num_trees=(1, 3, 6), max_depths=(2, 30)), as_arrays(training)[0]
-    shapes = [(count, depth) for count in grid.num_trees for depth in grid.max_depths]
-    expected = [
-        [np.cumsum([share(row, tree, depth) for tree in range(count)])[-1] / count > 0.5 for count, depth in shapes]
-        for row in matrix
-    ]
-    assert grid.predict_nested(Forest.from_table(nodes, N_FEATURES), matrix).tolist() == expected
+    def predictions(row, planting):
+        shapes = itertools.product((1, 3, 5), (2, 30))
+        return [sum(share(row, planting, tree, depth) for tree in range(n)) / n > 0.5 for n, depth in shapes]
+
+    assert rows_of(deep_forest.forest_votes(nodes, folded, (1, 3, 5), (2, 30))) == sorted(
+        (row.fold, planting.min_leaf_rows, row.label, predictions(row.features, planting))
+        for row in folded.collect()
+        for planting in plantings
+        if planting.fold == row.fold
+    )
+
+
+def test_every_split_has_the_least_impurity_that_the_leaf_size_allows():
+    random = np.random.default_rng(0)
+    bins, folds = random.integers(32, size=(400, 2), dtype=np.int8), random.integers(5, size=400)
+    labels = (bins.sum(axis=1) + random.normal(0, 8, 400) > 32).astype(np.int32)
+    sample = deep_forest.BinnedSample(np.tile(np.arange(31.0), (2, 1)), bins, labels, folds)
+    tree = deep_forest.grow_tree(sample, deep_forest.Planting(6, fold=2), 30, np.random.default_rng(1))
+
+    def impurity(draws):
+        return draws @ labels * (1 - draws @ labels / draws.sum())
+
+    waiting = [(0, np.random.default_rng(1).poisson(1, 400) * (folds != 2))]
+    for node, draws in waiting:
+        assert (tree["n_negative"][node], tree["n_positive"][node]) == (draws @ (1 - labels), draws @ labels)
+        lefts = [draws * (bins[:, feature] <= last) for feature in range(2) for last in range(31)]
+        allowed = [impurity(left) + impurity(draws - left) for left in lefts if 6 <= left.sum() <= draws.sum() - 6]
+        reached = impurity(draws)
+        if tree["left_no"][node] >= 0:
+            left = draws * (bins[:, tree["feature_no"][node]] <= tree["threshold"][node])
+            waiting += [(tree["left_no"][node], left), (tree["right_no"][node], draws - left)]
+            reached = impurity(left) + impurity(draws - left)
+        assert reached == pytest.approx(min([impurity(draws), *allowed]))
+    assert len(waiting) == len(tree["node_no"]) > 30
+
+
+def test_the_rows_for_fitting_are_bounded(folded):
+    few, again = (deep_forest.BinnedSample.draw(rows, N_FEATURES, 300) for rows in (folded, folded.repartition(5)))
+    assert few.bins.shape == (300, N_FEATURES)
+    np.testing.assert_array_equal(few.bins, again.bins)

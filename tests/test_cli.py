@@ -7,10 +7,10 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import text_of
+from tests.support import altered_copy, assert_same_table, negated_weights, rows_of, run_sql, text_of
 from textpulse import cli
-from textpulse.ml.skip_gram import SkipGram
-from textpulse.ml.training import train_model
+from textpulse.ml.cnn.training import score_trained
+from textpulse.plans.logs_sql import RESCORE_LOG_UPSERT
 from textpulse.sources.csv_files import read_report
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,8 +57,10 @@ def test_ingest_commands_write_tables_and_quarantines(tmp_path):
 
 
 def test_train_and_tune_by_name(spark, separable, tmp_path, capsys):
-    small_vectors = SkipGram(dimension=8, passes=5, partitions=1)
-    train_model(spark, separable.path, "word2vec", str(tmp_path), settings=small_vectors)
+    small_vectors = ("--dimension", 8, "--passes", 5, "--partitions", 2)
+    main("train", separable.path, "word2vec", tmp_path, *small_vectors, "--single-line")
+    (vectors,) = tmp_path.glob("word2vec/stages/*/vectors")
+    assert len(pq.read_table(vectors)["vector"][0]) == 8
     main("train", separable.path, "forest", tmp_path)
     assert "f1_negative" in capsys.readouterr().out
     assert read_report(spark, str(tmp_path), "random_forest").first().accuracy > 0.9
@@ -75,3 +77,29 @@ def test_train_cnn_from_raw_files(spark, separable, tmp_path):
     assert tuple(read_report(spark, str(tmp_path / "out"), "input").first()) == (402, 2, 16)
     last = read_report(spark, str(tmp_path / "out"), "epochs").where("epoch = 2").first()
     assert 150 < last.n_train < 250 and last.validation_accuracy > 0.9
+
+
+def test_train_cnn_learns_as_many_classes_as_there_are_labels(spark, tmp_path):
+    moods = {"-1": "sad", " -0": "calm", "0": "calm", "25e-1": "glad", "unsure": "glad"}
+    posts = [f"{row},{label},so {mood} today\n" for row, (label, mood) in enumerate(60 * list(moods.items()))]
+    (tmp_path / "train.csv").write_text("".join(["ItemID,Sentiment,SentimentText\n", *posts]))
+    (tmp_path / "vectors.txt").write_text("sad -1 0\ncalm 0 1\nglad 1 0\n")
+    shape = ("--vectors", "vectors.txt", "--dimension", 2, "--length", 8, "--skip", 0, "--shards", 2)
+    main("train-cnn", tmp_path, tmp_path / "out", *shape, "--epochs", 3, "--batch-size", 16, "--all-labels")
+    assert tuple(read_report(spark, str(tmp_path / "out"), "input").first()) == (240, 3, 3)
+    scored = rows_of(score_trained(spark, str(tmp_path / "out")))
+    assert [label for _, label, *_ in scored] == [prediction for *_, prediction in scored] == 60 * [-1, 0, 0, 2.5]
+    assert all(len(shares) == 3 and sum(shares) == pytest.approx(1) for *_, shares, _ in scored)
+
+
+def test_rescoring_follows_a_change_of_model_and_then_rests(data_dir, tmp_path):
+    def rescore(tables: str) -> tuple[list, list]:
+        main("run", "rescore_log_upsert", tables, "--output-dir", tmp_path / "out")
+        result = pq.read_table(tmp_path / "out/rescore_log_upsert.parquet")
+        assert_same_table(result, run_sql(RESCORE_LOG_UPSERT, tables))
+        predictions = result.sort_by([("post_id", "ascending"), ("model", "ascending")])["prediction"].to_pylist()
+        return predictions, sorted((tmp_path / "out/current_predictions").rglob("*"))
+
+    changed = altered_copy(data_dir, tmp_path / "tables", "saved_layers", weights=negated_weights)
+    before, after, again = rescore(data_dir), rescore(changed), rescore(changed)
+    assert before[0] != after[0] and after == again

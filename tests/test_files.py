@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import TEXTS
-from tests.support import at, in_order, rows_of, text_of
+from tests.support import at, default_parallelism, in_order, rows_of, text_of
 from textpulse.runtime import session_setting, small_table
 from textpulse.sources import prediction_logs, snapshots
 from textpulse.sources.dataset import DatasetFolder
@@ -39,11 +39,31 @@ def test_dataset_folder_reads_a_foreign_file(spark, tmp_path):
     assert rows_of(posts) == [(1, "0", "café"), (2, "1", ' a, "b" ')]
 
 
+def test_a_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path):
+    texts = [text for text in hostile_texts(3000) if text and not {"\r", "\n"} & set(text)]
+    rows = [(number, "1", text) for number, text in enumerate(texts)]
+    dataset = DatasetFolder(spark, str(tmp_path), multi_line=False)
+    dataset.write("train", small_table(spark, rows, "item_id bigint, sentiment string, text string").coalesce(1))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1000), default_parallelism(spark, 1):
+        posts = dataset.read("train")
+        assert len(posts.inputFiles()) == 1 and posts.rdd.getNumPartitions() > 20
+        assert rows_of(posts) == rows
+
+
+def test_a_part_is_parsed_once_until_it_is_written_again(spark, tmp_path):
+    dataset = DatasetFolder(spark, str(tmp_path))
+    for text in ("first", "second"):
+        dataset.write("test", small_table(spark, [(1, text)], "item_id bigint, text string"))
+        assert dataset.parsed("test") is dataset.parsed("test") and rows_of(dataset.parsed("test")) == [(1, text)]
+    assert not dataset.parsed("test").inputFiles()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("columns", [["item_id", "sentiment", "text"], ["text"]])
-def test_dataset_folder_rejects_another_header(spark, tmp_path, columns):
+def test_dataset_folder_rejects_another_header(spark, tmp_path, columns, multi_line):
     (tmp_path / "train.csv").write_text("Sentiment,ItemID,SentimentText\n0,1,swapped\n")
     with pytest.raises(Exception, match="header"):
-        DatasetFolder(spark, str(tmp_path)).read("train").select(columns).collect()
+        DatasetFolder(spark, str(tmp_path), multi_line=multi_line).read("train").select(columns).collect()
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

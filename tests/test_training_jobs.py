@@ -9,13 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql, sample_dir
+from tests.support import altered_copy, rows_of, run_sql, sample_dir
 from textpulse.ml import ragged, tuning
 from textpulse.ml.serving import ModelFolder, features_from_tables
 from textpulse.ml.skip_gram import SkipGram
+from textpulse.ml.training import hold_out
+from textpulse.operators.labelled import usable_rows
 from textpulse.plans import cnn, corpus_sql, streams, training
 from textpulse.sources.csv_files import read_report
 from textpulse.sources.dataset import export_dataset
+from textpulse.sources.tables import read_posts
 
 QUICK_VECTORS = SkipGram(dimension=16, passes=3, partitions=1)
 
@@ -58,6 +61,27 @@ def test_classifier_learns_and_is_saved_with_its_report(spark, tables, validatio
     assert read_report(spark, str(tmp_path / "models"), name).first().accuracy == pytest.approx(accuracy(result))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.train_logistic,
+        training.train_linear_svm,
+        training.train_perceptron,
+        training.train_random_forest,
+        cnn.train_cnn_from_prepared,
+    ],
+)
+def test_validation_labels_never_affect_the_model(spark, data_dir, tmp_path, job):
+    result = job(spark, data_dir)
+    opposite = {item_id: str(1 - label) for item_id, label, *_ in rows_of(result)}
+
+    def flipped(posts) -> list:
+        return [opposite.get(post["item_id"], post["sentiment"]) for post in posts.to_pylist()]
+
+    again = job(spark, altered_copy(data_dir, tmp_path / "tables", "train_posts", sentiment=flipped))
+    np.testing.assert_allclose(rows_of(again.withColumn("label", 1 - F.col("label"))), rows_of(result), atol=1e-6)
+
+
 def test_converged_fit_has_no_gradient_left(spark, data_dir, tmp_path):
     result = training.logistic_to_convergence(spark, data_dir, str(tmp_path))
     rows = run_sql(with_split(corpus_sql.POST_FEATURES), data_dir).sort_by("item_id")
@@ -82,7 +106,22 @@ def assert_one_winner(report, n_settings: int) -> None:
 
 
 def test_logistic_search_names_one_winner(spark, tables):
-    assert_one_winner(training.tune_logistic(spark, tables), 64)
+    report = training.tune_logistic(spark, tables)
+    assert_one_winner(report, 64)
+    shares = run_sql(f"SELECT avg(label) FROM ({corpus_sql.TRAIN_VALIDATION_SPLIT}) WHERE split = 'train'", tables)
+    majority = max(shares[0][0].as_py(), 1 - shares[0][0].as_py())
+    weightless = rows_of(report.where("reg_param = 1 and elastic_net = 0.8").select("cv_accuracy"))
+    assert weightless == [(pytest.approx(majority, abs=0.005),)] * 4
+
+
+def test_the_whole_forest_search_names_one_winner_and_saves_it(spark, tables, tmp_path):
+    report = training.tune_random_forest(spark, tables, str(tmp_path))
+    assert_one_winner(report, 48)
+    best = report.where("is_best").first()
+    saved = ModelFolder(spark, str(tmp_path / "models")).load(["forest"], features_from_tables(spark, tables))
+    assert len(saved.classifiers["random_forest"].roots) == best.num_trees
+    held_out = hold_out(usable_rows(read_posts(spark, tables, "train_posts")))[1]
+    assert accuracy(saved.predict(held_out), "random_forest") == pytest.approx(best.validation_accuracy)
 
 
 def test_forest_search_names_one_winner(spark, tables, tmp_path):
@@ -139,6 +178,11 @@ def test_ablation_counts_each_variants_own_tokens(spark, data_dir):
     )
 
 
+def test_both_variants_of_the_ablation_learn(spark, tables):
+    result = training.stop_word_ablation(spark, tables)
+    assert min(accuracy(result.where(F.col("variant") == name)) for name in ("all_tokens", "content_tokens")) >= 0.63
+
+
 def test_freshly_trained_models_serve_the_feed_and_a_restart_does_not_train(spark, tables, tmp_path):
     def model_files() -> dict[Path, float]:
         return {path: path.stat().st_mtime for path in (tmp_path / "models").rglob("*")}

@@ -14,11 +14,13 @@ from textpulse.ml.classifiers import classifier_name
 from textpulse.ml.cnn.sequences import SequenceSettings
 from textpulse.ml.cnn.training import VECTOR_FILE, TrainingSettings, train_from_files
 from textpulse.ml.serving import FEATURE_MODEL
+from textpulse.ml.skip_gram import SkipGram
 from textpulse.ml.training import train_model
 from textpulse.ml.tuning import tune_model
 from textpulse.operators.topics import TOP_DEPTH
 from textpulse.plans import cnn, corpus, ingest, logs, scoring, streams, topics, training
 from textpulse.sources.csv_files import read_report
+from textpulse.sources.dataset import DatasetFolder
 from textpulse.sources.labelled_lines import ingest_lines
 from textpulse.sources.prediction_logs import consolidate_predictions
 from textpulse.sources.snapshots import consolidate_snapshots
@@ -36,6 +38,23 @@ JOBS = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Setting of the feature model's training -> its meaning.
+_SKIP_GRAM_OPTIONS = {
+    "dimension": "numbers per word vector",
+    "window": "context words on either side",
+    "passes": "passes over the corpus",
+    "min_count": "occurrences that a word needs",
+    "seed": "seed of the random start and order",
+}
+
+
+def _skip_gram(args: argparse.Namespace) -> SkipGram:
+    return SkipGram(partitions=args.partitions, **{name: getattr(args, name) for name in _SKIP_GRAM_OPTIONS})
+
+
+def _dataset(spark: SparkSession, path: str, args: argparse.Namespace) -> DatasetFolder:
+    return DatasetFolder(spark, path, args.encoding, multi_line=not args.single_line)
+
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the live job: trending topics and four prediction logs from one feed."""
@@ -58,20 +77,28 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train and save one model: word2vec first, then logistic, svm, perceptron or forest."""
-    train_model(spark, args.dataset_dir, args.model, args.model_dir)
+    train_model(_dataset(spark, args.dataset_dir, args), args.model, args.model_dir, settings=_skip_gram(args))
     return None if args.model == FEATURE_MODEL else read_report(spark, args.model_dir, classifier_name(args.model))
 
 
 def tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search the settings of logistic or random_forest by cross-validation."""
-    return tune_model(spark, args.dataset_dir, args.model, args.model_dir).where("is_best")
+    return tune_model(_dataset(spark, args.dataset_dir, args), args.model, args.model_dir).where("is_best")
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn all models anew with the feed in the corpus, and put them in service if they beat the live release."""
+    return training.refresh_model_release(spark, args.data_dir, args.releases_dir, _skip_gram(args))
 
 
 def train_cnn(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the convolutional classifier from train.csv and a file of pretrained word vectors."""
     sequences = SequenceSettings(args.length, args.max_words, args.skip, args.dimension, Split(args.split))
-    optimizer = TrainingSettings(epochs=args.epochs, batch_size=args.batch_size, rate=args.rate, shards=args.shards)
-    return train_from_files(spark, args.base_dir, args.output_dir, sequences, optimizer, args.vectors, args.encoding)
+    optimizer = TrainingSettings(
+        epochs=args.epochs, batch_size=args.batch_size, rate=args.rate, shards=args.shards, max_stretch=args.max_stretch
+    )
+    base = _dataset(spark, args.base_dir, args)
+    return train_from_files(base, args.output_dir, sequences, optimizer, args.vectors, args.all_labels)
 
 
 def ingest_labelled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,6 +137,16 @@ def build_parser() -> argparse.ArgumentParser:
     def option(sub: argparse.ArgumentParser, name: str, default: object, meaning: str) -> None:
         sub.add_argument(name, type=type(default), default=default, help=f"{meaning} (default: {default})")
 
+    def csv_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        option(sub, "--encoding", "UTF-8", "encoding of the CSV files")
+        sub.add_argument("--single-line", action="store_true", help="no value has a line break, so files may be split")
+        return sub
+
+    def skip_gram_options(sub: argparse.ArgumentParser) -> None:
+        for name, meaning in _SKIP_GRAM_OPTIONS.items():
+            option(sub, f"--{name.replace('_', '-')}", getattr(SkipGram, name), f"word2vec: {meaning}")
+        sub.add_argument("--partitions", type=int, help="word2vec: shards that train side by side (default: by tokens)")
+
     output, models, dataset = "where to write", "folder of saved models", "folder with train.csv and test.csv"
     sub = add(analyze, source="socket://HOST:PORT, lines:PATH, or Parquet posts", model_dir=models, output_dir=output)
     option(sub, "--depth", TOP_DEPTH, "words per snapshot; 0 for all")
@@ -118,13 +155,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--catch-up", action="store_true", help="process the files that are there, then stop")
 
     add(consolidate, analyzer_dir="output folder of 'analyze'", output_dir=output)
-    add(train, dataset_dir=dataset, model="the model's name", model_dir=models)
-    add(tune, dataset_dir=dataset, model="the model's name", model_dir=models)
+    skip_gram_options(csv_options(add(train, dataset_dir=dataset, model="the model's name", model_dir=models)))
+    csv_options(add(tune, dataset_dir=dataset, model="the model's name", model_dir=models))
+    skip_gram_options(add(refresh, data_dir="folder of Parquet tables", releases_dir="folder of releases"))
 
-    sub = add(train_cnn, base_dir="folder with train.csv and the vector file", output_dir=output)
+    sub = csv_options(add(train_cnn, base_dir="folder with train.csv and the vector file", output_dir=output))
     option(sub, "--vectors", VECTOR_FILE, "vector file within the base folder")
     option(sub, "--dimension", PRETRAINED_DIMENSION, "numbers per vector")
-    option(sub, "--encoding", "UTF-8", "encoding of train.csv")
     option(sub, "--length", SequenceSettings.length, "ids per sequence")
     option(sub, "--max-words", SequenceSettings.max_words, "commonest words to consider")
     option(sub, "--skip", SequenceSettings.skip, "commonest words to leave out")
@@ -132,7 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
     option(sub, "--epochs", TrainingSettings.epochs, "passes over the training rows")
     option(sub, "--batch-size", TrainingSettings.batch_size, "rows per step")
     option(sub, "--rate", TrainingSettings.rate, "learning rate")
-    sub.add_argument("--shards", type=int, help="tasks that train side by side (default: by data and cores)")
+    option(sub, "--shards", TrainingSettings.shards, "tasks that train side by side")
+    option(sub, "--max-stretch", TrainingSettings.max_stretch, "most steps between two averagings of the shards")
+    sub.add_argument("--all-labels", action="store_true", help="make every distinct label a class, not just 0 and 1")
 
     add(ingest_labelled, files="file, folder or glob", output_dir=output)
     sub = add(ingest_vectors, file="the vector file", output_dir=output)

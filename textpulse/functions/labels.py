@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,10 +17,15 @@ SEED = 1234
 _BUCKETS = 10_000
 
 
+def class_number(sentiment: Column, classes: Sequence[float] = CLASSES) -> Column:
+    """The place among ``classes``, from 0, of the number that a written label stands for; else null."""
+    place = F.array_position(F.lit([float(label) for label in classes]), finite_number(sentiment))
+    return (F.nullif(place, F.lit(0)) - 1).cast("int")
+
+
 def binary_label(sentiment: Column) -> Column:
     """The class that a written label stands for: 0, 1, or null if it is unusable."""
-    classes = F.create_map(F.lit(0.0), F.lit(NEGATIVE), F.lit(1.0), F.lit(POSITIVE))
-    return F.try_element_at(classes, finite_number(sentiment))
+    return class_number(sentiment)
 
 
 def lottery_ticket(row_id: Column, seed: int = SEED) -> Column:

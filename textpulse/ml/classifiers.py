@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from textpulse.ml.layers import Layer, MisshapenModel, load_layers
@@ -15,7 +16,7 @@ from textpulse.runtime import collect_bounded
 LOGISTIC, SVC, PERCEPTRON, RANDOM_FOREST = CLASSIFIERS = ("logistic", "svc", "perceptron", "random_forest")
 _ALIASES = {"svm": SVC, "forest": RANDOM_FOREST}
 
-# About 180 MB in each Python worker.
+# A forest that is served in one pass takes up to 180 MB in each Python worker. See deep_forest for larger ones.
 MAX_FOREST_NODES = 4_000_000
 
 _ROWS_PER_DESCENT = 256
@@ -76,13 +77,18 @@ class Forest:
     def from_table(cls, nodes: DataFrame, n_features: int, n_trees: int | None = None) -> Forest:
         """Load a forest, and fail unless its trees are whole and, if ``n_trees`` is given, that many."""
         table = collect_bounded(nodes, MAX_FOREST_NODES, "the forest")
+        return cls.from_arrow(table, n_features, np.arange(n_trees or len(table["tree_no"].unique())))
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table, n_features: int, tree_numbers: np.ndarray) -> Forest:
+        """Link up the nodes of some trees, and fail unless exactly these trees are there, each of them whole."""
         if not table.num_rows or any(column.null_count for column in table.columns):
             raise MisshapenModel("the forest is empty, or has nodes with missing values")
         table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         node = {name: table[name].to_numpy() for name in table.column_names}
         is_leaf = node["left_no"] < 0
         roots = np.flatnonzero(node["node_no"] == 0)
-        if not np.array_equal(node["tree_no"][roots], np.arange(n_trees or len(roots))):
+        if not np.array_equal(node["tree_no"][roots], tree_numbers):
             raise MisshapenModel("the forest lacks or repeats a tree")
         children = _link_children(node, is_leaf)
         feature = np.where(is_leaf, 0, node["feature_no"]).astype(np.intp)

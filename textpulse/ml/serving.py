@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from textpulse.ml.classifiers import (
     Forest,
     classifier_name,
 )
-from textpulse.ml.features import feature_model, vectors_of
+from textpulse.ml.features import feature_model, fingerprint, vectors_of
 from textpulse.ml.word_vectors import VectorSums, WordVectors
 from textpulse.sources import folders
 from textpulse.sources.tables import SCHEMAS, read_table
@@ -30,6 +32,10 @@ FOREST_TREES = 100
 _SAVED_AS = {SVC: "svm", RANDOM_FOREST: "forest"}
 
 
+class StaleClassifier(ValueError):
+    """A classifier was fitted on another feature model than the one that it is to be used with."""
+
+
 @dataclass(frozen=True)
 class SentimentModels:
     """A feature model and classifiers by name. One pass over the posts serves all the classifiers."""
@@ -45,11 +51,11 @@ class SentimentModels:
     def score(self, posts: DataFrame) -> DataFrame:
         """Add each classifier's score of ``text``: a margin, or a probability for the forest."""
         *text_stages, averager = self.features.stages
-        classifiers = list(self.classifiers.values())
+        classifiers = self._shared_classifiers
 
         def scores(sums: VectorSums) -> list:
             features = sums.features()
-            return [classifier.score(features) for classifier in classifiers]
+            return [classifier.score(features) for classifier in cloudpickle.loads(classifiers.value)]
 
         fields = StructType([StructField(name, DoubleType()) for name in self.names])
         tokenized = PipelineModel(text_stages).transform(posts)
@@ -64,6 +70,12 @@ class SentimentModels:
         """Add each classifier's prediction for ``text``: 0 for negative, 1 for positive."""
         return self.score(posts).withColumns({name: self.decide(name) for name in self.names})
 
+    @cached_property
+    def _shared_classifiers(self) -> Broadcast:
+        """The weights go to each executor once, not with every batch. They are packed with their code."""
+        context = vectors_of(self.features).table.sparkSession.sparkContext
+        return context.broadcast(cloudpickle.dumps(list(self.classifiers.values())))
+
 
 @dataclass(frozen=True)
 class ModelFolder:
@@ -78,12 +90,13 @@ class ModelFolder:
         return folders.holds(self.spark, self._path_of(name), last_file)
 
     def save_features(self, model: PipelineModel) -> None:
-        """Save the feature model. Classifiers that were trained on an earlier one must be trained again."""
+        """Save the feature model. Classifiers that were trained on an earlier one are refused from then on."""
         model.write().overwrite().save(self._path_of(FEATURE_MODEL))
 
-    def save_classifier(self, name: str, weights: DataFrame) -> None:
-        """Save a classifier's table of units or tree nodes."""
-        weights.write.mode("overwrite").parquet(self._path_of(name))
+    def save_classifier(self, name: str, weights: DataFrame, features: PipelineModel) -> None:
+        """Save a classifier's table of units or tree nodes, marked with the feature model that it was fitted on."""
+        marked = weights.withColumn("feature_model", F.lit(fingerprint(features)))
+        marked.write.mode("overwrite").parquet(self._path_of(name))
 
     def load_features(self) -> PipelineModel:
         """Load the feature model."""
@@ -92,16 +105,31 @@ class ModelFolder:
     def load(self, names: Sequence[str] = CLASSIFIERS, features: PipelineModel | None = None) -> SentimentModels:
         """Load classifiers, with the folder's own feature model unless they were trained on another."""
         features = features or self.load_features()
-        dimension = vectors_of(features).dimension
-        classifiers = {name: self._classifier(name, dimension) for name in map(classifier_name, names)}
+        classifiers = {name: self._classifier(name, features) for name in map(classifier_name, names)}
         return SentimentModels(features, classifiers)
 
-    def _classifier(self, name: str, dimension: int) -> Classifier:
+    def weights(self, name: str, features: PipelineModel) -> DataFrame:
+        """A classifier's saved table. It is refused unless it was fitted on ``features``."""
+        schema = f"{SCHEMAS[_table_of(name)]}, feature_model string"
+        table = self.spark.read.schema(schema).parquet(self._saved(name))
+        if not table.where(~F.col("feature_model").eqNullSafe(fingerprint(features))).isEmpty():
+            raise StaleClassifier(f"{self._path_of(name)} was fitted on another feature model; train {name!r} again")
+        return table.drop("feature_model")
+
+    def save_from_tables(self, data_dir: str) -> None:
+        """Save the feature model and the four classifiers of a data folder's ``saved_*`` tables."""
+        features = features_from_tables(self.spark, data_dir)
+        self.save_features(features)
+        for name in CLASSIFIERS:
+            table = read_table(self.spark, data_dir, _table_of(name))
+            weights = table if name == RANDOM_FOREST else table.where(F.col("model") == name)
+            self.save_classifier(name, weights, features)
+
+    def _classifier(self, name: str, features: PipelineModel) -> Classifier:
+        weights, dimension = self.weights(name, features), vectors_of(features).dimension
         if name == RANDOM_FOREST:
-            nodes = self.spark.read.schema(SCHEMAS["saved_tree_nodes"]).parquet(self._saved(name))
-            return Forest.from_table(nodes, dimension)
-        units = self.spark.read.schema(SCHEMAS["saved_layers"]).parquet(self._saved(name))
-        return DenseClassifier.from_table(units, name, dimension)
+            return Forest.from_table(weights, dimension)
+        return DenseClassifier.from_table(weights, name, dimension)
 
     def _path_of(self, name: str) -> str:
         return f"{self.path}/{_SAVED_AS.get(name, name)}"
@@ -130,8 +158,5 @@ def models_from_tables(spark: SparkSession, data_dir: str, names: Sequence[str]
     return SentimentModels(features, {name: classifier(name) for name in map(classifier_name, names)})
 
 
-def load_models(spark: SparkSession, location: str, names: Sequence[str] = CLASSIFIERS) -> SentimentModels:
-    """Load models from a folder that training wrote, or from a data folder with the ``saved_*`` tables."""
-    if folders.holds(spark, location, "saved_word_vectors.parquet"):
-        return models_from_tables(spark, location, names)
-    return ModelFolder(spark, location).load(names)
+def _table_of(name: str) -> str:
+    return "saved_tree_nodes" if name == RANDOM_FOREST else "saved_layers"

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.labels import CLASSES, binary_label
+from textpulse.functions.labels import CLASSES, class_number
 from textpulse.functions.numbers import finite_number
-from textpulse.runtime import materialize
+from textpulse.runtime import collect_bounded, materialize
 
 
-def usable_rows(posts: DataFrame) -> DataFrame:
-    """The posts whose ``sentiment`` reads as 0 or 1, with that class as ``label`` in its place."""
-    labelled = posts.withColumn("label", binary_label(F.col("sentiment"))).drop("sentiment")
+def usable_rows(posts: DataFrame, classes: Sequence[float] = CLASSES) -> DataFrame:
+    """The posts whose ``sentiment`` reads as one of ``classes``, with that class's number as ``label`` in its place."""
+    labelled = posts.withColumn("label", class_number(F.col("sentiment"), classes)).drop("sentiment")
     return labelled.where(F.col("label").isNotNull())
 
 
+def distinct_labels(posts: DataFrame, limit: int) -> tuple[float, ...]:
+    """All numbers that ``sentiment`` reads as, in rising order. More than ``limit`` fail the job."""
+    labels = posts.select(finite_number(F.col("sentiment")).alias("label")).dropna().distinct()
+    return tuple(sorted(collect_bounded(labels, limit, "the list of labels")["label"].to_pylist()))
+
+
 def census(posts: DataFrame) -> DataFrame:
     """Texts per number that ``sentiment`` reads as. Unreadable values share one row with a null label."""
     label = finite_number(F.col("sentiment")).alias("label")
