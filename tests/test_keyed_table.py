@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from textpulse import runtime
-from textpulse.sources.keyed_table import KeyedTable, summed_by
+from textpulse.sources.keyed_table import KeyedTable, Partitioning, summed_by
 
 SCHEMA = "word string, n bigint"
+BY_LENGTH = Partitioning("length(word)", 2)
 
 
 def counts_table(spark, folder, **layout) -> KeyedTable:
@@ -23,22 +25,26 @@ def counts(spark, **words: int):
     return runtime.small_table(spark, words.items(), SCHEMA)
 
 
-@pytest.mark.parametrize("rewrite", [False, True])
-def test_each_batch_counts_once(spark, tmp_path, rewrite):
-    table, expected = counts_table(spark, tmp_path, rewrite=rewrite), Counter()
+def batches_in(folders) -> list[int]:
+    return sorted(int(Path(folder).name.split("-")[1]) for folder in folders)
+
+
+@pytest.mark.parametrize(("partitioning", "max_parts"), [(Partitioning(), 1), (Partitioning.by_hash("word", 2), 3)])
+def test_each_batch_counts_once(spark, tmp_path, partitioning, max_parts):
+    table, expected = counts_table(spark, tmp_path, partitioning=partitioning, max_parts=max_parts), Counter()
     assert rows_of(table.read()) == []
     for batch_no in (0, 1, 2, 3, 4, 7, 8, 9, 10):
-        batch = {"always": 1, f"w{batch_no % 3}": batch_no}
+        batch = {"always": 1, f"w{batch_no % 3}": batch_no, "often": 2, "again": 3}
         expected.update(batch)
         table.upsert(counts(spark, **batch), batch_no)
         table.upsert(counts(spark, **batch), batch_no)
     table.upsert(counts(spark, always=1), 2)
-    assert rows_of(counts_table(spark, tmp_path).read()) == sorted(expected.items())
-    assert len(list(tmp_path.iterdir())) <= (2 if rewrite else 5)
+    assert rows_of(counts_table(spark, tmp_path, partitioning=partitioning).read()) == sorted(expected.items())
+    assert len(list(tmp_path.iterdir())) <= (2 if max_parts == 1 else 5)
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
-    table = counts_table(spark, tmp_path)
+    table = counts_table(spark, tmp_path, max_parts=2)
     for batch_no in range(2):
         table.upsert(counts(spark, a=1), batch_no)
     failing = spark.range(4).select(F.lit("a").alias("word"), F.raise_error("lost").cast("long").alias("n"))
@@ -49,19 +55,33 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 7)]
 
 
-def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
-    counts_table(spark, tmp_path, rewrite=True).upsert(counts(spark, a=1), 0)
-    later_run = counts_table(spark, tmp_path, rewrite=True)
+def test_folders_of_an_earlier_run_are_named_as_stale_but_never_removed(spark, tmp_path):
+    counts_table(spark, tmp_path, max_parts=1).upsert(counts(spark, a=1), 0)
+    later_run = counts_table(spark, tmp_path, max_parts=1)
+    assert later_run.stale_folders() == []
     for batch_no in range(1, 4):
         later_run.upsert(counts(spark, a=1), batch_no)
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["batches-0-0", "batches-0-2", "batches-0-3"]
-
-
-def test_a_rewritten_table_can_forget(spark, tmp_path):
-    table = counts_table(spark, tmp_path, rewrite=True)
-    table.upsert(counts(spark, old=1, kept=1), 0)
-    table.upsert(counts(spark, kept=1), 1, keep=F.col("word") != "old")
-    assert rows_of(table.read()) == [("kept", 2)]
+    assert batches_in(tmp_path.iterdir()) == [0, 2, 3]
+    assert batches_in(counts_table(spark, tmp_path).stale_folders()) == [0, 2]
+
+
+def test_a_table_forgets_low_positions_for_good(spark, tmp_path):
+    table = counts_table(spark, tmp_path, partitioning=BY_LENGTH)
+    table.upsert(counts(spark, a=1, to=1, the=1), 0)
+    table.upsert(counts(spark, the=1), 1, keep_from=3)
+    table.upsert(counts(spark, a=1, kept=1), 2)
+    assert rows_of(counts_table(spark, tmp_path, partitioning=BY_LENGTH).read()) == [("kept", 1), ("the", 2)]
+    assert not list(tmp_path.glob("*/part=0-*"))
+
+
+def test_reads_open_only_the_partitions_that_they_need(spark, tmp_path):
+    table = counts_table(spark, tmp_path, partitioning=BY_LENGTH)
+    assert table.last_position() is None
+    table.upsert(counts(spark, a=1, to=1, the=1, kept=1, longest=1), 0)
+    between, near = table.read_between(3, 4), table.read_near(counts(spark, of=1))
+    assert (rows_of(between), len(between.inputFiles())) == ([("kept", 1), ("the", 1)], 2)
+    assert (rows_of(near), len(near.inputFiles())) == ([("the", 1), ("to", 1)], 1)
+    assert table.last_position() == 7
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_DELAY_SECONDS = 600
+MINUTES_PER_DAY = 1440
 
 
 def minute_end(instant: Column) -> Column:
@@ -44,10 +45,28 @@ def timing_fault(posted_at: Column, received_at: Column, tolerance: int = MAX_DE
 
 def utc_minute_text(instant: Column) -> Column:
     """The instant in UTC as ``yyyy-MM-dd HH:mm``."""
-    wall_clock = F.timestamp_add("MINUTE", minute_end(instant) - 1, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.substring(wall_clock.cast("string"), 1, 16)
+    return F.substring(_utc_wall_clock(instant).cast("string"), 1, 16)
 
 
 def log_time(instant: Column) -> Column:
     """The instant in UTC as prediction logs show it: ``MM-dd HH:mm``."""
     return F.substring(utc_minute_text(instant), 6, 11)
+
+
+def log_year(instant: Column) -> Column:
+    """The year that :func:`log_time` leaves out."""
+    return F.year(_utc_wall_clock(instant))
+
+
+def logged_minute(year: Column, logged_time: Column) -> Column:
+    """The :func:`minute_end` of an instant, from its :func:`log_year` and :func:`log_time`; null if they are torn."""
+    wall_clock = F.concat(year.cast("string"), F.lit("-"), logged_time).try_cast("timestamp_ntz")
+    return F.timestamp_diff("MINUTE", _epoch(), wall_clock) + 1
+
+
+def _utc_wall_clock(instant: Column) -> Column:
+    return F.timestamp_add("MINUTE", minute_end(instant) - 1, _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions.clock import minute_time
-from textpulse.ml.serving import SentimentModels, load_models
+from textpulse.functions.clock import logged_minute, minute_time
+from textpulse.functions.labels import POSITIVE
+from textpulse.ml.releases import load_models
+from textpulse.ml.serving import SentimentModels
 from textpulse.operators.topics import TOP_DEPTH, default_stop_words
 from textpulse.runtime import cached, side_by_side
-from textpulse.sources.feeds import open_feed
+from textpulse.sources.feeds import can_replay, open_feed
 from textpulse.streaming.job import BATCH_INTERVAL, BatchwiseJob
-from textpulse.streaming.sentiment import SentimentLog, positives_per_minute
+from textpulse.streaming.sentiment import PredictionLogs
 from textpulse.streaming.topics import TrendingTopics
 
 
 class Analyzer(BatchwiseJob):
-    """Feeds :class:`SentimentLog` and :class:`TrendingTopics` from a single query.
+    """Feeds :class:`PredictionLogs` and :class:`TrendingTopics` from a single query.
 
     Two queries would read the source twice and, on a socket, see different posts.
     """
 
-    columns = SentimentLog.columns
-
     def __init__(
         self,
         spark: SparkSession,
@@ -33,21 +33,21 @@ class Analyzer(BatchwiseJob):
         max_lateness: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
-        self.sentiment = SentimentLog(spark, output_dir, models)
+        self.sentiment = PredictionLogs(spark, output_dir, models)
         self.topics = TrendingTopics(spark, output_dir, stop_words, depth, max_lateness=max_lateness)
+        self.tables = self.topics.tables
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             side_by_side(self.spark, lambda job: job.process(batch, batch_no), (self.sentiment, self.topics))
 
     def result(self) -> DataFrame:
-        """Per minute with posts and per model: its records, the positive ones, and the leading topic by then."""
-        names = self.sentiment.models.names
-        records = positives_per_minute(self.sentiment.scored(), names).unpivot(
-            ids=[minute_time(F.col("minute")).alias("batch_end"), F.col("n_rows").alias("n_posts")],
-            values=names,
-            variableColumnName="model",
-            valueColumnName="n_positive",
+        """What the written files hold, per minute and model: its records, the positive ones and the leading topic."""
+        records = (
+            self.sentiment.result()
+            .groupBy("year", "logged_time", "model")
+            .agg(F.count("*").alias("n_posts"), F.count_if(F.col("prediction") == POSITIVE).alias("n_positive"))
+            .withColumn("batch_end", minute_time(logged_minute(F.col("year"), F.col("logged_time"))))
         )
         leaders = self.topics.result().where("rank = 1").toDF("batch_end", "rank", "top_word", "top_count")
         return records.join(leaders, "batch_end", "left").select(
@@ -74,6 +74,6 @@ def run_analyzer(
     feed = open_feed(spark, source)
     job = Analyzer(spark, output_dir, load_models(spark, model_dir), stop_words, depth, max_lateness)
     if interval is None:
-        return job.catch_up(feed)
-    job.start(feed, interval).awaitTermination()
+        return job.catch_up(feed, can_replay(source))
+    job.start(feed, interval, can_replay(source)).awaitTermination()
     return job

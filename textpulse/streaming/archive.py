@@ -21,7 +21,9 @@ class FeedArchive(StreamJob):
         super().__init__(spark, output_dir)
         self.archive_dir = f"{output_dir}/archive"
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame, first_batch_no: int) -> DataStreamWriter:
+        if first_batch_no:
+            raise ValueError("the file sink skips batch numbers it has seen, so a new checkpoint needs a new folder")
         arrival_hour = F.translate(F.substring(utc_minute_text(F.col("received_at")), 1, 13), " ", "T")
         writer = stream.withColumn("arrival_hour", arrival_hour).writeStream.format("parquet")
         return writer.partitionBy("arrival_hour").option("path", self.archive_dir)

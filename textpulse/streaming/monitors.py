@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textpulse.functions.clock import delay_seconds, hour_start, hour_time, minute_end, minute_time, timing_fault
+from textpulse.functions.clock import (
+    MINUTES_PER_DAY,
+    delay_seconds,
+    hour_start,
+    hour_time,
+    minute_end,
+    minute_time,
+    timing_fault,
+)
 from textpulse.functions.text import classifier_tokens
 from textpulse.operators import verdicts
+from textpulse.operators.ranking import MAX_TABLE_DEPTH, by_count, rank_top
 from textpulse.operators.words import occurrences
-from textpulse.runtime import materialize
-from textpulse.sources.keyed_table import summed_by
+from textpulse.runtime import broadcast_if_small, materialize
+from textpulse.sources.keyed_table import Partitioning, summed_by
 from textpulse.streaming.job import BatchwiseJob
 
 
@@ -22,7 +31,7 @@ class FeedHealth(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         schema = "minute bigint, n_rows bigint, n_undated bigint, n_late bigint, max_delay_seconds double"
-        self.minutes = self._table("minutes", schema, self._merge)
+        self.minutes = self._table("minutes", schema, self._merge, Partitioning("minute", MINUTES_PER_DAY))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         posted, received = F.col("posted_at"), F.col("received_at")
@@ -62,15 +71,16 @@ class VocabularyDrift(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str, known_words: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.known_words = known_words.select("word", F.lit(True).alias("known"))
+        self._few_known_words = broadcast_if_small(self.known_words)
         schema = "hour bigint, unknown string, n_rows bigint, n_blind bigint, n_tokens bigint"
-        self.counts = self._table("counts", schema, summed_by("hour", "unknown"))
+        self.counts = self._table("counts", schema, summed_by("hour", "unknown"), Partitioning("hour", 6))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # A null word in front of a post's tokens stands for the post itself. Known tokens are counted per post,
         # which finds the blind ones, and unknown tokens per word, all in one pass over the text.
         marked_tokens = F.array_prepend(classifier_tokens(F.col("text")), F.lit(None).cast("string"))
         posts = batch.withColumns({"hour": hour_start(F.col("received_at")), "text_hash": F.xxhash64("text")})
-        words = occurrences(posts, marked_tokens, "hour", *self._POST_KEY).join(self.known_words, "word", "left")
+        words = self._mark_known(occurrences(posts, marked_tokens, "hour", *self._POST_KEY))
         is_unknown = F.col("word").isNotNull() & F.col("known").isNull()
         per_word = F.when(is_unknown, F.col("word")).alias("unknown")
         per_post = [F.when(~is_unknown, F.col(name)).alias(name) for name in self._POST_KEY]
@@ -82,6 +92,17 @@ class VocabularyDrift(BatchwiseJob):
         )
         self.counts.upsert(self.counts.merge(counts.drop(*self._POST_KEY)), batch_no)
 
+    def _mark_known(self, words: DataFrame) -> DataFrame:
+        """Add ``known``. If the vocabulary is too large to broadcast, the batch's commonest words are instead."""
+        if self._few_known_words is not None:
+            return words.join(self._few_known_words, "word", "left")
+        counts = words.groupBy("word").agg(F.count("*").alias("n"))
+        common = rank_top(counts, by_count(), MAX_TABLE_DEPTH).join(self.known_words, "word", "left")
+        marked = words.join(F.broadcast(materialize(common.drop("n"))), "word", "left")
+        is_rare = F.col("word").isNotNull() & F.col("rank").isNull()
+        rare = marked.where(is_rare).drop("known").join(self.known_words, "word", "left")
+        return marked.where(~is_rare).unionByName(rare).drop("rank")
+
     def result(self) -> DataFrame:
         """Per hour: rows, tokens, unknown tokens and their share, rows without a known token, and the top unknown."""
         is_unknown = F.col("unknown").isNotNull()
@@ -105,7 +126,8 @@ class AccuracyMonitor(BatchwiseJob):
     """Keeps each deployed classifier's accuracy current while hand labels arrive and are revised.
 
     A batch touches only the posts that it labels: their old truths are withdrawn from the hourly tallies, and
-    their new ones are added.
+    their new ones are added. The log's verdicts are worked out once, with the first batch. They and the truths are
+    stored by ranges of ids, so that a batch reads only the ranges of its own posts.
     """
 
     columns = ("label_id", "post_id", "labelled_at", "label", "text")
@@ -113,17 +135,19 @@ class AccuracyMonitor(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str, prediction_log: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.prediction_log = prediction_log
-        self.truths = self._table("truths", verdicts.TRUTH_SCHEMA, verdicts.truths)
+        by_post = Partitioning.by_id_range("post_id")
+        self.truths = self._table("truths", verdicts.TRUTH_SCHEMA, verdicts.truths, by_post)
+        self.verdicts = self._table("verdicts", verdicts.VERDICT_SCHEMA, lambda rows: rows.distinct(), by_post)
         schema = "model string, hour bigint, n bigint, n_correct bigint"
-        self.tallies = self._table("tallies", schema, summed_by("model", "hour"))
+        self.tallies = self._table("tallies", schema, summed_by("model", "hour"), Partitioning("hour", 24))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         entries = materialize(verdicts.truths(batch))
-        old = verdicts.truths(self.truths.read_unmerged().join(entries, "post_id", "left_semi"))
+        old = verdicts.truths(self.truths.read_near(entries).join(entries, "post_id", "left_semi"))
         new = verdicts.truths(old.unionByName(entries))
         changes = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
-        logged = verdicts.verdicts(self.prediction_log.join(entries, "post_id", "left_semi"))
-        judged = changes.join(logged, "post_id").select(
+        self.verdicts.upsert(verdicts.verdicts(self.prediction_log), 0)
+        judged = changes.join(self.verdicts.read_near(entries), "post_id").select(
             "model",
             hour_start(F.col("labelled_at")).alias("hour"),
             "n",

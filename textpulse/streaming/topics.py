@@ -10,10 +10,11 @@ from textpulse.operators import sketches, topics, windows
 from textpulse.operators.ranking import MAX_GROUP_DEPTH, by_count, rank_all, rank_top
 from textpulse.runtime import cached, no_rows, small_table
 from textpulse.sources import snapshots
-from textpulse.sources.keyed_table import summed_by
+from textpulse.sources.keyed_table import Partitioning, summed_by
 from textpulse.streaming.job import BatchwiseJob
 
 _PANES_SCHEMA = "minute bigint, word string, n bigint"
+_PANES_BY_HOUR = Partitioning("minute", 60)
 
 
 class _SnapshotJob(BatchwiseJob):
@@ -24,9 +25,7 @@ class _SnapshotJob(BatchwiseJob):
         self.stop_words = stop_words
         self.window_minutes = window_minutes
         self.snapshots_dir = f"{output_dir}/topics"
-        self._progress = self._table(
-            "published_until", "minute bigint", lambda rows: rows.agg(F.max("minute").alias("minute")), rewrite=True
-        )
+        self._progress = self._table("published_until", "minute bigint", self._latest, Partitioning(), max_parts=1)
 
     def published_until(self) -> int | None:
         """The numbered minute at which the latest snapshot ends, or ``None`` before the first."""
@@ -36,6 +35,10 @@ class _SnapshotJob(BatchwiseJob):
     def _mark_published(self, minute: int, batch_no: int) -> None:
         self._progress.upsert(small_table(self.spark, [(minute,)], self._progress.schema), batch_no)
 
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.max("minute").alias("minute"))
+
 
 class TrendingTopics(_SnapshotJob):
     """Publishes a snapshot for every minute: the ``depth`` commonest words of the window, or all for ``None``.
@@ -44,8 +47,9 @@ class TrendingTopics(_SnapshotJob):
     written. A batch of the current minute writes one; a late row corrects those that should have held it. The
     snapshots of idle minutes appear with the next post.
 
-    All counts are kept, so that a row may come however late. With ``max_lateness``, a snapshot is final that many
-    minutes after its end, and counts that only final snapshots need are dropped as the table is merged.
+    All counts are kept, so that a row may come however late. They are stored by hour, and a batch touches only the
+    hours that it needs. With ``max_lateness``, a snapshot is final that many minutes after its end, and counts that
+    only final snapshots need are dropped.
     """
 
     def __init__(
@@ -60,24 +64,24 @@ class TrendingTopics(_SnapshotJob):
         super().__init__(spark, output_dir, stop_words, window_minutes)
         self.depth = depth
         self.max_lateness = max_lateness
-        self.panes = self._table("panes", _PANES_SCHEMA, summed_by("minute", "word"), sort_by="minute")
+        self.panes = self._table("panes", _PANES_SCHEMA, summed_by("minute", "word"), _PANES_BY_HOUR)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        published_until, still_needed = self.published_until(), None
+        published_until, keep_from = self.published_until(), None
         with cached(batch):
             arrivals = windows.arrival_minutes(batch)
             due = windows.windows_due(arrivals, published_until, self.window_minutes)
             if published_until is not None and self.max_lateness is not None:
                 oldest_open = published_until - self.max_lateness
                 due = windows.MinuteRange(max(due.first, oldest_open), due.last)
-                still_needed = F.col("minute") > oldest_open - self.window_minutes
-            self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no, keep=still_needed)
+                keep_from = oldest_open - self.window_minutes + 1
+            self.panes.upsert(topics.minute_panes(batch, self.stop_words), batch_no, keep_from)
         if due.first <= due.last:
             self._publish(due)
         self._mark_published(arrivals.last, batch_no)
 
     def _publish(self, due: windows.MinuteRange) -> None:
-        panes = self.panes.read_unmerged()
+        panes = self.panes.read_between(due.first - self.window_minutes + 1, due.last)
         if self.depth is None:
             counts = windows.window_counts(panes, due, self.window_minutes)
         else:
@@ -102,7 +106,7 @@ class CurrentTopics(_SnapshotJob):
         self, spark: SparkSession, output_dir: str, stop_words: DataFrame, window_minutes: int = windows.WINDOW_MINUTES
     ) -> None:
         super().__init__(spark, output_dir, stop_words, window_minutes)
-        self.panes = self._table("live_panes", _PANES_SCHEMA, summed_by("minute", "word"), rewrite=True)
+        self.panes = self._table("live_panes", _PANES_SCHEMA, summed_by("minute", "word"), _PANES_BY_HOUR)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         published_until = self.published_until()
@@ -111,8 +115,9 @@ class CurrentTopics(_SnapshotJob):
             now = latest if published_until is None else max(latest, published_until)
             opens = now - self.window_minutes
             recent = batch.where(F.col("received_at") >= minute_time(F.lit(opens)))
-            self.panes.upsert(topics.minute_panes(recent, self.stop_words), batch_no, keep=F.col("minute") > opens)
-        counts = windows.window_counts(self.panes.read(), windows.MinuteRange(now, now), self.window_minutes)
+            self.panes.upsert(topics.minute_panes(recent, self.stop_words), batch_no, keep_from=opens + 1)
+        panes = self.panes.read_between(opens + 1, now)
+        counts = windows.window_counts(panes, windows.MinuteRange(now, now), self.window_minutes)
         snapshots.write_ranked_list(counts.orderBy(by_count()), self.snapshots_dir, snapshots.snapshot_name(now))
         self._mark_published(now, batch_no)
 
@@ -141,10 +146,9 @@ class EventTimeTopics(BatchwiseJob):
         self.stop_words = stop_words
         self.depth = depth
         schema = "hour bigint, word string, n bigint"
-        self.hourly = self._table("hourly", schema, summed_by("hour", "word"), sort_by="hour")
-        self.rankings = self._table(
-            "rankings", "window_end bigint, rank int, word string, n bigint, batch_no bigint", self._latest_ranking
-        )
+        self.hourly = self._table("hourly", schema, summed_by("hour", "word"), Partitioning("hour", 6))
+        schema = "window_end bigint, rank int, word string, n bigint, batch_no bigint"
+        self.rankings = self._table("rankings", schema, self._latest_ranking, Partitioning("window_end", 24))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch.withColumn("reason", timing_fault(F.col("posted_at"), F.col("received_at")))) as judged:
@@ -156,7 +160,7 @@ class EventTimeTopics(BatchwiseJob):
         if first is None:
             return
         reach = windows.WINDOW_HOURS
-        nearby = self.hourly.read_unmerged().where(F.col("hour").between(first - reach, last + reach))
+        nearby = self.hourly.read_between(first - reach, last + reach)
         changed = topics.hourly_window_counts(nearby).where(F.col("window_end").between(first + 1, last + reach))
         ranked = rank_top(changed, by_count(), self.depth, within=["window_end"])
         stamped = ranked.withColumns({"rank": F.col("rank").cast("int"), "batch_no": F.lit(batch_no).cast("long")})
@@ -179,7 +183,7 @@ class WordTotals(BatchwiseJob):
         super().__init__(spark, output_dir)
         self.stop_words = stop_words
         schema = "word string, n bigint, first_seen timestamp, last_seen timestamp"
-        self.totals = self._table("totals", schema, self._merge, rewrite=True)
+        self.totals = self._table("totals", schema, self._merge, Partitioning.by_hash("word"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         seen = [F.col("received_at").alias(name) for name in ("first_seen", "last_seen")]
@@ -203,7 +207,8 @@ class HeavyTopics(BatchwiseJob):
     def __init__(self, spark: SparkSession, output_dir: str, stop_words: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.stop_words = stop_words
-        self.sketches = self._table("sketches", sketches.word_sketch_schema(spark), sketches.merge_word_sketches)
+        schema = sketches.word_sketch_schema(spark)
+        self.sketches = self._table("sketches", schema, sketches.merge_word_sketches, Partitioning("hour", 24))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.sketches.upsert(sketches.frequent_word_sketches(batch, self.stop_words), batch_no)
