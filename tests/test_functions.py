@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from datetime import UTC, datetime
 
 import pytest
@@ -104,3 +105,10 @@ def test_matrices_are_padded_and_transposed(spark, transposed, expected):
     matrices = [[1.0, 2.0, 3.0, 4.0], []]
     full = apply(spark, lambda matrix: sequences.full_matrix(matrix, 3, 2, transposed), matrices, "array<float>")
     assert full == [expected, [0] * 6]
+
+
+def test_the_sign_test_matches_exact_arithmetic(spark):
+    tosses = [(0, 0), (0, 1), (3, 3), (0, 5), (6, 0), (40, 61), (0, 990), (0, 1000), (3000, 2800), (5, 5000)]
+    exact = [min(1, 2 * sum(math.comb(a + b, k) for k in range(min(a, b) + 1)) / 2 ** (a + b)) for a, b in tosses]
+    found = small_table(spark, tosses, "a long, b long").select(numbers.sign_test(F.col("a"), F.col("b"))).collect()
+    assert [p_value for (p_value,) in found] == pytest.approx([p * (p >= 1e-300) for p in exact], rel=1e-9, abs=0)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stricter than a cast, which also takes 'NaN', '1d' and hexadecimal.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+_LEAST_PROBABILITY = 1e-300
+
 
 def finite_number(text: Column) -> Column:
     """Read text, spaces trimmed, as a finite decimal number; null if it is anything else."""
@@ -37,3 +41,23 @@ def exact_product(left: Column, right: Column) -> Column:
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the given log-odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def sign_test(heads: Column, tails: Column) -> Column:
+    """The exact two-sided probability that a fair coin falls at least this unevenly; 0 if it is below 1e-300."""
+
+    @F.arrow_udf("double")
+    def p_values(fewer: pa.Array, tosses: pa.Array) -> pa.Array:
+        return pa.array(map(_both_tails, fewer.to_pylist(), tosses.to_pylist()), pa.float64())
+
+    return p_values(F.least(heads, tails), heads + tails)
+
+
+def _both_tails(fewer: int, tosses: int) -> float:
+    if 2 * fewer + 1 >= tosses:
+        return 1.0
+    log_last = math.lgamma(tosses + 1) - math.lgamma(fewer + 1) - math.lgamma(tosses - fewer + 1) - tosses * math.log(2)
+    # Each term of the tail is given relative to the last. Twenty standard deviations further out they add nothing.
+    counts = np.arange(fewer, max(0, fewer - 10 * math.isqrt(tosses) - 10), -1)
+    p_value = math.exp(log_last + math.log(2 + 2 * np.cumprod(counts / (tosses - counts + 1)).sum()))
+    return min(1.0, p_value) if p_value >= _LEAST_PROBABILITY else 0.0

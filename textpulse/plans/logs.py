@@ -10,7 +10,7 @@ from textpulse.ml.serving import models_from_tables
 from textpulse.operators import evaluation, verdicts
 from textpulse.runtime import materialize, new_folder
 from textpulse.sources.csv_files import csv_writer
-from textpulse.sources.keyed_table import KeyedTable
+from textpulse.sources.keyed_table import KeyedTable, Partitioning
 from textpulse.sources.tables import read_table
 
 
@@ -50,6 +50,15 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.agreement(read_table(spark, data_dir, "prediction_log"))
 
 
+def model_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one deployed classifier really beats another on the same hand-labelled posts.
+
+    One row per pair: the posts ``n`` that both judged, those that only one got right, and the ``p_value`` of so uneven
+    a split by chance. ``better`` names the leader if that is below 0.05, with no correction for the number of pairs.
+    """
+    return verdicts.differences(*_log_and_labels(spark, data_dir))
+
+
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sentiment per logged post by the classifiers' majority, with the posts they dispute marked.
 
@@ -76,28 +85,27 @@ def review_sample(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return sample
 
 
-def rescore_log_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, revision: int = 1
-) -> DataFrame:
+def rescore_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the logged posts again with the saved logistic model, and upsert into the current predictions.
 
-    The table starts as the log's verdicts, its revision 0. Each change of model takes the next ``revision``; a
-    run that is interrupted or repeated ends with the same table.
+    The table starts as the log's verdicts. Each run upserts, as the next revision, just the rows that the present
+    model and log would change. A run that is interrupted or repeated therefore ends with the same table.
     """
-    if revision < 1:
-        raise ValueError(f"revisions start at 1, not {revision}")
     path = f"{output_dir or new_folder(spark, 'rescore')}/current_predictions"
-    current = KeyedTable(spark, path, verdicts.CURRENT_PREDICTIONS_SCHEMA, verdicts.latest_revision, rewrite=True)
+    by_post, key = Partitioning.by_id_range("post_id"), ["post_id", "model"]
+    current = KeyedTable(spark, path, verdicts.CURRENT_PREDICTIONS_SCHEMA, verdicts.latest_revision, by_post)
     log = read_table(spark, data_dir, "prediction_log")
-    as_logged = verdicts.verdicts(log).withColumns({"revision": F.lit(0), "previous_prediction": F.col("prediction")})
-    current.upsert(as_logged, 0)
-    rescored = models_from_tables(spark, data_dir, [LOGISTIC]).predict(verdicts.logged_posts(log))
-    changes = rescored.select(
-        "post_id",
-        F.lit(LOGISTIC).alias("model"),
-        F.lit(revision).alias("revision"),
-        F.col(LOGISTIC).alias("prediction"),
-        F.lit(None).cast("int").alias("previous_prediction"),
+    logged = materialize(verdicts.verdicts(log).withColumn("previous_prediction", F.col("prediction")))
+    current.upsert(logged.withColumns({"rescored": F.lit(False), "revision": F.lit(0)}), 0)
+
+    outcomes = models_from_tables(spark, data_dir, [LOGISTIC]).predict(verdicts.logged_posts(log))
+    wanted = logged.join(outcomes.withColumn("model", F.lit(LOGISTIC)), key, "full").select(
+        *key,
+        F.coalesce(LOGISTIC, "prediction").alias("prediction"),
+        "previous_prediction",
+        F.col(LOGISTIC).isNotNull().alias("rescored"),
     )
-    current.upsert(changes, revision)
-    return current.read().withColumn("rescored", F.col("revision") > 0).drop("revision")
+    changes, revision = materialize(wanted.subtract(current.read().drop("revision"))), current.last_batch() + 1
+    if not changes.isEmpty():
+        current.upsert(changes.withColumn("revision", F.lit(revision)), revision)
+    return current.read().drop("revision")

@@ -40,6 +40,28 @@ SELECT model_a, model_b, n, n_agree, n_agree / n AS agreement, (agreement - chan
 FROM pairs
 """
 
+MODEL_DIFFERENCE_TEST = f"""
+WITH {_JUDGED},
+pairs AS (
+    SELECT a.model AS model_a, b.model AS model_b, count(*) AS n,
+           count(*) FILTER (a.prediction = a.label AND b.prediction <> b.label) AS only_a,
+           count(*) FILTER (a.prediction <> a.label AND b.prediction = b.label) AS only_b
+    FROM judged AS a JOIN judged AS b ON a.post_id = b.post_id AND a.model < b.model
+    GROUP BY a.model, b.model
+),
+tails AS (
+    SELECT *, 2 * list_sum(list_transform(
+        range(least(only_a, only_b) + 1),
+        lambda k: exp(lgamma(tosses + 1) - lgamma(k + 1) - lgamma(tosses - k + 1) - tosses * ln(2))
+    )) AS both_tails
+    FROM (SELECT *, only_a + only_b AS tosses FROM pairs)
+)
+SELECT model_a, model_b, n, only_a, only_b,
+       CASE WHEN both_tails < 1e-300 THEN 0 ELSE least(both_tails, 1) END AS p_value,
+       CASE WHEN p_value >= 0.05 THEN NULL WHEN only_a > only_b THEN model_a ELSE model_b END AS better
+FROM tails
+"""
+
 MAJORITY_VOTE = f"""
 WITH {VERDICTS}
 SELECT post_id, count(*)::INT AS n_models, sum(prediction)::INT AS n_positive,
