@@ -49,10 +49,12 @@ STATEMENTS = {
     scoring.topic_sentiment: scoring_sql.TOPIC_SENTIMENT,
     scoring.mention_sentiment: scoring_sql.MENTION_SENTIMENT,
     scoring.author_sentiment: scoring_sql.AUTHOR_SENTIMENT,
+    scoring.explain_predictions: scoring_sql.EXPLAIN_PREDICTIONS,
     logs.logged_model_ranking: logs_sql.LOGGED_MODEL_RANKING,
     logs.logged_label_metrics: logs_sql.LOGGED_LABEL_METRICS,
     logs.error_words: logs_sql.ERROR_WORDS,
     logs.model_agreement: logs_sql.MODEL_AGREEMENT,
+    logs.model_difference_test: logs_sql.MODEL_DIFFERENCE_TEST,
     logs.majority_vote: logs_sql.MAJORITY_VOTE,
     logs.prediction_log_audit: logs_sql.PREDICTION_LOG_AUDIT,
     logs.review_sample: logs_sql.REVIEW_SAMPLE,
@@ -137,6 +139,6 @@ def test_the_whole_ranked_list_is_written_in_order(spark, data_dir, many_partiti
 
 
 def test_rescoring_again_changes_nothing(spark, data_dir, tmp_path):
-    for revision in (1, 1, 2):
-        result = logs.rescore_log_upsert(spark, data_dir, str(tmp_path), revision)
+    for _ in range(2):
+        result = logs.rescore_log_upsert(spark, data_dir, str(tmp_path))
         assert_matches_sql(result, logs_sql.RESCORE_LOG_UPSERT, data_dir)

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.numbers import sigmoid
 from textpulse.ml.classifiers import LOGISTIC, PERCEPTRON, RANDOM_FOREST, SVC
-from textpulse.ml.serving import models_from_tables
+from textpulse.ml.explanations import word_contributions
+from textpulse.ml.serving import features_from_tables, models_from_tables
+from textpulse.ml.themes import group_into_themes
 from textpulse.operators import evaluation, sentiment
 from textpulse.operators.labelled import usable_rows
+from textpulse.operators.ranking import by_count, rank_top
+from textpulse.operators.topics import TOP_DEPTH, topic_counts
 from textpulse.operators.verdicts import truths
+from textpulse.runtime import materialize, new_folder
+from textpulse.sources.csv_files import write_report
 from textpulse.sources.tables import read_posts, read_table, read_topic_stop_words
 
 _LINEAR_MODELS = [LOGISTIC, SVC]
@@ -90,3 +96,35 @@ def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     the author's previous one.
     """
     return sentiment.by_author(_predicted_feed(spark, data_dir))
+
+
+def _distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = read_table(spark, data_dir, "stream_posts").select("post_id", "received_at", "text")
+    return sentiment.first_deliveries(deliveries).drop("received_at")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the saved logistic model's decisions on the feed: how far each word pushed its post either way.
+
+    One row per post, as first delivered, and known ``word``. A post's ``margin`` is the model's bias plus the
+    ``contribution`` of all its words.
+    """
+    models = models_from_tables(spark, data_dir, [LOGISTIC])
+    return word_contributions(_distinct_posts(spark, data_dir), models, LOGISTIC)
+
+
+def discover_themes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find topics wider than one word, by grouping the feed's posts into ten themes by their saved features.
+
+    One row per post, with its ``theme`` and squared ``distance`` to that theme's centre; both are null for a post
+    without features. The report ``themes`` has each theme's size and its ten commonest topic words.
+    """
+    featurized = features_from_tables(spark, data_dir).transform(_distinct_posts(spark, data_dir))
+    themed = materialize(group_into_themes(featurized.select("post_id", "text", "features")))
+    grouped = themed.dropna(subset="theme")
+    counts = topic_counts(grouped, read_topic_stop_words(spark, data_dir), theme=F.col("theme"))
+    words = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ")
+    words = rank_top(counts, by_count(), TOP_DEPTH, within=["theme"]).groupBy("theme").agg(words.alias("words"))
+    sizes = grouped.groupBy("theme").agg(F.count("*").alias("n_posts"))
+    write_report(sizes.join(words, "theme", "left"), output_dir or new_folder(spark, "themes"), "themes")
+    return themed.drop("text")

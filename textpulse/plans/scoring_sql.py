@@ -88,3 +88,20 @@ SELECT author_id, count(*) AS n_posts, sum(positive)::BIGINT AS n_positive,
        count(*) / sum(count(*)) OVER () AS feed_share, count(*) FILTER (positive <> previous) AS n_changes
 FROM timelines GROUP BY author_id
 """
+
+EXPLAIN_PREDICTIONS = f"""
+WITH {FEED},
+posts AS (SELECT * FROM feed QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+{features_sql("posts")},
+unit AS (SELECT bias, weights FROM saved_layers WHERE model = 'logistic'),
+terms AS (
+    SELECT post_id, word, n, bias,
+           coalesce(n * list_dot_product(vector::DOUBLE[], weights) / nullif(sqrt(list_dot_product(sums, sums)), 0), 0)
+               AS contribution
+    FROM (SELECT id, word, count(*)::INT AS n FROM (SELECT id, unnest(tokens) AS word FROM tokenized) GROUP BY id, word)
+    JOIN saved_word_vectors USING (word) JOIN summed USING (id) JOIN posts USING (id), unit
+)
+SELECT post_id, word, n, contribution, bias + sum(contribution) OVER (PARTITION BY post_id) AS margin,
+       (margin > 0)::INT AS prediction
+FROM terms
+"""
