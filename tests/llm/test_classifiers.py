@@ -13,6 +13,7 @@ from tests.support import rows_of
 from textpulse.llm import quality, toxicity
 from textpulse.llm.learning import Sample, labelled_sample
 from textpulse.llm.passages import PASSAGE_WORDS, describe_passages
+from textpulse.llm.texts import SLICE_BYTES, in_sections
 from textpulse.runtime import small_table
 
 # These insults are made up for the test.
@@ -102,6 +103,18 @@ def test_passages_cover_a_long_text_to_its_end():
     assert np.flatnonzero((plain.features != changed.features).any(axis=1)).tolist() == [1001]
 
 
+def test_a_text_of_several_sections_is_read_to_its_end(toxicity_model, quality_model):
+    long = (prose(0, 5000) + " ") * (SLICE_BYTES // 13_000)
+    texts = pa.array(["", long + with_insults(1), "short", long + with_one_bad_passage(7), "x" * (SLICE_BYTES + 1)])
+    sections = [pair for parts, owners in in_sections(texts) for pair in zip(owners, parts.to_pylist(), strict=True)]
+    assert [owner for owner, _ in sections] == [0, 1, 1, 1, 2, 3, 3, 3, 4]
+    assert [word for owner, text in sections if owner == 1 for word in text.split()] == texts[1].as_py().split()
+
+    whole = toxicity.SubwordBags.of(texts).within(toxicity_model.arrays["buckets"])
+    np.testing.assert_allclose(toxicity_model.embed(texts), whole.average(toxicity_model.arrays["vectors"]), atol=1e-12)
+    assert quality_model.probabilities(texts)[3] < quality_model.probabilities(pa.array([long]))[0]
+
+
 @pytest.mark.parametrize("name", ["toxicity_model", "quality_model"])
 def test_a_reloaded_model_scores_each_odd_text_as_if_it_were_alone(spark, tmp_path, request, name):
     model, texts = request.getfixturevalue(name), [*ODD_TEXTS, "...", prose(0, 50_000), with_insults(1), *ODD_TEXTS]
@@ -128,5 +141,6 @@ def test_the_sample_keeps_its_bounds_and_the_shares_of_the_classes(spark):
     assert np.bincount(sample.labels).tolist() == [50, 40]
     assert sample.weights @ sample.labels / sample.weights.sum() == pytest.approx(0.1)
     assert labelled_sample(docs.repartition(5), labels, "toxic", max_rows=100).texts == sample.texts
-    assert 1000 < len("".join(labelled_sample(docs, labels, "toxic", max_bytes=2000).texts.to_pylist()).encode()) <= 2000
+    small = labelled_sample(docs, labels, "toxic", max_bytes=2000)
+    assert 1000 < len("".join(small.texts.to_pylist()).encode()) <= 2000
     assert len(labelled_sample(docs, labels.limit(0), "toxic").texts) == 0

@@ -14,7 +14,8 @@ from textpulse.llm.mixing import capped_targets, permute, plan_mix, shard_quotas
 from textpulse.runtime import session_setting
 
 SCHEMA = "doc_id long, text string, source string"
-ROWS = [(row, prose(row, 5 + row % 30), ["hot", "hot", "hot", "small", None, "unwanted"][row % 6]) for row in range(900)]
+SOURCES = ("hot", "hot", "hot", "small", None, "unwanted")
+ROWS = [(row, prose(row, 5 + row % 30), SOURCES[row % 6]) for row in range(900)]
 WEIGHTS = {"hot": 1, "small": 5, None: 1, "absent": 1}
 SETTINGS = {"total_share": 0.9, "max_epochs": 2, "block_size": 50, "min_shards": 7}
 
@@ -80,7 +81,7 @@ def test_only_the_seed_changes_the_mix(spark):
 def test_odd_texts_repeated_rows_and_missing_ids(spark):
     rows = [*((row, text, None) for row, text in enumerate(ODD_TEXTS)), (None, "a b", "x"), (99, prose(0, 50_000), "x")]
     rows += rows[-3:]
-    mix = plan_mix(documents(spark, rows, SCHEMA), lambda sources: dict.fromkeys(sources, 1), total_share=2, max_epochs=2)
+    mix = plan_mix(documents(spark, rows, SCHEMA), {None: 1, "x": 1}, total_share=2, max_epochs=2)
     sizes = [len((text or "").encode().split()) for _, text, _ in rows]
     assert rows_of(mix.report().select("size", "taken")) == sorted((size, 2 * size) for size in sizes)
     expected = Counter(2 * [row for row, size in zip(rows, sizes, strict=True) if size])

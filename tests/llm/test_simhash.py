@@ -74,8 +74,8 @@ def test_triangle_bounds_prune_most_shards():
 
 def test_repeated_rows_and_missing_ids(spark):
     docs = documents(spark, [(2, "same"), (2, "same"), (3, "SAME"), (None, "same"), (None, "alone"), (4, "other")])
-    groups = simhash_groups(docs).drop("fingerprint")
-    assert rows_of(groups) == [(None, None, True), (None, 2, True), (2, 2, True), (2, 2, True), (3, 2, False), (4, 4, True)]
+    groups = rows_of(simhash_groups(docs).drop("fingerprint"))
+    assert groups == [(None, None, True), (None, 2, True), (2, 2, True), (2, 2, True), (3, 2, False), (4, 4, True)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [(None, "alone"), (None, "same"), (2, "same"), (4, "other")]

@@ -34,7 +34,7 @@ def plainly_removed(rows, length: int) -> list[tuple]:
 
 def removed_by_spark(spark, rows, **settings) -> list[tuple]:
     result = remove_repeats(documents(spark, rows), **settings).collect()
-    return in_order((doc_id, size, [tuple(span) for span in spans], bytes(kept)) for doc_id, size, spans, kept in result)
+    return in_order((doc_id, size, list(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in result)
 
 
 @pytest.mark.parametrize("depth", [8, 13, 16, 17, 50, 64])

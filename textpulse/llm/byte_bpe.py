@@ -130,4 +130,4 @@ def _round_trip(codec: _Codec, texts: pa.Array) -> pa.Array:
         for ids in codec.encode(text):
             packed[row] += np.array(ids, "<u4").tobytes()
             decoded[row] += codec.splitting.decode_bytes(ids)
-    return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+    return pa.StructArray.from_arrays([pa.array(rows, pa.binary()) for rows in (packed, decoded)], ["ids", "decoded"])

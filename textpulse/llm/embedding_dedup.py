@@ -47,7 +47,7 @@ def embedding_groups(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
     scope = F.col(within) if within else F.lit(0)
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), scope.alias("scope"), F.col(vector_col).alias("point"))
+    rows = vectors.select(F.col(id_col).cast("long"), scope, vector_col).toDF("id", "scope", "point")
     usable = (
         F.col("id").isNotNull()
         & F.col("scope").isNotNull()
@@ -62,7 +62,7 @@ def embedding_groups(
     distinct = store(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
     route = partial(_route_to_pivots, radius=math.sqrt(2 - 2 * threshold))
-    links = store(join_in_cells(distinct, route, partial(_link, threshold=threshold), _LINKS, cell_rows), "vector-links")
+    links = store(join_in_cells(distinct, route, partial(_link, threshold=threshold), _LINKS, cell_rows), "near")
     results = (
         distinct.join(links.groupBy("copy_key").agg(F.sum("n_links").alias("n_links")), "copy_key", "left")
         .join(connected_components(links.select("id", "root")), "id", "left")

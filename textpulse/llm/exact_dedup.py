@@ -17,7 +17,7 @@ from textpulse.llm.frames import dealt, keep_rows, shuffle_width, store
 from textpulse.llm.texts import single_spaced
 
 DIGIT_GROWTH = 16
-MAX_DIGIT_BYTES = 1 << 20
+MAX_DIGIT_BYTES = 1 << 26
 
 _ROWS_PER_SALT = 16
 

@@ -112,7 +112,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of one label whose cosine is 0.98 or more. Returns ``(vec_id, n_links, component_id, kept)``."""
+    """Group the vectors of one label whose cosine is 0.98 or more.
+
+    Returns ``(vec_id, n_links, component_id, kept)``.
+    """
     return embedding_groups(read_table(spark, data_dir, "embeddings"), within="label")
 
 

@@ -25,6 +25,7 @@ MAX_TEMPLATE_ROWS = 1_000_000
 # A window is three strides long, so any stretch of up to two strides lies whole in one.
 _STRIDES = 3
 _STRETCH = 1.25
+_WORD = r"[\p{L}\p{N}]+"
 _MATCHES = "array<struct<first_word: int, last_word: int, license: string, containment: double>>"
 
 
@@ -53,8 +54,6 @@ def scan_licenses(
     if not (0 < min_containment <= 1 and 0 < max_miss < 1):
         raise ValueError("min_containment and max_miss must be between 0 and 1")
     templates = _shingle_templates(notice_table(docs.sparkSession) if templates is None else templates, shingle_words)
-    if short := templates.where("length = 0").first():
-        raise ValueError(f"a template of {short['license']} has fewer than {shingle_words} words")
     scales = store(band_settings(templates, min_containment, band_rows, max_miss).coalesce(1), "license-scales")
     templates = templates.join(F.broadcast(scales), "scale")
     if (templates.agg(F.sum(F.col("length") + F.col("n_bands"))).first()[0] or 0) > MAX_TEMPLATE_ROWS:
@@ -94,20 +93,20 @@ def band_settings(templates: DataFrame, min_containment: float, band_rows: int,
 
 def _shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
     """Replace ``text`` by one row ``(position, shingle)`` for each run of words."""
-    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    others = rows.drop("text").columns
-    # Unlike a plain explode, an outer one gets no filter in front of it that would split the text a second time.
-    rows = rows.select(*others, words.alias("words")).select("*", F.posexplode_outer("words").alias("position", "word"))
-    following = (F.get("words", F.col("position") + step) for step in range(1, shingle_words))
-    return rows.select(*others, "position", F.concat_ws(" ", "word", *following).alias("shingle"))
+    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
+    others, n_shingles = rows.drop("text").columns, F.greatest(F.size("words") - shingle_words + 1, F.lit(0))
+    runs = F.arrays_zip(*(F.slice("words", skip + 1, n_shingles).alias(str(skip)) for skip in range(shingle_words)))
+    rows = rows.select(*others, words.alias("words")).select(*others, F.posexplode(runs).alias("position", "run"))
+    return rows.select(*others, "position", F.concat_ws(" ", "run.*").alias("shingle"))
 
 
 def _shingle_templates(templates: DataFrame, shingle_words: int) -> DataFrame:
     rows = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text").dropna().distinct()
-    whole = F.when(F.size(F.split("shingle", " ")) == shingle_words, F.nullif("shingle", F.lit("")))
+    if short := rows.where(F.regexp_count("text", F.lit(_WORD)) < shingle_words).first():
+        raise ValueError(f"a template of {short['license']} has fewer than {shingle_words} words")
     shingled = _shingles(rows, shingle_words).groupBy("template", "license")
-    shingled = shingled.agg(F.collect_set(whole).alias("shingles"), F.count(whole).alias("length"))
-    return store(shingled.withColumn("scale", F.ceil(F.log2(F.greatest("length", F.lit(1))))), "license-templates")
+    shingled = shingled.agg(F.collect_set("shingle").alias("shingles"), F.count("*").alias("length"))
+    return store(shingled.withColumn("scale", F.ceil(F.log2("length"))), "license-templates")
 
 
 def _windows(rows: DataFrame, templates: DataFrame, scales: DataFrame, shingle_words: int) -> DataFrame:
@@ -142,7 +141,8 @@ def _retrieve(contents: DataFrame, templates: DataFrame, band_rows: int) -> Data
 def _verify(candidates: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
     """``(scale, shingles, contained)``, which lists the templates that such a window contains."""
     wanted = templates.select("template", "license", F.col("shingles").alias("wanted"))
-    rows = candidates.join(F.broadcast(wanted), "template").withColumn("shared", F.array_intersect("shingles", "wanted"))
+    rows = candidates.join(F.broadcast(wanted), "template")
+    rows = rows.withColumn("shared", F.array_intersect("shingles", "wanted"))
     rows = rows.withColumn("containment", F.size("shared") / F.size("wanted"))
     rows = rows.where(F.col("containment") >= min_containment).groupBy("scale", "shingles")
     return rows.agg(F.collect_list(F.struct("license", "containment", "shared")).alias("contained"))
@@ -152,7 +152,8 @@ def _best_matches(windows: DataFrame, shingle_words: int) -> DataFrame:
     """``(row, matches)`` with the closest match of each license; of equal ones the shortest, and then the first."""
     rows = windows.select("row", "hits", F.inline("contained"))
     positions = F.filter("hits", lambda hit: F.array_contains("shared", hit["shingle"]))["position"]
-    rows = rows.withColumns({"first_word": F.array_min(positions), "last_word": F.array_max(positions) + shingle_words - 1})
+    rows = rows.withColumn("first_word", F.array_min(positions))
+    rows = rows.withColumn("last_word", F.array_max(positions) + shingle_words - 1)
     merit = F.struct(-F.col("containment"), F.col("last_word") - F.col("first_word"), "first_word")
     match = F.min_by(F.struct("first_word", "last_word", "license", "containment"), merit)
     best = rows.groupBy("row", "license").agg(match.alias("match"))

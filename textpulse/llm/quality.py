@@ -11,12 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from textpulse.llm.learning import Adam, Arrays, Sample, TextClassifier, sigmoid
 from textpulse.llm.passages import N_FEATURES, Passages, describe_passages
-from textpulse.llm.texts import SLICE_BYTES, map_texts, offsets_of, slices_of
+from textpulse.llm.texts import in_sections, map_texts, offsets_of
 
 _LEAST_SPREAD = 0.1
 _WEIGHT_DECAY = 1e-4
@@ -32,6 +31,7 @@ class Activations(NamedTuple):
     gate: np.ndarray
     weights: np.ndarray
     pooled: np.ndarray
+    log_mass: np.ndarray
     scores: np.ndarray
 
 
@@ -39,16 +39,22 @@ class QualityModel(TextClassifier):
     """The weights of :func:`forward`. A text without words is scored as one blank passage."""
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return forward(self.arrays, describe_passages(texts)).scores
+        return self._read(texts)[0]
 
     def attention(self, text: Column | str) -> Column:
         """The weight of each passage of a text in its score, as an array that adds up to 1."""
+        return map_texts(text, lambda: lambda texts: self._read(texts)[1], "array<double>")
 
-        def weigh(texts: pa.Array) -> pa.Array:
-            passages = describe_passages(texts)
-            return pa.ListArray.from_arrays(offsets_of(passages.counts), forward(self.arrays, passages).weights)
-
-        return map_texts(text, lambda: weigh, "array<double>")
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Scores and attention weights. Weighing a long text's sections by their mass equals one softmax over all."""
+        parts = []
+        for sections, owners in in_sections(texts):
+            net = forward(self.arrays, passages := describe_passages(sections))
+            parts.append((owners, passages.counts, net.weights, net.pooled, net.log_mass))
+        owners, counts, weights, pooled, log_mass = map(np.concatenate, zip(*parts, strict=True))
+        shares, pooled, _ = _attend(log_mass, pooled, np.bincount(owners))
+        offsets = offsets_of(np.bincount(np.repeat(owners, counts)))
+        return _score(self.arrays, pooled), pa.ListArray.from_arrays(offsets, weights * np.repeat(shares, counts))
 
 
 def fit_quality(
@@ -79,9 +85,10 @@ def fit_quality(
     if len(np.unique(sample.labels)) < 2:
         return QualityModel({"centre": np.zeros(N_FEATURES), "spread": np.ones(N_FEATURES), **learned})
 
-    parts = slices_of(pc.binary_length(sample.texts).to_numpy(), SLICE_BYTES)
-    passages = Passages(*map(np.concatenate, zip(*(describe_passages(sample.texts[rows]) for rows in parts))))
-    centre, spread = passages.features.mean(axis=0), np.maximum(_LEAST_SPREAD, passages.features.std(axis=0))
+    parts = ((*describe_passages(sections), owners) for sections, owners in in_sections(sample.texts))
+    features, counts, owners = map(np.concatenate, zip(*parts, strict=True))
+    passages = Passages(features, np.bincount(np.repeat(owners, counts)))
+    centre, spread = features.mean(axis=0), np.maximum(_LEAST_SPREAD, features.std(axis=0))
     arrays = {"centre": centre.astype(float), "spread": spread.astype(float), **learned}
     optimizer = Adam(arrays, dict.fromkeys(learned, rate))
     for step in range(n_steps):
@@ -95,16 +102,11 @@ def fit_quality(
 
 def forward(arrays: Arrays, passages: Passages) -> Activations:
     """Encode the passages, weigh them by a softmax within each document, and score their weighted mean."""
-    firsts = offsets_of(passages.counts)[:-1]
     inputs = (passages.features - arrays["centre"]) / arrays["spread"]
     encoded = np.maximum(0, inputs @ arrays["encoder"] + arrays["encoder_bias"])
     content, gate = np.tanh(encoded @ arrays["content"]), sigmoid(encoded @ arrays["gate"])
-    salience = (content * gate) @ arrays["attention"]
-    powers = np.exp(salience - np.repeat(np.maximum.reduceat(salience, firsts), passages.counts))
-    weights = powers / np.repeat(np.add.reduceat(powers, firsts), passages.counts)
-    pooled = np.add.reduceat(weights[:, None] * encoded, firsts)
-    scores = sigmoid(pooled @ arrays["output"] + arrays["bias"])
-    return Activations(inputs, encoded, content, gate, weights, pooled, scores)
+    weights, pooled, log_mass = _attend((content * gate) @ arrays["attention"], encoded, passages.counts)
+    return Activations(inputs, encoded, content, gate, weights, pooled, log_mass, _score(arrays, pooled))
 
 
 def gradients(arrays: Arrays, passages: Passages, labels: np.ndarray, weights: np.ndarray) -> Arrays:
@@ -127,3 +129,17 @@ def gradients(arrays: Arrays, passages: Passages, labels: np.ndarray, weights: n
         "output": net.pooled.T @ errors,
         "bias": errors.sum(keepdims=True),
     }
+
+
+def _attend(salience: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A softmax within consecutive groups: its weights, each group's weighted mean, and the log of its divisor."""
+    firsts = offsets_of(counts)[:-1]
+    peaks = np.maximum.reduceat(salience, firsts)
+    powers = np.exp(salience - np.repeat(peaks, counts))
+    mass = np.add.reduceat(powers, firsts)
+    weights = powers / np.repeat(mass, counts)
+    return weights, np.add.reduceat(weights[:, None] * values, firsts), peaks + np.log(mass)
+
+
+def _score(arrays: Arrays, pooled: np.ndarray) -> np.ndarray:
+    return sigmoid(pooled @ arrays["output"] + arrays["bias"])

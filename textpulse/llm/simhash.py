@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+import re
+from collections.abc import Iterator
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from textpulse.llm.vantage_tree import near_pairs, part_metrics, route_to_shards
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 65_535
+_WHOLE_WORDS = re.compile(rb"(?s).{1,262144}\S*")
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -85,8 +88,8 @@ def fingerprint_components(rows: DataFrame, max_distance: int, n_trees: int, sha
     def search(tile: Tile) -> pa.Table:
         ids, (fingerprints, part) = tile.rows["id"].to_numpy(), unpack(tile.rows["point"].combine_chunks())
         every, roots = np.arange(len(ids)), np.arange(len(ids))
-        for left, right in near_pairs(fingerprints, every[: tile.n_homes], every[tile.first_probe :], part, max_distance):
-            unite(roots, left, right)
+        for pairs in near_pairs(fingerprints, every[: tile.n_homes], every[tile.first_probe :], part, max_distance):
+            unite(roots, *pairs)
         return pa.table({"id": ids, "root": ids[roots]}).filter(roots != every)
 
     distinct = store(rows.dropna().groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
@@ -102,13 +105,17 @@ def fingerprint_components(rows: DataFrame, max_distance: int, n_trees: int, sha
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes, votes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.zeros(64, np.int64)
+    hashes = map(xxhash.xxh64_intdigest, _shingles(text, shingle_words), repeat(HASH_SEED))
+    votes, n_voters = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
         votes += np.unpackbits(some.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    majority = np.packbits(2 * votes > len(words) - width + 1, bitorder="little")
-    return int.from_bytes(majority, "little", signed=True)
+        n_voters += len(some)
+    return int.from_bytes(np.packbits(2 * votes > n_voters, bitorder="little"), "little", signed=True)
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:
+    """The text is split a stretch at a time, so that a long one never becomes one list of words."""
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in _WHOLE_WORDS.finditer(text))
+    opening = list(islice(words, shingle_words))
+    readers = tee(chain(opening, words), len(opening))
+    return map(b" ".join, zip(*(islice(reader, skip, None) for skip, reader in enumerate(readers))))

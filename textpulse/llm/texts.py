@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 
+_SECTION = re.compile(rb"(?s).{1,%d}\S*" % SLICE_BYTES)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,6 +55,21 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
     return apply(values)
 
 
+def in_sections(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """About :data:`SLICE_BYTES` of sections at a time, with the number of the text that each belongs to.
+
+    A text is one section, unless it is longer than that: then it is cut at white space into several, which cover it.
+    """
+    data, offsets = as_bytes(texts)
+    long = np.flatnonzero(np.diff(offsets) > SLICE_BYTES)
+    cuts = {row: [part.start() for part in _SECTION.finditer(data, offsets[row], offsets[row + 1])][1:] for row in long}
+    owners = np.sort(np.array([*range(len(texts)), *(row for row in cuts for _ in cuts[row])], np.int64))
+    sizes = np.diff(np.sort([*offsets, *(cut for row in cuts for cut in cuts[row])]))
+    sections = from_bytes(data, sizes).view(pa.string())
+    for rows in slices_of(sizes, SLICE_BYTES):
+        yield sections[rows], owners[rows]
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes add up to at most ``limit``. A larger item is a slice alone."""
     offsets, first = offsets_of(sizes), 0

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from textpulse.llm.learning import Adam, Arrays, Sample, TextClassifier
-from textpulse.llm.texts import SLICE_BYTES, scramble, slices_of
+from textpulse.llm.texts import SLICE_BYTES, in_sections, scramble, slices_of
 
 MIN_GRAM, MAX_GRAM = 3, 6
 N_BUCKETS = 1 << 22
@@ -27,11 +27,11 @@ _CAUTION = 4.0
 class SubwordBags(NamedTuple):
     """Texts as words, and distinct words as n-grams, so that a word's n-grams are handled once.
 
-    ``text_of``, ``word_of`` and ``shares`` list the words of each text, with their count over the text's number of
-    n-grams. ``gram_word`` and ``grams`` list the n-grams of each word.
+    ``text_of``, ``word_of`` and ``shares`` list the words of each text, with their count over the text's
+    ``n_grams``. ``gram_word`` and ``grams`` list the n-grams of each word.
     """
 
-    n_texts: int
+    n_grams: np.ndarray
     n_words: int
     text_of: np.ndarray
     word_of: np.ndarray
@@ -49,8 +49,8 @@ class SubwordBags(NamedTuple):
         uses, counts = np.unique(uses, return_counts=True)
         text_of, word_of = np.divmod(uses, n_words)
         gram_word, grams = _hashed_grams(pc.utf8_lower(coded.dictionary))
-        n_grams = np.bincount(text_of, counts * np.bincount(gram_word, minlength=n_words)[word_of])
-        return cls(len(texts), n_words, text_of, word_of, counts / np.maximum(1, n_grams)[text_of], gram_word, grams)
+        n_grams = np.bincount(text_of, counts * np.bincount(gram_word, minlength=n_words)[word_of], len(texts))
+        return cls(n_grams, n_words, text_of, word_of, counts / np.maximum(1, n_grams)[text_of], gram_word, grams)
 
     def within(self, buckets: np.ndarray) -> SubwordBags:
         """Keep the n-grams of these sorted buckets, and number them by their place there. Shares stay as they are."""
@@ -61,12 +61,12 @@ class SubwordBags(NamedTuple):
         number, uses = np.cumsum(used) - 1, np.flatnonzero(used[self.word_of])
         words = self.text_of[uses], number[self.word_of[uses]], self.shares[uses]
         grams = number[self.gram_word[kept]], np.searchsorted(buckets, self.grams[kept])
-        return SubwordBags(self.n_texts, int(used.sum()), *words, *grams)
+        return SubwordBags(self.n_grams, int(used.sum()), *words, *grams)
 
     def average(self, vectors: np.ndarray) -> np.ndarray:
         """The mean of the vectors of each text's n-grams."""
         by_word = (np.bincount(self.gram_word, column[self.grams], self.n_words) for column in vectors.T)
-        means = [np.bincount(self.text_of, self.shares * column[self.word_of], self.n_texts) for column in by_word]
+        means = [np.bincount(self.text_of, self.shares * column[self.word_of], len(self.n_grams)) for column in by_word]
         return np.stack(means, axis=1)
 
     def spread(self, by_text: np.ndarray, n_vectors: int) -> np.ndarray:
@@ -83,7 +83,12 @@ class ToxicityModel(TextClassifier):
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The mean subword vector of each text."""
-        return SubwordBags.of(texts).within(self.arrays["buckets"]).average(self.arrays["vectors"])
+        sums, n_grams = np.zeros((len(texts), self.arrays["vectors"].shape[1])), np.zeros(len(texts))
+        for sections, owners in in_sections(texts):
+            bags = SubwordBags.of(sections).within(self.arrays["buckets"])
+            np.add.at(sums, owners, bags.average(self.arrays["vectors"]) * bags.n_grams[:, None])
+            np.add.at(n_grams, owners, bags.n_grams)
+        return sums / np.maximum(1, n_grams)[:, None]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         return _softmax(self.embed(texts) @ self.arrays["output"] + self.arrays["bias"])[:, 1]

@@ -51,7 +51,8 @@ class Node(NamedTuple):
 
 def part_metrics(max_distance: int, n_trees: int) -> list[Metric]:
     """The metrics of trees that together find all pairs within ``max_distance``."""
-    return [Metric(sum(1 << bit for bit in range(tree, 64, n_trees)), max_distance // n_trees) for tree in range(n_trees)]
+    masks = (sum(1 << bit for bit in range(tree, 64, n_trees)) for tree in range(n_trees))
+    return [Metric(mask, max_distance // n_trees) for mask in masks]
 
 
 def fit_node(fingerprints: np.ndarray, part: Metric, max_distance: int) -> Node | None:
