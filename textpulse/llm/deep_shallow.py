@@ -1,9 +1,9 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, "Engineering a Lightweight Suffix Array Construction
 Algorithm", 2004), with all groups of suffixes advancing in step as NumPy arrays.
 
-Multikey quicksort orders suffixes by their first few bytes. Those that still tie are likely to share a long prefix,
-which quicksort would read again and again. They go into blind tries, which branch on single bits and compare whole
-strings only at a leaf.
+Suffixes are grouped by their two leading bytes, and multikey quicksort orders each group to a shallow depth. Those
+that still tie are likely to share a long prefix, which quicksort would read again and again. They go into blind tries,
+which branch on single bits and compare whole strings only at a leaf.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ def suffix_ranks(text: np.ndarray, starts: np.ndarray, depth: int, buckets: np.n
     width = -(-depth // 8) * 8
     strings = sliding_window_view(np.concatenate([text, np.zeros(width - depth, np.uint8)]), width)[starts]
     strings[:, depth:] = 0
-    opens_bucket = np.concatenate([[True], buckets[1:] != buckets[:-1]])
-    ranks = np.maximum.accumulate(np.where(opens_bucket, np.arange(len(starts)), 0))
+    ranks = _first_ranks(buckets, strings[:, :2].view(">u2")[:, 0])
     _multikey_quicksort(strings[:, :SHALLOW_BYTES].view(">u8").astype(np.uint64), ranks)
     if depth > SHALLOW_BYTES:
         tied = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
@@ -36,6 +35,15 @@ def suffix_ranks(text: np.ndarray, starts: np.ndarray, depth: int, buckets: np.n
     return ranks
 
 
+def _first_ranks(buckets: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """Ranks by bucket and by the two leading bytes."""
+    keys = np.cumsum(buckets != np.roll(buckets, 1)) << 16 | leads
+    order = np.argsort(keys)
+    ranks = np.empty_like(order)
+    ranks[order] = np.maximum.accumulate(np.arange(len(keys)) * (np.diff(keys[order], prepend=-1) != 0))
+    return ranks
+
+
 def _multikey_quicksort(keys: np.ndarray, ranks: np.ndarray) -> None:
     """Refine ``ranks`` in place by the columns of ``keys``.
 

@@ -2,13 +2,14 @@
 Makes Language Models Better", 2022).
 
 Suffixes that share ``min_bytes`` bytes are neighbours in the suffix array. The array is built in independent buckets.
-A suffix goes to the bucket of its *anchor*, the least hash of any short substring of its first ``min_bytes`` bytes.
-Suffixes that share those bytes share the anchor, and consecutive suffixes mostly do, so they travel as one *piece*.
+A suffix goes to the bucket of its *anchor*, the least hash of any short substring of its first ``min_bytes`` bytes, so
+suffixes that share those bytes meet. Consecutive suffixes for one bucket travel together, as a *piece* of their text.
 
 1. Documents are dealt into blocks. This is the only shuffle of whole texts; steps 2, 3 and 5 all read it.
-2. A census of all anchors finds those that occur in more than one document. No other bucket can hold a repeat.
-3. Blocks cut out the pieces of those anchors. The suffixes of a *crowded* anchor are first sorted in their block, and
-   only the block's first occurrences go on, each to a bucket for its own bytes.
+2. A census of all anchors gives a bucket to those that occur in several documents; no others can have a repeat. Rare
+   anchors that are first met in one page of text share a bucket, so that a copied passage stays in long pieces.
+3. Blocks cut out the pieces. The suffixes of a *crowded* anchor are first sorted in their block, and only the block's
+   first occurrences go on, each to a bucket for its own bytes.
 4. Buckets are sorted deep-shallow. A suffix that ties with one of an earlier document starts a repeat.
 5. Blocks join their repeats into spans and cut them out.
 """
@@ -34,10 +35,11 @@ from textpulse.llm.texts import as_bytes, expand, from_bytes, octets, offsets_of
 _CENSUS_SHARD_ANCHORS = 1 << 20
 _POSITIONS_AT_ONCE = 1 << 15
 _SORT_BYTES = 1 << 21
-_LAST_ID = np.iinfo(np.int64).max
+_PAGE_BYTES, _RARE_SUFFIXES = 512, 2048
+_LAST = np.iinfo(np.int64).max
 
-_CENSUS = "shard int, block int, tails array<int>, n_docs array<tinyint>, n_suffixes array<smallint>"
-_SHARED = "block int, anchors array<long>, crowded array<boolean>"
+_CENSUS = "shard int, block int, tails array<int>, pages array<short>, n_docs array<byte>, n_suffixes array<short>"
+_SHARED = "block int, anchors array<long>, buckets array<long>, crowded array<boolean>"
 _REPEATS = pa.schema({"block": pa.int32(), "start": pa.int64(), "n_suffixes": pa.int64()})
 _PIECES = pa.schema([*_REPEATS, ("bucket", pa.int64()), ("id", pa.int64()), ("bytes", pa.binary())])
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -66,7 +68,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 8, and crowded_suffixes from 1 to 32,767")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), or_empty(text_col).cast("binary").alias("text"))
     n_bytes, width = texts.agg(F.sum(F.length("text"))).first()[0] or 0, shuffle_width(docs.sparkSession)
-    anchor_bytes = max(8, min(32, min_bytes * 2 // 5))
+    anchor_bytes = max(8, min(32, min_bytes // 2 - 1))
     n_anchors = 2 * n_bytes / (min_bytes - anchor_bytes + 2)
     steps = _Steps(min_bytes, anchor_bytes, max(width, math.ceil(n_anchors / _CENSUS_SHARD_ANCHORS)), crowded_suffixes)
 
@@ -111,7 +113,7 @@ class _Steps:
     crowded_suffixes: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        """For each census shard, the block's distinct anchors with their documents (1, or 2 for more) and suffixes."""
+        """For each census shard, the block's anchors with their first page, documents (2 for several) and suffixes."""
         block = _Block.of(rows)
         anchors, starts, counts = self._runs(block)
         firsts = _firsts(anchors)
@@ -121,34 +123,40 @@ class _Steps:
         shards, lists = _lists_by(
             anchors[firsts] >> 32,
             tails=anchors[firsts].astype(np.int32),
+            pages=(np.minimum.reduceat(starts, firsts) // _PAGE_BYTES).astype(np.int16),
             n_docs=n_docs.astype(np.int8),
             n_suffixes=n_suffixes.astype(np.int16),
         )
         return pa.table({"shard": shards, "block": np.full(len(shards), block.number, np.int32), **lists})
 
     def find_shared(self, census: pa.Table) -> pa.Table:
-        """For each block, those of its anchors in this shard that several documents have."""
-        tails, n_docs, n_suffixes = (_flat(census[name]) for name in ("tails", "n_docs", "n_suffixes"))
-        _, anchor_no = np.unique(tails, return_inverse=True)
+        """For each block, those of its anchors in this shard that several documents have, and their buckets."""
+        tails, pages, n_docs, n_suffixes = (_flat(census[name]) for name in ("tails", "pages", "n_docs", "n_suffixes"))
+        distinct, anchor_no = np.unique(tails, return_inverse=True)
         shared = np.flatnonzero((np.bincount(anchor_no, n_docs) > 1)[anchor_no])
-        blocks, lists = _lists_by(
-            np.repeat(census["block"].to_numpy(), pc.list_value_length(census["tails"]).to_numpy())[shared],
-            anchors=census["shard"][0].as_py() << 32 | tails[shared].view(np.uint32).astype(np.int64),
-            crowded=np.bincount(anchor_no, n_suffixes)[anchor_no[shared]] >= self.crowded_suffixes,
-        )
+        sizes, anchor_no = np.bincount(anchor_no, n_suffixes)[anchor_no[shared]], anchor_no[shared]
+        blocks = np.repeat(census["block"].to_numpy(), pc.list_value_length(census["tails"]).to_numpy())[shared]
+        first_page = np.full(len(distinct), _LAST)
+        np.minimum.at(first_page, anchor_no, blocks.astype(np.int64) << 16 | pages[shared].view(np.uint16))
+        anchors = census["shard"][0].as_py() << 32 | tails[shared].view(np.uint32).astype(np.int64)
+        buckets = np.where(sizes <= _RARE_SUFFIXES, ~first_page[anchor_no], anchors)
+        blocks, lists = _lists_by(blocks, anchors=anchors, buckets=buckets, crowded=sizes >= self.crowded_suffixes)
         return pa.table({"block": blocks, **lists})
 
     def cut_pieces(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """The block's pieces. Those without a bucket get one by their bytes; those without bytes are known repeats."""
-        block, wanted = _Block.of(rows), _flat(shared["anchors"])
+        block, sorter = _Block.of(rows), _BucketSorter(self.min_bytes)
         anchors, starts, counts = self._runs(block)
-        crowded = _flat(shared["crowded"])
-        found = [_PIECES.empty_table(), *self._pieces_of(block, wanted[~crowded], anchors, starts, counts)]
-        sorter = _BucketSorter(self.min_bytes)
-        for pieces in self._pieces_of(block, wanted[crowded], anchors, starts, counts):
+        first, end = (np.searchsorted(anchors, _flat(shared["anchors"]), side) for side in ("left", "right"))
+        buckets, crowded = (np.repeat(_flat(shared[name]), end - first) for name in ("buckets", "crowded"))
+        chosen = expand(first, end - first)
+        runs = np.stack([starts[chosen], counts[chosen], buckets])
+        found = [_PIECES.empty_table(), *self._lots(block, *runs[:, ~crowded])]
+        for pieces in self._lots(block, *runs[:, crowded]):
             repeated = sorter.repeated(pieces)
             firsts = expand(pieces["start"].to_numpy(), pieces["n_suffixes"].to_numpy())[~repeated]
-            found += [_repeats(pieces, repeated), self._pieces(block, firsts, np.ones_like(firsts), pa.nulls(len(firsts)))]
+            found.append(_repeats(pieces, repeated))
+            found.append(self._pieces(block, firsts, np.ones_like(firsts), pa.nulls(len(firsts))))
         return pa.concat_tables(found, promote_options="default")
 
     def sort_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,19 +218,18 @@ class _Steps:
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
         return hashes
 
-    def _pieces_of(
-        self, block: _Block, wanted: np.ndarray, anchors: np.ndarray, starts: np.ndarray, counts: np.ndarray
-    ) -> Iterator[pa.Table]:
-        """The pieces of the runs with a wanted anchor, in order of bucket and id, in lots that can be sorted at once."""
-        first, end = (np.searchsorted(anchors, wanted, side) for side in ("left", "right"))
-        chosen = expand(first, end - first)
-        chosen = chosen[np.lexsort((starts[chosen], anchors[chosen]))]
-        for rows in slices_of(counts[chosen], _SORT_BYTES // self.min_bytes):
-            yield self._pieces(block, starts[chosen[rows]], counts[chosen[rows]], pa.array(anchors[chosen[rows]]))
+    def _lots(self, block: _Block, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> Iterator[pa.Table]:
+        """Join adjacent runs of one bucket into pieces. Give those in order of bucket and id, in lots to be sorted."""
+        order = np.lexsort((starts, buckets))
+        starts, counts, buckets = starts[order], counts[order], buckets[order]
+        firsts = np.flatnonzero((buckets != np.roll(buckets, 1)) | (starts != np.roll(starts + counts, 1)))
+        starts, counts, buckets = starts[firsts], np.add.reduceat(counts, firsts), buckets[firsts]
+        for rows in slices_of(counts, _SORT_BYTES // self.min_bytes):
+            yield self._pieces(block, starts[rows], counts[rows], pa.array(buckets[rows]))
 
     def _pieces(self, block: _Block, starts: np.ndarray, counts: np.ndarray, buckets: pa.Array) -> pa.Table:
         sizes = counts + self.min_bytes - 1
-        ids, data = block.ids.take(block.row_at(starts)).fill_null(_LAST_ID), block.text[expand(starts, sizes)]
+        ids, data = block.ids.take(block.row_at(starts)).fill_null(_LAST), block.text[expand(starts, sizes)]
         columns = [np.full(len(starts), block.number), starts, counts, buckets, ids, from_bytes(data, sizes)]
         return pa.table(columns, schema=_PIECES)
 
@@ -269,7 +276,8 @@ def _lists_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict
     """One key per run of equal keys, and each column as one list per run."""
     firsts = _firsts(keys)
     offsets = np.append(firsts, len(keys))
-    return keys[firsts].astype(np.int32), {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in columns.items()}
+    lists = {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in columns.items()}
+    return keys[firsts].astype(np.int32), lists
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
