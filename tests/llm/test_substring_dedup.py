@@ -50,7 +50,7 @@ def test_ranks_count_the_lesser_suffixes(depth, pieces):
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"crowded_suffixes": 40, "block_bytes": 9000}, {"min_bytes": 8}, {"min_bytes": 131}], ids=str
+    "settings", [{}, {"bucket_uses": 3, "block_bytes": 9000}, {"min_bytes": 8}, {"min_bytes": 131}], ids=str
 )
 def test_removal_matches_a_plain_search(spark, settings):
     passage, long = prose("passage", 60), prose("long", 15_000)

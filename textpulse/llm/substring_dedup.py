@@ -5,13 +5,14 @@ Suffixes that share ``min_bytes`` bytes are neighbours in the suffix array. The
 A suffix goes to the bucket of its *anchor*, the least hash of any short substring of its first ``min_bytes`` bytes, so
 suffixes that share those bytes meet. Consecutive suffixes for one bucket travel together, as a *piece* of their text.
 
-1. Documents are dealt into blocks. This is the only shuffle of whole texts; steps 2, 3 and 5 all read it.
-2. A census of all anchors gives a bucket to those that occur in several documents; no others can have a repeat. Rare
-   anchors that are first met in one page of text share a bucket, so that a copied passage stays in long pieces.
-3. Blocks cut out the pieces. The suffixes of a *crowded* anchor are first sorted in their block, and only the block's
-   first occurrences go on, each to a bucket for its own bytes.
+1. Documents are dealt into blocks. This is the only shuffle of whole texts; steps 2, 3 and 6 all read it.
+2. A census of all anchors gives a bucket to those that occur in several documents; no others can have a repeat.
+   Anchors that are first met in one page of text share a bucket, so that a copied passage stays in long pieces. A
+   *crowded* anchor is salted over as many buckets as its count calls for.
+3. Blocks cut out the pieces.
 4. Buckets are sorted deep-shallow. A suffix that ties with one of an earlier document starts a repeat.
-5. Blocks join their repeats into spans and cut them out.
+5. The first occurrences of the salted buckets are dealt by their own bytes, and sorted in the same way.
+6. Blocks join their repeats into spans and cut them out.
 """
 
 from __future__ import annotations
@@ -32,16 +33,19 @@ from textpulse.llm.deep_shallow import suffix_ranks
 from textpulse.llm.frames import dealt, shuffle_width
 from textpulse.llm.texts import as_bytes, expand, from_bytes, octets, offsets_of, or_empty, scramble, slices_of
 
+_PAGE_BYTES = 512
 _CENSUS_SHARD_ANCHORS = 1 << 20
 _POSITIONS_AT_ONCE = 1 << 15
 _SORT_BYTES = 1 << 21
-_PAGE_BYTES, _RARE_SUFFIXES = 512, 2048
 _LAST = np.iinfo(np.int64).max
 
-_CENSUS = "shard int, block int, tails array<int>, pages array<short>, n_docs array<byte>, n_suffixes array<short>"
-_SHARED = "block int, anchors array<long>, buckets array<long>, crowded array<boolean>"
-_REPEATS = pa.schema({"block": pa.int32(), "start": pa.int64(), "n_suffixes": pa.int64()})
-_PIECES = pa.schema([*_REPEATS, ("bucket", pa.int64()), ("id", pa.int64()), ("bytes", pa.binary())])
+_CENSUS = "shard int, block int, tails array<int>, pages array<short>, n_docs array<byte>, n_uses array<short>"
+_SHARED = "block int, shard int, tails array<int>, buckets array<int>, salted array<boolean>"
+# A run of suffixes that start repeats. With ``like``, each does so only if its match from there on in the block does.
+_REPEATS = pa.schema({"block": pa.int32(), "start": pa.int64(), "n_suffixes": pa.int64(), "like": pa.int64()})
+_PIECES = pa.schema(
+    [*_REPEATS, ("bucket", pa.int64()), ("salted", pa.bool_()), ("id", pa.int64()), ("bytes", pa.binary())]
+)
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -52,7 +56,7 @@ def remove_repeats(
     text_col: str = "text",
     min_bytes: int = 50,
     block_bytes: int = 1 << 22,
-    crowded_suffixes: int = 16_384,
+    bucket_uses: int = 1024,
 ) -> DataFrame:
     """``(id_col, n_bytes, spans, kept)`` for each row of ``docs``; other columns are ignored.
 
@@ -61,28 +65,31 @@ def remove_repeats(
     ``kept`` is the remaining bytes; it is binary, since a cut may fall inside a character.
 
     Null counts as empty. Rows that share an id take nothing from each other, and rows without one come after all
-    others. ``block_bytes`` is the mean amount of text that a task holds at once, and ``crowded_suffixes`` the size
-    from which a bucket is split. Neither affects the result.
+    others. ``block_bytes`` is the mean amount of text that a task holds at once, and an anchor is crowded if it occurs
+    more than ``bucket_uses`` times. Neither affects the result.
     """
-    if min_bytes < 8 or not 0 < crowded_suffixes < 1 << 15:
-        raise ValueError("min_bytes must be at least 8, and crowded_suffixes from 1 to 32,767")
+    if min_bytes < 8:
+        raise ValueError("min_bytes must be at least 8")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), or_empty(text_col).cast("binary").alias("text"))
     n_bytes, width = texts.agg(F.sum(F.length("text"))).first()[0] or 0, shuffle_width(docs.sparkSession)
     anchor_bytes = max(8, min(32, min_bytes // 2 - 1))
     n_anchors = 2 * n_bytes / (min_bytes - anchor_bytes + 2)
-    steps = _Steps(min_bytes, anchor_bytes, max(width, math.ceil(n_anchors / _CENSUS_SHARD_ANCHORS)), crowded_suffixes)
+    steps = _Steps(min_bytes, anchor_bytes, max(width, math.ceil(n_anchors / _CENSUS_SHARD_ANCHORS)), bucket_uses)
 
     def blocks() -> GroupedData:
         number = dealt(max(width, math.ceil(n_bytes / block_bytes)), "id", "text")
         return texts.select(number, "id", "text").toDF("block", "id", "text").groupBy("block")
 
+    def sort_buckets(rows: DataFrame) -> DataFrame:
+        own_bucket = F.when(F.col("bytes").isNull(), F.xxhash64("block", "start")).otherwise(F.xxhash64("bytes"))
+        rows = rows.withColumn("bucket", F.coalesce("bucket", own_bucket)).repartition("bucket")
+        return rows.sortWithinPartitions("bucket", "id").mapInArrow(steps.sort_buckets, from_arrow_schema(_PIECES))
+
     census = blocks().applyInArrow(lambda rows: steps.count_anchors(rows), _CENSUS)
     shared = census.groupBy("shard").applyInArrow(lambda rows: steps.find_shared(rows), _SHARED).groupBy("block")
     pieces = blocks().cogroup(shared).applyInArrow(lambda a, b: steps.cut_pieces(a, b), from_arrow_schema(_PIECES))
-    own_bucket = F.when(F.col("bytes").isNull(), F.xxhash64("block", "start")).otherwise(F.xxhash64("bytes"))
-    buckets = pieces.withColumn("bucket", F.coalesce("bucket", own_bucket)).repartition("bucket")
-    repeats = buckets.sortWithinPartitions("bucket", "id").mapInArrow(steps.sort_buckets, from_arrow_schema(_REPEATS))
-    result = blocks().cogroup(repeats.groupBy("block")).applyInArrow(lambda a, b: steps.cut_repeats(a, b), _RESULT)
+    repeats = sort_buckets(sort_buckets(pieces)).select(_REPEATS.names).groupBy("block")
+    result = blocks().cogroup(repeats).applyInArrow(lambda a, b: steps.cut_repeats(a, b), _RESULT)
     return result.withColumnRenamed("id", id_col)
 
 
@@ -110,70 +117,79 @@ class _Steps:
     min_bytes: int
     anchor_bytes: int
     n_shards: int
-    crowded_suffixes: int
+    bucket_uses: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        """For each census shard, the block's anchors with their first page, documents (2 for several) and suffixes."""
+        """For each census shard, the block's anchors with their first page, documents (2 for several) and uses."""
         block = _Block.of(rows)
         anchors, starts, counts = self._runs(block)
-        firsts = _firsts(anchors)
-        docs = block.row_at(starts)
+        firsts, docs = _firsts(anchors), block.row_at(starts)
         n_docs = 1 + (np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts))
-        n_suffixes = np.minimum(np.add.reduceat(counts, firsts), self.crowded_suffixes)
+        # A run is longer than a string only where its anchor recurs.
+        n_uses = np.add.reduceat(1 + counts // self.min_bytes, firsts)
         shards, lists = _lists_by(
             anchors[firsts] >> 32,
             tails=anchors[firsts].astype(np.int32),
             pages=(np.minimum.reduceat(starts, firsts) // _PAGE_BYTES).astype(np.int16),
             n_docs=n_docs.astype(np.int8),
-            n_suffixes=n_suffixes.astype(np.int16),
+            n_uses=np.minimum(n_uses, np.iinfo(np.int16).max).astype(np.int16),
         )
-        return pa.table({"shard": shards, "block": np.full(len(shards), block.number, np.int32), **lists})
+        return pa.table({"shard": shards, "block": np.full_like(shards, block.number), **lists})
 
     def find_shared(self, census: pa.Table) -> pa.Table:
         """For each block, those of its anchors in this shard that several documents have, and their buckets."""
-        tails, pages, n_docs, n_suffixes = (_flat(census[name]) for name in ("tails", "pages", "n_docs", "n_suffixes"))
+        tails, pages, n_docs, n_uses = (_flat(census[name]) for name in ("tails", "pages", "n_docs", "n_uses"))
         distinct, anchor_no = np.unique(tails, return_inverse=True)
         shared = np.flatnonzero((np.bincount(anchor_no, n_docs) > 1)[anchor_no])
-        sizes, anchor_no = np.bincount(anchor_no, n_suffixes)[anchor_no[shared]], anchor_no[shared]
-        blocks = np.repeat(census["block"].to_numpy(), pc.list_value_length(census["tails"]).to_numpy())[shared]
-        first_page = np.full(len(distinct), _LAST)
-        np.minimum.at(first_page, anchor_no, blocks.astype(np.int64) << 16 | pages[shared].view(np.uint16))
-        anchors = census["shard"][0].as_py() << 32 | tails[shared].view(np.uint32).astype(np.int64)
-        buckets = np.where(sizes <= _RARE_SUFFIXES, ~first_page[anchor_no], anchors)
-        blocks, lists = _lists_by(blocks, anchors=anchors, buckets=buckets, crowded=sizes >= self.crowded_suffixes)
-        return pa.table({"block": blocks, **lists})
+        n_uses, anchor_no = np.bincount(anchor_no, n_uses)[anchor_no[shared]], anchor_no[shared]
+        blocks, first_page = _beside_tails(census, "block")[shared], np.full(len(distinct), _LAST)
+        np.minimum.at(first_page, anchor_no, blocks << 16 | pages[shared].view(np.uint16))
+        # Salts come in powers of four, so that the anchors of one passage mostly get the same number.
+        n_salts = 4 ** np.ceil(np.log2(np.maximum(1, n_uses / self.bucket_uses)) / 2).astype(np.int64)
+        buckets = scramble(first_page[anchor_no].view(np.uint64)).view(np.int64) + blocks % n_salts
+        blocks, lists = _lists_by(blocks, tails=tails[shared], buckets=buckets.astype(np.int32), salted=n_salts > 1)
+        return pa.table({"block": blocks, "shard": np.full_like(blocks, census["shard"][0].as_py()), **lists})
 
     def cut_pieces(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
-        """The block's pieces. Those without a bucket get one by their bytes; those without bytes are known repeats."""
-        block, sorter = _Block.of(rows), _BucketSorter(self.min_bytes)
+        """The runs of the block's shared anchors, those that follow each other into one bucket as one piece."""
+        block, wanted = _Block.of(rows), _beside_tails(shared, "shard") << 32 | _flat(shared["tails"]).view(np.uint32)
         anchors, starts, counts = self._runs(block)
-        first, end = (np.searchsorted(anchors, _flat(shared["anchors"]), side) for side in ("left", "right"))
-        buckets, crowded = (np.repeat(_flat(shared[name]), end - first) for name in ("buckets", "crowded"))
+        first, end = (np.searchsorted(anchors, wanted, side) for side in ("left", "right"))
         chosen = expand(first, end - first)
-        runs = np.stack([starts[chosen], counts[chosen], buckets])
-        found = [_PIECES.empty_table(), *self._lots(block, *runs[:, ~crowded])]
-        for pieces in self._lots(block, *runs[:, crowded]):
-            repeated = sorter.repeated(pieces)
-            firsts = expand(pieces["start"].to_numpy(), pieces["n_suffixes"].to_numpy())[~repeated]
-            found.append(_repeats(pieces, repeated))
-            found.append(self._pieces(block, firsts, np.ones_like(firsts), pa.nulls(len(firsts))))
-        return pa.concat_tables(found, promote_options="default")
+        routes = (np.repeat(_flat(shared[name]), end - first) for name in ("buckets", "salted"))
+        runs = np.stack([starts[chosen], counts[chosen], *routes])
+        starts, counts, buckets, salted = runs = runs[:, np.argsort(runs[0])]
+        firsts = _firsts(starts - offsets_of(counts)[:-1], buckets, salted)
+        (starts, _, buckets, salted), counts = runs[:, firsts], np.add.reduceat(counts, firsts)
+        return _rows(
+            block=np.full(len(starts), block.number),
+            start=starts,
+            n_suffixes=counts,
+            bucket=buckets,
+            salted=salted > 0,
+            id=block.ids.take(block.row_at(starts)).fill_null(_LAST),
+            bytes=_substrings(block.text, starts, counts + self.min_bytes - 1),
+        )
 
     def sort_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The repeats among pieces that come in order of bucket and id."""
-        sorter = _BucketSorter(self.min_bytes)
-        for batch in batches:
-            yield batch.filter(batch["bytes"].is_null()).select(_REPEATS.names)
-            waiting = pa.table(batch.filter(batch["bytes"].is_valid()))
-            for rows in slices_of(waiting["n_suffixes"].to_numpy(), _SORT_BYTES // self.min_bytes):
-                yield from _repeats(waiting[rows], sorter.repeated(waiting[rows])).to_batches()
+        """Sort pieces that come in order of bucket and id, a lot at a time. Rows without bytes pass through.
+
+        A bucket may go on in the next lot. Of its pieces so far, only those with a first occurrence are held over, so
+        any number of copies takes no more memory than one.
+        """
+        held = _PIECES.empty_table()
+        for batch in (batch.cast(_PIECES) for batch in batches):
+            yield batch.filter(batch["bytes"].is_null())
+            pieces = pa.table(batch.filter(batch["bytes"].is_valid()))
+            for lot in slices_of(pieces["n_suffixes"].to_numpy(), _SORT_BYTES // self.min_bytes):
+                found, held = self._sort(pa.concat_tables([held, pieces[lot]]), held.num_rows)
+                yield from found.combine_chunks().to_batches()
 
     def cut_repeats(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         """The block's documents, with their removed spans and remaining bytes."""
-        block, repeats = _Block.of(rows), repeats.sort_by("start")
-        starts = repeats["start"].to_numpy()
-        ends = np.maximum.accumulate(starts + repeats["n_suffixes"].to_numpy() + self.min_bytes - 1)
-        docs = block.row_at(starts)
+        block = _Block.of(rows)
+        starts, ends = np.flatnonzero(np.diff(_marks(repeats, len(block.text)), prepend=False)).reshape(-1, 2).T
+        ends, docs = ends + self.min_bytes - 1, block.row_at(starts)
         opens_span = np.ones(len(starts), bool)
         opens_span[1:] = (starts[1:] > ends[:-1]) | (docs[1:] != docs[:-1])
         starts, ends, docs = starts[opens_span], ends[np.roll(opens_span, -1)], docs[opens_span]
@@ -191,6 +207,37 @@ class _Steps:
             }
         )
 
+    def _sort(self, pieces: pa.Table, n_held: int) -> tuple[pa.Table, pa.Table]:
+        """What the suffix order tells of all pieces but the first ``n_held``, and the pieces to hold over."""
+        block, start, counts, bucket, salted, ids = (
+            pieces[name].to_numpy() for name in ("block", "start", "n_suffixes", "bucket", "salted", "id")
+        )
+        text, offsets = as_bytes(pieces["bytes"].combine_chunks())
+        suffixes, places = expand(offsets[:-1], counts), expand(start, counts)
+        piece, every = np.repeat(np.arange(len(counts)), counts), np.arange(len(suffixes))
+        ranks = suffix_ranks(text, suffixes, self.min_bytes, bucket[piece])
+        first = np.full(len(ranks), _LAST)
+        np.minimum.at(first, ranks, every)
+        first = first[ranks]
+
+        repeated = (piece >= n_held) & (ids[piece[first]] < ids[piece])
+        undecided = (piece >= n_held) & salted[piece] & ~repeated
+        follows = undecided & (first != every) & (block[piece[first]] == block[piece])
+        goes_on = np.flatnonzero(undecided & ~follows)
+        found = [
+            _runs_of(block[piece[repeated]], start=places[repeated]),
+            _runs_of(block[piece[follows]], start=places[follows], like=places[first[follows]]),
+            _rows(
+                block=block[piece[goes_on]],
+                start=places[goes_on],
+                n_suffixes=np.ones_like(goes_on),
+                salted=np.zeros(len(goes_on), bool),
+                id=ids[piece[goes_on]],
+                bytes=_substrings(text, suffixes[goes_on], np.full(len(goes_on), self.min_bytes)),
+            ),
+        ]
+        return pa.concat_tables(found), pieces.take(np.unique(piece[first[bucket[piece] == bucket[-1]]]))
+
     def _runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchor, start and length of each run of suffixes with one anchor, in order of anchor."""
         long_enough = np.ones(len(block.text), bool)
@@ -200,7 +247,7 @@ class _Steps:
         for first in range(0, len(block.text) - self.min_bytes + 1, _POSITIONS_AT_ONCE):
             least = self._least_hashes(block.text[first : first + _POSITIONS_AT_ONCE + self.min_bytes - 1])
             valid = long_enough[first : first + len(least)]
-            starts = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (valid[1:] != valid[:-1])]))
+            starts = _firsts(least, valid)
             hashes = scramble(least[starts])
             anchors = ((hashes >> 32) % self.n_shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
             runs.append(np.stack([anchors, first + starts, np.diff(starts, append=len(least))])[:, valid[starts]])
@@ -218,58 +265,39 @@ class _Steps:
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
         return hashes
 
-    def _lots(self, block: _Block, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> Iterator[pa.Table]:
-        """Join adjacent runs of one bucket into pieces. Give those in order of bucket and id, in lots to be sorted."""
-        order = np.lexsort((starts, buckets))
-        starts, counts, buckets = starts[order], counts[order], buckets[order]
-        firsts = np.flatnonzero((buckets != np.roll(buckets, 1)) | (starts != np.roll(starts + counts, 1)))
-        starts, counts, buckets = starts[firsts], np.add.reduceat(counts, firsts), buckets[firsts]
-        for rows in slices_of(counts, _SORT_BYTES // self.min_bytes):
-            yield self._pieces(block, starts[rows], counts[rows], pa.array(buckets[rows]))
 
-    def _pieces(self, block: _Block, starts: np.ndarray, counts: np.ndarray, buckets: pa.Array) -> pa.Table:
-        sizes = counts + self.min_bytes - 1
-        ids, data = block.ids.take(block.row_at(starts)).fill_null(_LAST), block.text[expand(starts, sizes)]
-        columns = [np.full(len(starts), block.number), starts, counts, buckets, ids, from_bytes(data, sizes)]
-        return pa.table(columns, schema=_PIECES)
+def _marks(repeats: pa.Table, n_positions: int) -> np.ndarray:
+    """Whether each position of a block starts a repeat."""
+    marks = np.zeros(n_positions, bool)
+    in_order = repeats.sort_by("like", null_placement="at_start").select(["start", "n_suffixes", "like"])
+    for start, count, like in zip(*in_order.to_pydict().values(), strict=True):
+        marks[start : start + count] = True if like is None else marks[like : like + count]
+    return marks
 
 
-class _BucketSorter:
-    """Sorts lots of pieces that come in order of bucket and id.
+def _runs_of(blocks: np.ndarray, **positions: np.ndarray) -> pa.Table:
+    """Rows for the runs of suffixes of one block in which all ``positions`` advance by one."""
+    firsts = _firsts(blocks, *(values - np.arange(len(blocks)) for values in positions.values()))
+    starts = {name: values[firsts] for name, values in positions.items()}
+    return _rows(block=blocks[firsts], n_suffixes=np.diff(firsts, append=len(blocks)), **starts)
 
-    A bucket may go on in the next lot. Of its pieces so far, only those with a first occurrence are held over, so
-    any number of copies takes no more memory than one.
-    """
-
-    def __init__(self, depth: int):
-        self.depth, self.held = depth, _PIECES.empty_table()
 
-    def repeated(self, lot: pa.Table) -> np.ndarray:
-        """For each suffix of the lot, whether an earlier document has one with the same first bytes."""
-        pieces = pa.concat_tables([self.held, lot.cast(_PIECES)])
-        counts, buckets = pieces["n_suffixes"].to_numpy(), pieces["bucket"].to_numpy()
-        text, offsets = as_bytes(pieces["bytes"].combine_chunks())
-        ranks = suffix_ranks(text, expand(offsets[:-1], counts), self.depth, np.repeat(buckets, counts))
-        piece = np.repeat(np.arange(len(counts)), counts)
-        first_piece = np.full(len(ranks), len(counts))
-        np.minimum.at(first_piece, ranks, piece)
-        first_piece, ids, n_held = first_piece[ranks], pieces["id"].to_numpy(), counts[: self.held.num_rows].sum()
-        self.held = pieces.take(np.unique(first_piece[buckets[piece] == buckets[-1]]))
-        return (ids[first_piece] < ids[piece])[n_held:]
+def _rows(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:
+    """A table of pieces or repeats, in which the other columns are null."""
+    return pa.table([columns.get(name, pa.nulls(len(columns["block"]))) for name in _PIECES.names], schema=_PIECES)
 
 
-def _repeats(pieces: pa.Table, repeated: np.ndarray) -> pa.Table:
-    """The marked suffixes of some pieces, as runs of consecutive positions."""
-    counts = pieces["n_suffixes"].to_numpy()
-    positions = expand(pieces["start"].to_numpy(), counts)[repeated]
-    blocks = np.repeat(pieces["block"].to_numpy(), counts)[repeated]
-    firsts = np.flatnonzero((np.diff(positions, prepend=-2) != 1) | (np.diff(blocks, prepend=-1) != 0))
-    return pa.table([blocks[firsts], positions[firsts], np.diff(firsts, append=len(positions))], schema=_REPEATS)
+def _substrings(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ChunkedArray:
+    lots = (from_bytes(text[expand(starts[lot], sizes[lot])], sizes[lot]) for lot in slices_of(sizes, _SORT_BYTES))
+    return pa.chunked_array(lots, pa.binary())
 
 
-def _firsts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts. No value may be negative."""
-    return np.flatnonzero(np.diff(values, prepend=-1))
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows starts that are equal in all columns."""
+    changes = np.arange(len(columns[0])) == 0
+    for values in columns:
+        changes[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(changes)
 
 
 def _lists_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
@@ -282,3 +310,8 @@ def _lists_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _beside_tails(rows: pa.Table, name: str) -> np.ndarray:
+    """A column's value once for each of its row's ``tails``."""
+    return np.repeat(rows[name].to_numpy().astype(np.int64), pc.list_value_length(rows["tails"]).to_numpy())
