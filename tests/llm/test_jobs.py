@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_dir
 from tests.support import assert_matches_sql, rows_of, sample_dir
 from textpulse.llm import jobs, jobs_sql
+from textpulse.llm.__main__ import main
 from textpulse.llm.frames import store
 from textpulse.runtime import small_table
 
@@ -71,6 +73,25 @@ def test_the_standard_mix_weighs_sources_in_turn_with_null_last(spark):
     assert all(abs(taken - target) <= 0.5 for _, target, taken in by_source)
 
 
+def test_the_command_line_stores_digests_of_what_the_operators_give(spark, tmp_path):
+    tokenizer, text = jobs.standard_tokenizer(tokenizer_dir()), prose(0)
+    docs = documents(spark, [(1, text), (2, f"{text}!"), (3, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def result(job: str) -> list[tuple]:
+        main([job, str(tmp_path), str(tmp_path / job)])
+        return rows_of(spark.read.parquet(str(tmp_path / job)))
+
+    def digest(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    size, (ids,) = len(text.encode()), docs.where("doc_id = 1").select(tokenizer.encode("text")).first()
+    assert result("suffix_array_dedup")[1:] == [(2, size + 1, size, 1, digest(b"!")), (3, 0, 0, 0, digest(b""))]
+    assert result("simhash_near_dedup")[2] == (3, "0" * 16, 3, True)
+    packed = struct.pack(f"<{len(ids)}I", *ids)
+    assert result("byte_bpe_round_trip")[0] == (1, len(ids), digest(packed), digest(text.encode()))
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tables):
     tokenizer_dir()
     kept = [jobs.read_table(spark, tables, "documents")]
