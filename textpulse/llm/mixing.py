@@ -48,6 +48,7 @@ class Mix:
     units: DataFrame
     targets: DataFrame
     draws: DataFrame
+    n_shards: int
 
     def report(self) -> DataFrame:
         """``(id, size, source_size, target, taken, source, shards)`` for each input row; ``taken`` counts repeats."""
@@ -69,12 +70,12 @@ class Mix:
         )
 
     def documents(self, shard_col: str | None = None) -> DataFrame:
-        """The input rows, once for each time they are taken. Each shard is in one partition, in its shuffled order.
+        """The input rows, once for each time they are taken. Each shard is one partition, in its shuffled order.
 
         With ``shard_col``, a column of that name holds the shard, in place of any that the input has.
         """
         rows = self.docs.select(self.key.alias("key"), F.struct("*").alias("row")).join(self.draws, "key")
-        rows = rows.repartition("shard").sortWithinPartitions("shard", F.xxhash64("epoch", "key"))
+        rows = rows.repartitionById(self.n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("epoch", "key"))
         if shard_col is None:
             return rows.select("row.*")
         return rows.select(F.col("row").withField(shard_col, F.col("shard")).alias("row")).select("row.*")
@@ -124,7 +125,7 @@ def plan_mix(
     by_source = small_table(spark, rows, "source_no int, source string, source_size long, target double")
     blocks = _deal_blocks(spark, np.ceil(targets / block_size).astype(np.int64), n_shards, seed)
     draws = _lay_out(units, by_source, max_epochs, block_size).join(blocks.hint("merge"), ["source_no", "block"])
-    return Mix(docs, key, id_col, units, by_source, draws.select("key", "epoch", "block", "shard"))
+    return Mix(docs, key, id_col, units, by_source, draws.select("key", "epoch", "block", "shard"), n_shards)
 
 
 def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
