@@ -57,7 +57,7 @@ def test_sources_meet_their_targets_in_mixed_shards(spark, many_partitions):
     assert sum(targets.values()) == pytest.approx(0.9 * sum(row.size for row in report))
     assert (targets["small"], targets["unwanted"], targets["hot"]) == (2 * sizes["small"], 0, targets[None])
     for source, target in targets.items():
-        assert abs(sum(row.taken for row in report if row.source == source) - target) <= 34 / 2
+        assert abs(sum(row.taken for row in report if row.source == source) - target) <= 5 / 2
 
     assert Counter(row.doc_id for row in mixed) == Counter({row.doc_id: row.taken // row.size for row in report})
     assert all(row[:3] == ROWS[row.doc_id] for row in mixed) and mix.documents().columns == docs.columns

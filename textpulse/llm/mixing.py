@@ -92,7 +92,7 @@ def plan_mix(
     source_col: str = "source",
     size_of: Callable[[Column], Column] = word_count,
     block_size: int = 2048,
-    shard_size: int = 1 << 22,
+    shard_size: int = 1 << 25,
     min_shards: int = 64,
     seed: int = 0,
 ) -> Mix:
@@ -100,8 +100,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights, or makes that map from the list of sources, which is in order of code points
     with null last. A source without a weight is left out. Targets are those of :func:`capped_targets`, and each is met
-    to within half a document. Sizes are in words unless ``size_of`` counts something else. The result depends on
-    ``seed``, and not on how the rows are partitioned or ordered.
+    to within half a document at worst. Sizes are in words unless ``size_of`` counts something else. The result depends
+    on ``seed``, and not on how the rows are partitioned or ordered. More than :data:`MAX_SOURCES` fail the job.
 
     Null is a source and an id like any other. A document of size 0, such as a null text, is never taken. Rows that
     repeat id, source and text are taken together. Other columns pass through, whatever their names.
@@ -124,7 +124,9 @@ def plan_mix(
     rows = zip(range(len(sources)), sources, sizes.tolist(), targets.tolist(), strict=True)
     by_source = small_table(spark, rows, "source_no int, source string, source_size long, target double")
     blocks = _deal_blocks(spark, np.ceil(targets / block_size).astype(np.int64), n_shards, seed)
-    draws = _lay_out(units, by_source, max_epochs, block_size).join(blocks.hint("merge"), ["source_no", "block"])
+    taken = _cut_streams(_lay_out(units, by_source), max_epochs, block_size)
+    # Spark would take the blocks for as few as the shards that they are drawn from, and broadcast them.
+    draws = taken.join(blocks.hint("merge"), ["source_no", "block"])
     return Mix(docs, key, id_col, units, by_source, draws.select("key", "epoch", "block", "shard"), n_shards)
 
 
@@ -191,8 +193,8 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: i
     return shards.mapInArrow(draw, "source_no int, block long, shard int")
 
 
-def _lay_out(units: DataFrame, by_source: DataFrame, max_epochs: int, block_size: int) -> DataFrame:
-    """``(key, epoch, source_no, block)`` for each time that a document's middle comes before its source's target.
+def _lay_out(units: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Each document with its source's columns, its ``length`` and where it comes to an ``end`` in the source's stream.
 
     Running sums are taken in stretches of the random order and then added up, so a large source spreads over all tasks.
     """
@@ -204,6 +206,26 @@ def _lay_out(units: DataFrame, by_source: DataFrame, max_epochs: int, block_size
     in_stretch = Window.partitionBy("source_no", "stretch").orderBy("key.order", "key.id")
     rows = rows.withColumn("end", F.sum("length").over(in_stretch))
     rows = rows.join(stretches.select("source_no", "stretch", before.alias("before")), ["source_no", "stretch"])
-    middle = F.col("epoch") * F.col("source_size") + F.col("before") + F.col("end") - F.col("length") / 2
-    rows = rows.withColumn("epoch", F.explode(count_to(F.lit(max_epochs)))).where(middle < F.col("target"))
-    return rows.select("key", "epoch", "source_no", F.floor(middle / block_size).alias("block"))
+    return rows.withColumn("end", F.col("before") + F.col("end"))
+
+
+def _cut_streams(laid_out: DataFrame, max_epochs: int, block_size: int) -> DataFrame:
+    """``(key, epoch, source_no, block)`` for each time that a document is taken.
+
+    A stream is taken up to the last document that ends within the target. Of the rest of that epoch, the one document
+    that best fills the gap is added to the last block, unless the source comes closer without any.
+    """
+    rows = store(laid_out.select("key", "source_no", "source_size", "target", "length", "end"), "mix-streams")
+    opening, target, length = F.col("epoch") * F.col("source_size"), F.col("target"), F.col("length")
+    rows = rows.withColumn("epoch", F.explode(count_to(F.lit(max_epochs)))).where(opening < target)
+    rows = rows.withColumn("start", opening + F.col("end") - length)
+    fits, columns = F.col("start") + length <= target, ("key", "epoch", "source_no", "block")
+    within = rows.where(fits).withColumn("block", F.floor((F.col("start") + length / 2) / block_size))
+
+    # One document of a source at most lies across its target.
+    gaps = rows.where(~fits & (F.col("start") < target)).select("source_no", (target - F.col("start")).alias("gap"))
+    rest = rows.where(~fits).join(F.broadcast(gaps), "source_no").withColumn("block", F.ceil(target / block_size) - 1)
+    misfit = F.abs(length - F.col("gap"))
+    best = F.min_by(F.struct(*columns), F.struct(misfit, "start")).alias("best")
+    closing = rest.where(misfit < F.col("gap")).groupBy("source_no").agg(best)
+    return within.select(*columns).union(closing.select("best.*"))
