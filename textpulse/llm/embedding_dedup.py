@@ -103,12 +103,18 @@ def _link(tile: Tile, threshold: float) -> pa.Table:
     n_links, roots = np.zeros(len(unit), np.int64), np.arange(len(unit))
     step = max(1, _PAIRS_AT_ONCE // max(1, tile.n_homes))
     for first in range(tile.first_probe, len(unit), step):
-        probes, homes = np.nonzero(unit[first : first + step] @ unit[: min(tile.n_homes, first + step)].T >= threshold)
-        once = homes < probes + first
-        probes, homes = probes[once] + first, homes[once]
-        np.add.at(n_links, homes, copies[probes])
-        np.add.at(n_links, probes, copies[homes])
-        unite(roots, homes, probes)
+        n_homes = min(tile.n_homes, first + step)
+        linked = unit[first : first + step] @ unit[:n_homes].T >= threshold
+        linked[:, first:] = np.tril(linked[:, first:], -1)
+        if not (any_link := linked.any(axis=1)).any():
+            continue
+        probes, linked = first + np.flatnonzero(any_link), linked[any_link]
+        n_links[probes] += linked @ copies[:n_homes]
+        n_links[:n_homes] += np.einsum("p,ph->h", copies[probes], linked)
+        # One link per probe joins most of a dense group, so that few of its pairs are left to list.
+        unite(roots, probes, linked.argmax(axis=1))
+        rows, homes = np.divmod(np.flatnonzero(linked & (roots[probes, None] != roots[:n_homes])), n_homes)
+        unite(roots, probes[rows], homes)
     ids = tile.rows["id"]
     found = pa.table({"copy_key": tile.rows["copy_key"], "id": ids, "root": ids.take(roots), "n_links": n_links})
     return found.filter(n_links > 0)
