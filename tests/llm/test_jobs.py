@@ -105,7 +105,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tables):
     assert distinct == sorted({" ".join(text.split()): (row, text) for row, text in reversed(good)}.values())
     assert set(mixed) < set(unlike) < set(distinct) < set(good) < set(every) and len(unlike) > 0.9 * len(distinct)
     n_words = [sum(len(text.split()) for _, text in rows) for rows in (unlike, mixed)]
-    assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.02) and max(Counter(mixed).values()) == 2
+    assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.005) and max(Counter(mixed).values()) == 2
     digests = [(row, hashlib.sha256(text.encode()).hexdigest()) for row, text in mixed]
     assert rows_of(kept[-1].select("doc_id", "decoded_sha256")) == digests
     assert rows_of(corpus_pipeline.run(spark, tables)) == rows_of(kept[-1])
@@ -118,6 +118,7 @@ def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, tmp_path, name,
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     rows = [(row, text, None, "web" if row % 2 else None) for row, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])]
     docs = documents(spark, [*rows, *rows[-2:], (None, None, None, None)], DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = store(stage(spark, docs, str(tmp_path)), name)
     assert result.count() > 5 and (name == "byte_bpe" or result.dtypes == docs.dtypes)
     assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()

@@ -121,13 +121,13 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the :func:`quality_model`. Returns ``(doc_id, held_out, score, predicted)``."""
-    docs = read_table(spark, data_dir, "documents")
-    return _scores(docs, quality_model(docs, read_table(spark, data_dir, "labels")), _in_fold(0, of=5))
+    return _scores(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir), _in_fold(0, of=5))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Learn ``labels.quality`` from four fifths of the ids."""
-    return fit_quality(labelled_sample(docs, labels.where(~_in_fold(0, of=5)), "quality"))
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return fit_quality(labelled_sample(read_table(spark, data_dir, "documents"), labels, "quality"))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
