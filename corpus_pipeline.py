@@ -17,9 +17,8 @@ from textpulse.runtime import spread
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the folder's ``labels``, and drop what it rejects. Without labels, all stay."""
-    model = jobs.quality_model(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return spread(docs).where(model.score("text") >= jobs.SCORE_THRESHOLD)
+    """Drop what the classifier of the folder's labelled ``documents`` rejects. If none has a label, all rows stay."""
+    return spread(docs).where(jobs.quality_model(spark, sf_dir).score("text") >= jobs.SCORE_THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
