@@ -45,6 +45,15 @@ def test_analyze_then_consolidate(data_dir, tmp_path):
     assert topics == ["word,n,rank", "flitholk,2,1", "twice,1,2"]
 
 
+def test_stale_state_lists_what_an_earlier_run_left(data_dir, tmp_path, capsys):
+    (tmp_path / "lines").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "lines" / name).write_text(name)
+        main("analyze", f"lines:{tmp_path}/lines", data_dir, tmp_path / "live", "--catch-up")
+    main("stale-state", tmp_path / "live")
+    assert capsys.readouterr().out.split() == [str(*(tmp_path / "live/published_until").glob("batch-0-*"))]
+
+
 def test_ingest_commands_write_tables_and_quarantines(tmp_path):
     # The last line of each file is broken on purpose.
     (tmp_path / "posts.csv").write_text("ItemID,Sentiment,SentimentText\n1,1,fine\n2,maybe,unsure\n")

@@ -17,7 +17,7 @@ from textpulse.ml.serving import FEATURE_MODEL
 from textpulse.ml.skip_gram import SkipGram
 from textpulse.ml.training import train_model
 from textpulse.ml.tuning import tune_model
-from textpulse.operators.topics import TOP_DEPTH
+from textpulse.operators.topics import TOP_DEPTH, default_stop_words
 from textpulse.plans import cnn, corpus, ingest, logs, scoring, streams, topics, training
 from textpulse.sources.csv_files import read_report
 from textpulse.sources.dataset import DatasetFolder
@@ -28,6 +28,7 @@ from textpulse.sources.text_files import read_numbered_lines
 from textpulse.sources.vector_file import PRETRAINED_DIMENSION, ingest_vector_lines, read_vector_lines
 from textpulse.streaming.analyzer import run_analyzer
 from textpulse.streaming.job import BATCH_INTERVAL
+from textpulse.streaming.topics import TrendingTopics
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -75,6 +76,12 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     consolidate_snapshots(spark, f"{args.analyzer_dir}/topics", args.output_dir)
 
 
+def stale_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of state that the live job will never read again, for a retention rule to remove."""
+    for folder in TrendingTopics(spark, args.analyzer_dir, default_stop_words(spark)).stale_folders():
+        print(folder)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train and save one model: word2vec first, then logistic, svm, perceptron or forest."""
     train_model(_dataset(spark, args.dataset_dir, args), args.model, args.model_dir, settings=_skip_gram(args))
@@ -155,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--catch-up", action="store_true", help="process the files that are there, then stop")
 
     add(consolidate, analyzer_dir="output folder of 'analyze'", output_dir=output)
+    add(stale_state, analyzer_dir="output folder of 'analyze'")
     skip_gram_options(csv_options(add(train, dataset_dir=dataset, model="the model's name", model_dir=models)))
     csv_options(add(tune, dataset_dir=dataset, model="the model's name", model_dir=models))
     skip_gram_options(add(refresh, data_dir="folder of Parquet tables", releases_dir="folder of releases"))
