@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_dir
-from tests.support import assert_matches_sql, rows_of, sample_dir
+from tests.support import assert_matches_sql, in_order, rows_of, sample_dir
 from textpulse.llm import jobs, jobs_sql
 from textpulse.llm.__main__ import main
 from textpulse.llm.frames import store
@@ -73,6 +73,14 @@ def test_the_standard_mix_weighs_sources_in_turn_with_null_last(spark):
     assert all(abs(taken - target) <= 0.5 for _, target, taken in by_source)
 
 
+@pytest.mark.parametrize("job", [jobs.suffix_array_dedup, jobs.source_mix, jobs.license_scan, jobs.simhash_near_dedup])
+def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, job):
+    result = job(spark, sample_dir("sf0.001"))
+    first, environment = in_order(map(tuple, result.collect())), spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert in_order(map(tuple, result.collect())) == first
+
+
 def test_the_command_line_stores_digests_of_what_the_operators_give(spark, tmp_path):
     tokenizer, text = jobs.standard_tokenizer(tokenizer_dir()), prose(0)
     docs = documents(spark, [(1, text), (2, f"{text}!"), (3, None)])
