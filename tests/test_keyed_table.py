@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,20 +30,31 @@ def batches_in(folders) -> list[int]:
     return sorted(int(Path(folder).name.split("-")[1]) for folder in folders)
 
 
-@pytest.mark.parametrize(("partitioning", "max_parts"), [(Partitioning(), 1), (Partitioning.by_hash("word", 2), 3)])
-def test_each_batch_counts_once(spark, tmp_path, partitioning, max_parts):
-    table, expected = counts_table(spark, tmp_path, partitioning=partitioning, max_parts=max_parts), Counter()
+@pytest.mark.parametrize("max_parts", [1, 3])
+def test_each_batch_counts_once(spark, tmp_path, max_parts):
+    table, expected = counts_table(spark, tmp_path, max_parts=max_parts), Counter()
     assert rows_of(table.read()) == []
     for batch_no in (0, 1, 2, 3, 4, 7, 8, 9, 10):
-        batch = {"always": 1, f"w{batch_no % 3}": batch_no, "often": 2, "again": 3}
+        batch = {"always": 1, f"w{batch_no % 3}": batch_no}
         expected.update(batch)
         table.upsert(counts(spark, **batch), batch_no)
         table.upsert(counts(spark, **batch), batch_no)
     table.upsert(counts(spark, always=1), 2)
-    assert rows_of(counts_table(spark, tmp_path, partitioning=partitioning).read()) == sorted(expected.items())
+    assert rows_of(counts_table(spark, tmp_path).read()) == sorted(expected.items())
     assert len(list(tmp_path.iterdir())) <= (2 if max_parts == 1 else 5)
 
 
+def test_keys_without_an_order_are_rewritten_a_logarithmic_number_of_times(spark, tmp_path):
+    layout = {"partitioning": Partitioning.by_hash("word", 4), "max_parts": 3}
+    table, written = counts_table(spark, tmp_path, **layout), {}
+    for batch_no in range(40):
+        table.upsert(counts(spark, always=1, **{f"new{batch_no}_{number}": 1 for number in range(49)}), batch_no)
+        written |= {file: pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
+    rows = counts_table(spark, tmp_path, **layout).read()
+    assert Counter(n for _, n in rows_of(rows)) == {40: 1, 1: 40 * 49}
+    assert sum(written.values()) < 3 * 40 * 50 and len(rows.inputFiles()) <= 4 * 9
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = counts_table(spark, tmp_path, max_parts=2)
     for batch_no in range(2):
