@@ -52,11 +52,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Apply verdicts ``(id_col, kept)`` to ``docs``, with one shuffle of the texts.
+    """Apply one verdict ``(id_col, kept)`` per row to ``docs``. All columns pass unchanged.
 
-    An id goes if none of its verdicts keeps it, so rows without an id stay. Rows that repeat both id and text stay
-    once. All columns pass unchanged.
+    An id goes if none of its verdicts keeps it, and rows that repeat both id and text stay once. Rows without an id
+    all stay. The ids to act on are stored, so Spark knows their size and moves no text if they are few.
     """
-    dropped = verdicts.groupBy(id_col).agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select(id_col)
-    once = docs.repartition(id_col).dropDuplicates([id_col, text_col])
-    return once.join(dropped, id_col, "left_anti").select(*(once[f"`{name}`"] for name in docs.columns))
+    by_id = verdicts.dropna(subset=id_col).groupBy(id_col).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    flagged = store(by_id.where("NOT kept OR n > 1").drop("n"), "flagged-ids")
+    rows = docs.join(flagged, id_col, "left_anti")
+    if not (repeated := flagged.where("kept")).isEmpty():
+        rows = rows.union(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))

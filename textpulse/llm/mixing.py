@@ -126,8 +126,8 @@ def plan_mix(
     blocks = _deal_blocks(spark, np.ceil(targets / block_size).astype(np.int64), n_shards, seed)
     taken = _cut_streams(_lay_out(units, by_source), max_epochs, block_size)
     # Spark would take the blocks for as few as the shards that they are drawn from, and broadcast them.
-    draws = taken.join(blocks.hint("merge"), ["source_no", "block"])
-    return Mix(docs, key, id_col, units, by_source, draws.select("key", "epoch", "block", "shard"), n_shards)
+    draws = taken.join(blocks.hint("merge"), ["source_no", "block"]).select("key", "epoch", "block", "shard")
+    return Mix(docs, key, id_col, units, by_source, store(draws, "mix-draws"), n_shards)
 
 
 def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
