@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from textpulse.llm.frames import count_to, dealt, lookup, store
 from textpulse.runtime import broadcast_if_small
 
-MIN_CHILDREN, MAX_CHILDREN = 8, 64
+# A first split makes at least this many cells, to share the work out. Later ones make no more than fit the tasks.
+ROOT_CHILDREN = 8
+MAX_CHILDREN = 64
 SAMPLE_PER_CHILD = 16
 
 # A cell that kept more than this share of its parent's homes is too dense to split further.
@@ -60,7 +62,7 @@ def join_in_cells(
 
 def _leaf_cells(points: DataFrame, route: Router, cell_rows: int) -> DataFrame:
     rows = points.withColumns({"home": F.lit(True), "parent_homes": F.lit(None).cast("long")})
-    leaves, to_split = [], F.col("n_homes") > MIN_CHILDREN
+    leaves, to_split = [], F.col("n_homes") > ROOT_CHILDREN
     while True:
         sizes = rows.groupBy("cell", "parent_homes").agg(F.count_if("home").alias("n_homes"), F.count("*").alias("n"))
         sizes = sizes.select("cell", "n_homes", "n", to_split.alias("to_split"))
@@ -99,7 +101,8 @@ def _split(rows: DataFrame, payload: list[str], route: Router, cell_rows: int) -
 
     columns = [*payload, "cell", "home", "parent_homes"]
     n_slices = F.ceil(F.col("n") / cell_rows)
-    n_children = F.greatest(F.lit(MIN_CHILDREN), F.least(F.lit(MAX_CHILDREN), F.ceil(2 * F.col("n_homes") / cell_rows)))
+    n_children = F.least(F.lit(MAX_CHILDREN), F.ceil(2 * F.col("n_homes") / cell_rows))
+    n_children = F.greatest(n_children, F.when(F.col("parent_homes").isNull(), ROOT_CHILDREN))
     rows = rows.withColumns({"n_children": n_children, "draw": F.xxhash64("cell", "point")})
     sample = rows.where(F.col("home") & (F.pmod("draw", "n_homes") < SAMPLE_PER_CHILD * F.col("n_children")))
     sample = sample.select("*", F.lit(True).alias("sampled"), F.explode(count_to(n_slices)).alias("slice"))

@@ -4,11 +4,13 @@ A cosine of at least ``t`` is a Euclidean distance of at most ``sqrt(2 - 2t)`` b
 the data partition the vectors: each is at home with its nearest pivot. By the triangle inequality it can have a
 neighbour in another cell only if it lies within that distance of the boundary between the two, and only then is it
 copied there (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). The more the vectors cluster, the fewer are copied.
+Each task partitions its cell once more in the same way, which rules out further pairs and costs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +24,8 @@ from textpulse.llm.frames import lookup, store
 
 _ROUNDING_MARGIN = 1e-7
 _PAIRS_AT_ONCE = 1 << 20
+_MAX_CELL_ROWS, _MAX_CELL_VALUES = 1 << 15, 1 << 21
+_HOMES_PER_LOCAL_PIVOT = 128
 _LINKS = "copy_key struct<high: long, low: long>, id long, root long, n_links long"
 
 
@@ -32,7 +36,7 @@ def embedding_groups(
     vector_col: str = "embedding",
     within: str | None = None,
     threshold: float = 0.98,
-    cell_rows: int = 4096,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """``(id_col, n_links, component_id, kept)`` for each row of ``vectors``; other columns are ignored.
 
@@ -42,7 +46,7 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither does
     a row without an id. Vectors of different lengths are not compared. Rows that share an id share a component.
-    ``cell_rows`` bounds the vectors at home in one task, and does not affect the result.
+    ``cell_rows`` bounds the vectors at home in one task, by default by their length. It does not affect the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
@@ -61,7 +65,12 @@ def embedding_groups(
     distinct = rows.dropna(subset="copy_key").groupBy("copy_key", "cell", "point")
     distinct = store(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    route = partial(_route_to_pivots, radius=math.sqrt(2 - 2 * threshold))
+    def route(sample: pa.Array, points: pa.Array, n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
+        return route_to_pivots(_unit_vectors(sample[:n_pivots]), _unit_vectors(points), threshold)
+
+    if cell_rows is None:
+        (longest,) = distinct.agg(F.max(F.size("point"))).first()
+        cell_rows = min(_MAX_CELL_ROWS, math.ceil(_MAX_CELL_VALUES / (longest or 1)))
     links = store(join_in_cells(distinct, route, partial(_link, threshold=threshold), _LINKS, cell_rows), "near")
     results = (
         distinct.join(links.groupBy("copy_key").agg(F.sum("n_links").alias("n_links")), "copy_key", "left")
@@ -81,40 +90,52 @@ def embedding_groups(
     )
 
 
+def route_to_pivots(pivots: np.ndarray, unit: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's nearest pivot, and a matrix that marks the pivots in whose cells it may have a neighbour."""
+    # The distance from x to the boundary between the cells of p and q is (x·p - x·q) / |p - q|.
+    apart = np.stack([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
+    margins, homes, reach = math.sqrt(2 - 2 * threshold) * apart + _ROUNDING_MARGIN, [], []
+    for some in np.array_split(unit, math.ceil(len(unit) * len(pivots) / _PAIRS_AT_ONCE)):
+        cosines = some @ pivots.T
+        homes.append(cosines.argmax(axis=1))
+        reach.append(cosines.max(axis=1, keepdims=True) - cosines <= margins[homes[-1]])
+    return np.concatenate(homes), np.concatenate(reach)
+
+
 def _unit_vectors(points: pa.Array) -> np.ndarray:
     matrix = points.flatten().to_numpy().astype(np.float64).reshape(len(points), -1)
     # Scaling by a power of two loses nothing, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix
 
 
-def _route_to_pivots(sample: pa.Array, points: pa.Array, n_pivots: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    pivots = _unit_vectors(sample[:n_pivots])
-    cosines = _unit_vectors(points) @ pivots.T
-    homes = cosines.argmax(axis=1)
-    apart = np.stack([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
-    # The distance from x to the boundary between the cells of p and q is (x·p - x·q) / |p - q|.
-    return homes, cosines.max(axis=1, keepdims=True) - cosines <= radius * apart[homes] + _ROUNDING_MARGIN
+def _candidates(tile: Tile, unit: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of a tile's probes and homes, outside which no two are linked."""
+    if not tile.n_homes:
+        return
+    nearest, reach = route_to_pivots(unit[: tile.n_homes : _HOMES_PER_LOCAL_PIVOT], unit, threshold)
+    for pivot in np.unique(nearest[: tile.n_homes]):
+        homes = np.flatnonzero(nearest[: tile.n_homes] == pivot)
+        probes = tile.first_probe + np.flatnonzero(reach[tile.first_probe :, pivot])
+        step = math.ceil(_PAIRS_AT_ONCE / len(homes))
+        yield from ((probes[first : first + step], homes) for first in range(0, len(probes), step))
 
 
 def _link(tile: Tile, threshold: float) -> pa.Table:
     """Join one tile. Gives each linked vector's number of links and its root, never the pairs."""
     unit, copies = _unit_vectors(tile.rows["point"].combine_chunks()), tile.rows["copies"].to_numpy()
     n_links, roots = np.zeros(len(unit), np.int64), np.arange(len(unit))
-    step = max(1, _PAIRS_AT_ONCE // max(1, tile.n_homes))
-    for first in range(tile.first_probe, len(unit), step):
-        n_homes = min(tile.n_homes, first + step)
-        linked = unit[first : first + step] @ unit[:n_homes].T >= threshold
-        linked[:, first:] = np.tril(linked[:, first:], -1)
-        if not (any_link := linked.any(axis=1)).any():
-            continue
-        probes, linked = first + np.flatnonzero(any_link), linked[any_link]
-        n_links[probes] += linked @ copies[:n_homes]
-        n_links[:n_homes] += np.einsum("p,ph->h", copies[probes], linked)
+    for probes, homes in _candidates(tile, unit, threshold):
+        linked = (unit[probes] @ unit[homes].T >= threshold) & (homes < probes[:, None])
+        any_link = linked.any(axis=1)
+        probes, linked = probes[any_link], linked[any_link]
+        n_links[probes] += linked @ copies[homes]
+        n_links[homes] += np.einsum("p,ph->h", copies[probes], linked)
         # One link per probe joins most of a dense group, so that few of its pairs are left to list.
-        unite(roots, probes, linked.argmax(axis=1))
-        rows, homes = np.divmod(np.flatnonzero(linked & (roots[probes, None] != roots[:n_homes])), n_homes)
-        unite(roots, probes[rows], homes)
+        unite(roots, probes, homes[linked.argmax(axis=1)])
+        rows, columns = np.divmod(np.flatnonzero(linked & (roots[probes, None] != roots[homes])), len(homes))
+        unite(roots, probes[rows], homes[columns])
     ids = tile.rows["id"]
     found = pa.table({"copy_key": tile.rows["copy_key"], "id": ids, "root": ids.take(roots), "n_links": n_links})
     return found.filter(n_links > 0)
