@@ -67,6 +67,16 @@ def test_insults_are_found_in_unseen_texts_even_misspelled(toxicity_model):
     assert toxicity_model.probabilities(pa.array([prose(f"clean {number}") for number in range(100)])).max() < 0.3
 
 
+def test_one_abusive_passage_in_a_long_text_is_learned():
+    def long(seed: object, ending: str) -> str:
+        return f"{prose(('long', seed), 1500)} {ending}"
+
+    toxic = [with_insults(number) for number in range(60)] + [long(number, with_insults(number)) for number in range(3)]
+    model = toxicity.fit_toxicity(sample_of([prose(-number, 100) for number in range(300)], toxic))
+    assert model.probabilities(pa.array([long(seed, with_insults(seed)) for seed in "abcdef"])).min() >= 0.3
+    assert model.probabilities(pa.array([long(seed, "") for seed in "abcdef"])).max() < 0.3
+
+
 def test_toxicity_gradients_match_finite_differences(toxicity_model):
     sample = sample_of([prose(1), "", with_insults(2)], [with_insults(3)])._replace(weights=np.array([1, 2, 0.5, 0.5]))
     arrays = toxicity_model.arrays | {"vectors": toxicity_model.arrays["vectors"] / 10}

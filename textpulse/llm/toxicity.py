@@ -95,13 +95,21 @@ class ToxicityModel(TextClassifier):
 
 
 def fit_toxicity(
-    sample: Sample, *, dimensions: int = 8, max_vectors: int = 50_000, n_steps: int = 150, seed: int = 0
+    sample: Sample,
+    *,
+    dimensions: int = 8,
+    max_vectors: int = 50_000,
+    n_steps: int = 150,
+    rate: float = 16.0,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Train vectors and softmax together, by Adam on the cross-entropy of the whole sample.
 
     Abuse is a few words among hundreds, and the rest offer countless n-grams by which to memorize a text. So an
     n-gram learns at a rate that grows with the evidence that it leans to one class, and only the ``max_vectors`` with
-    the most evidence get a vector. A sample without both classes gives a model that scores all texts alike.
+    the most evidence get a vector. The top ``rate`` is high, because a vector is diluted among thousands in a mean.
+
+    A sample without both classes gives a model that scores all texts alike.
     """
     parts = list(slices_of(pc.binary_length(sample.texts).to_numpy(), SLICE_BYTES))
     buckets, evidence = _leaning_buckets(sample, parts, max_vectors)
@@ -113,7 +121,8 @@ def fit_toxicity(
         "bias": np.array([0, sample.log_odds()]),
     }
     if len(buckets):
-        optimizer = Adam(arrays, {"vectors": (evidence[:, None] / evidence.max()) ** 2, "output": 0.1, "bias": 0.05})
+        rates = {"vectors": rate * (evidence[:, None] / evidence.max()) ** 4, "output": 0.1, "bias": 0.02}
+        optimizer = Adam(arrays, rates)
         for _ in range(n_steps):
             optimizer.step(gradients(arrays, bags, sample))
     return ToxicityModel(arrays)
