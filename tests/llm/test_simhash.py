@@ -12,6 +12,7 @@ import xxhash
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_reachable, prose
 from tests.support import rows_of
 from textpulse.llm import vantage_tree
+from textpulse.llm.components import unite
 from textpulse.llm.simhash import drop_near_duplicates, fingerprint_components, simhash_groups
 from textpulse.runtime import small_table
 
@@ -66,6 +67,22 @@ def test_the_trees_together_find_exactly_the_near_pairs(max_distance, n_trees):
     np.testing.assert_array_equal(found, np.bitwise_count(values[:, None] ^ values) <= max_distance)
 
 
+@pytest.mark.parametrize("n_loose_bits", [14, 20])
+def test_a_crowd_is_connected_without_listing_most_of_its_pairs(n_loose_bits):
+    random, part = np.random.default_rng(n_loose_bits), vantage_tree.part_metrics(4, 1)[0]
+    crowd = random.integers(1 << n_loose_bits, size=6000, dtype=np.uint64)
+    values = random.permutation(np.concatenate([crowd, ~crowd[:1000], drifting_fingerprints(900)]))
+    near = np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 4)
+    every, expected, roots = (np.arange(len(values)) for _ in range(3))
+    unite(expected, *near)
+    n_listed = 0
+    for pairs in vantage_tree.near_pairs(values, every, every, part, 4, groups=roots):
+        unite(roots, *pairs)
+        n_listed += len(pairs[0])
+    np.testing.assert_array_equal(roots, expected)
+    assert n_listed < len(near[0]) / 4
+
+
 def test_triangle_bounds_prune_most_shards():
     values = np.random.default_rng(0).integers(1 << 64, size=5000, dtype=np.uint64)
     homes, reach = vantage_tree.route_to_shards(values[:1000], values, 64, vantage_tree.part_metrics(4, 3)[0], 4)

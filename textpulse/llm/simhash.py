@@ -72,7 +72,7 @@ def fingerprint_components(rows: DataFrame, max_distance: int, n_trees: int, sha
 
     Equal fingerprints are searched once. The top of each of ``n_trees`` vantage-point trees deals them into shards of
     at most about ``shard_rows``, and copies those near a boundary to the shards beyond it. Each shard grows the rest
-    of its branch, and passes on one link per fingerprint in place of the pairs that it finds.
+    of its branch, skips pairs that it has connected already, and passes on one link per fingerprint.
     """
     if not (0 <= max_distance < 64 and 1 <= n_trees <= 64):
         raise ValueError("max_distance must be from 0 to 63, and n_trees from 1 to 64")
@@ -88,7 +88,8 @@ def fingerprint_components(rows: DataFrame, max_distance: int, n_trees: int, sha
     def search(tile: Tile) -> pa.Table:
         ids, (fingerprints, part) = tile.rows["id"].to_numpy(), unpack(tile.rows["point"].combine_chunks())
         every, roots = np.arange(len(ids)), np.arange(len(ids))
-        for pairs in near_pairs(fingerprints, every[: tile.n_homes], every[tile.first_probe :], part, max_distance):
+        homes, probes = every[: tile.n_homes], every[tile.first_probe :]
+        for pairs in near_pairs(fingerprints, homes, probes, part, max_distance, groups=roots):
             unite(roots, *pairs)
         return pa.table({"id": ids, "root": ids[roots]}).filter(roots != every)
 

@@ -96,18 +96,27 @@ def route_to_shards(
 
 
 def near_pairs(
-    fingerprints: np.ndarray, members: np.ndarray, queries: np.ndarray, part: Metric, max_distance: int
+    fingerprints: np.ndarray,
+    members: np.ndarray,
+    queries: np.ndarray,
+    part: Metric,
+    max_distance: int,
+    groups: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Grow a tree over ``members`` and send ``queries`` down it; both are indices of ``fingerprints``.
 
     Yields pairs within ``max_distance``, a bounded number at a time. Among them are all that are also within the
-    radius of ``part``.
+    radius of ``part``. Pairs with the same entry in ``groups`` may be left out. A caller that merges those groups as
+    the pairs come is thereby spared nearly all comparisons within a crowd of near copies.
     """
     branches = [(members, queries)]
     while branches:
         members, queries = branches.pop()
         if not len(members) or not len(queries):
             continue
+        if groups is not None and (apart := _around_main_group(groups, members, queries)):
+            branches += apart
+            continue
         held = fingerprints[members]
         if len(members) > LEAF_SIZE and (node := fit_node(held, part, max_distance)):
             inner, (to_inner, to_outer) = node.is_inner(held), node.reaches(fingerprints[queries])
@@ -118,3 +127,15 @@ def near_pairs(
             asking = queries[first : first + step]
             near = np.flatnonzero(np.bitwise_count(fingerprints[asking, None] ^ held) <= max_distance)
             yield members[near % len(members)], asking[near // len(members)]
+
+
+def _around_main_group(groups: np.ndarray, members: np.ndarray, queries: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Two branches with all pairs but those within one group, or none unless that spares a quarter of the pairs."""
+    main = groups[members[len(members) // 2]]
+    inside = groups[members] == main
+    if 4 * inside.sum() <= len(members):
+        return []
+    joined = groups[queries] == main
+    if 4 * inside.sum() * joined.sum() <= len(members) * len(queries):
+        return []
+    return [(members[~inside], queries), (members[inside], queries[~joined])]
