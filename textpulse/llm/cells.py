@@ -60,6 +60,27 @@ def join_in_cells(
     return tiles.groupBy("cell", "home_slice", "visitor_slice").applyInArrow(search_tile, schema)
 
 
+def join_sides(points: DataFrame, search: Callable[[Tile], pa.Table], schema: str, cell_rows: int) -> DataFrame:
+    """Run ``search`` on tiles in which each ``home`` of a ``cell`` meets each of its other points, and no two homes.
+
+    The cells must be few, since their sizes are broadcast. One that lacks either side is not shuffled at all.
+    """
+
+    def search_tile(rows: pa.Table) -> pa.Table:
+        n_homes = pc.sum(rows["home"]).as_py()
+        return search(Tile(rows.sort_by([("home", "descending"), ("id", "ascending")]), n_homes, n_homes))
+
+    home = F.col("home")
+    slices = points.groupBy("cell").agg(
+        F.ceil(F.count_if(home) / cell_rows).alias("of_homes"), F.ceil(F.count_if(~home) / cell_rows).alias("of_others")
+    )
+    rows = points.join(F.broadcast(slices), "cell")
+    rows = rows.withColumn("own", dealt(F.when(home, F.col("of_homes")).otherwise(F.col("of_others")), "point"))
+    rows = rows.withColumn("other", F.explode(count_to(F.when(home, F.col("of_others")).otherwise(F.col("of_homes")))))
+    tile = F.when(home, F.array("own", "other")).otherwise(F.array("other", "own"))
+    return rows.select(*points.columns, tile.alias("tile")).groupBy("cell", "tile").applyInArrow(search_tile, schema)
+
+
 def _leaf_cells(points: DataFrame, route: Router, cell_rows: int) -> DataFrame:
     rows = points.withColumns({"home": F.lit(True), "parent_homes": F.lit(None).cast("long")})
     leaves, to_split = [], F.col("n_homes") > ROOT_CHILDREN

@@ -5,6 +5,9 @@ the data partition the vectors: each is at home with its nearest pivot. By the t
 neighbour in another cell only if it lies within that distance of the boundary between the two, and only then is it
 copied there (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). The more the vectors cluster, the fewer are copied.
 Each task partitions its cell once more in the same way, which rules out further pairs and costs no shuffle.
+
+No boundary can separate a large group of near copies. Such a group gets a pivot at its centre, around which the
+triangle inequality proves links in place of ruling them out; see :mod:`textpulse.llm.balls`.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.llm.cells import Tile, join_in_cells
+from textpulse.llm.balls import ROUNDING_MARGIN, find_centres, place_in_balls, unit_vectors
+from textpulse.llm.cells import Tile, join_in_cells, join_sides
 from textpulse.llm.components import connected_components, unite
 from textpulse.llm.frames import lookup, store
 
-_ROUNDING_MARGIN = 1e-7
 _PAIRS_AT_ONCE = 1 << 20
 _MAX_CELL_ROWS, _MAX_CELL_VALUES = 1 << 15, 1 << 21
 _HOMES_PER_LOCAL_PIVOT = 128
@@ -65,13 +68,10 @@ def embedding_groups(
     distinct = rows.dropna(subset="copy_key").groupBy("copy_key", "cell", "point")
     distinct = store(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    def route(sample: pa.Array, points: pa.Array, n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
-        return route_to_pivots(_unit_vectors(sample[:n_pivots]), _unit_vectors(points), threshold)
-
     if cell_rows is None:
         (longest,) = distinct.agg(F.max(F.size("point"))).first()
         cell_rows = min(_MAX_CELL_ROWS, math.ceil(_MAX_CELL_VALUES / (longest or 1)))
-    links = store(join_in_cells(distinct, route, partial(_link, threshold=threshold), _LINKS, cell_rows), "near")
+    links = store(_find_links(distinct, threshold, cell_rows), "near")
     results = (
         distinct.join(links.groupBy("copy_key").agg(F.sum("n_links").alias("n_links")), "copy_key", "left")
         .join(connected_components(links.select("id", "root")), "id", "left")
@@ -94,7 +94,7 @@ def route_to_pivots(pivots: np.ndarray, unit: np.ndarray, threshold: float) -> t
     """Each unit vector's nearest pivot, and a matrix that marks the pivots in whose cells it may have a neighbour."""
     # The distance from x to the boundary between the cells of p and q is (x·p - x·q) / |p - q|.
     apart = np.stack([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
-    margins, homes, reach = math.sqrt(2 - 2 * threshold) * apart + _ROUNDING_MARGIN, [], []
+    margins, homes, reach = _radius(threshold) * apart + ROUNDING_MARGIN, [], []
     for some in np.array_split(unit, math.ceil(len(unit) * len(pivots) / _PAIRS_AT_ONCE)):
         cosines = some @ pivots.T
         homes.append(cosines.argmax(axis=1))
@@ -102,12 +102,29 @@ def route_to_pivots(pivots: np.ndarray, unit: np.ndarray, threshold: float) -> t
     return np.concatenate(homes), np.concatenate(reach)
 
 
-def _unit_vectors(points: pa.Array) -> np.ndarray:
-    matrix = points.flatten().to_numpy().astype(np.float64).reshape(len(points), -1)
-    # Scaling by a power of two loses nothing, and keeps the squares from overflowing or vanishing.
-    np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix
+def _radius(threshold: float) -> float:
+    return math.sqrt(2 - 2 * threshold)
+
+
+def _find_links(distinct: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
+    """Rows ``(copy_key, id, root, n_links)``, whose counts add up to each vector's and whose roots connect them."""
+
+    def route(sample: pa.Array, points: pa.Array, n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
+        return route_to_pivots(unit_vectors(sample[:n_pivots]), unit_vectors(points), threshold)
+
+    search, radius = partial(_link, threshold=threshold), _radius(threshold)
+    if not (centres := find_centres(distinct, radius)):
+        return join_in_cells(distinct, route, search, _LINKS, cell_rows)
+
+    placed = distinct.withColumn("place", place_in_balls(centres, radius))
+    placed = store(placed.select(*distinct.columns, "place.*"), "balls")
+    balls = placed.dropna(subset="ball").withColumn("cell", F.concat_ws("/", "cell", "ball"))
+    cores = balls.where("in_core")
+    totals = cores.groupBy("cell").agg(F.min("id").alias("root"), F.sum("copies").alias("n_rows"))
+    within_cores = cores.join(F.broadcast(totals), "cell").withColumn("n_links", F.col("n_rows") - F.col("copies"))
+    into_cores = join_sides(balls.withColumn("home", ~F.col("in_core")), search, _LINKS, cell_rows)
+    elsewhere = join_in_cells(placed.where("NOT in_core").select(*distinct.columns), route, search, _LINKS, cell_rows)
+    return elsewhere.union(into_cores).union(within_cores.select(*elsewhere.columns))
 
 
 def _candidates(tile: Tile, unit: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,7 +141,7 @@ def _candidates(tile: Tile, unit: np.ndarray, threshold: float) -> Iterator[tupl
 
 def _link(tile: Tile, threshold: float) -> pa.Table:
     """Join one tile. Gives each linked vector's number of links and its root, never the pairs."""
-    unit, copies = _unit_vectors(tile.rows["point"].combine_chunks()), tile.rows["copies"].to_numpy()
+    unit, copies = unit_vectors(tile.rows["point"].combine_chunks()), tile.rows["copies"].to_numpy()
     n_links, roots = np.zeros(len(unit), np.int64), np.arange(len(unit))
     for probes, homes in _candidates(tile, unit, threshold):
         linked = (unit[probes] @ unit[homes].T >= threshold) & (homes < probes[:, None])
