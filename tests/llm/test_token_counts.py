@@ -62,6 +62,40 @@ def test_a_failed_batch_leaves_no_trace_and_can_come_again(spark, tmp_path):
     assert rows_of(rollup.totals()) == from_scratch(rows)
 
 
+def test_two_overlapping_attempts_at_a_batch_count_once(spark, tmp_path, monkeypatch):
+    rollup, rows = TokenRollup(spark, str(tmp_path)), [(1, "a b", "web", "en")]
+    changes = inserted(counted(spark, rows))
+    with monkeypatch.context() as unaware:
+        unaware.setattr(TokenRollup, "_commits", lambda _: [])
+        assert rollup.commit(0, changes) and rollup.commit(0, changes)
+    assert rollup.commit(1, changes)
+    assert rollup.batches() == ["0", "1"]
+    assert rows_of(rollup.totals(as_of=0)) == from_scratch(rows)
+    assert rows_of(rollup.totals()) == from_scratch(rows * 2)
+
+
+def test_a_stream_is_counted_once_across_a_crash_and_a_new_stream_in_full(spark, tmp_path, monkeypatch):
+    rollup, rows = TokenRollup(spark, str(tmp_path / "totals")), [(1, "a b", "web", "en"), (2, None, None, None)]
+    changes, commit = inserted(counted(spark, rows)), TokenRollup.commit
+    changes.write.parquet(str(tmp_path / "feed"))
+
+    def catch_up(checkpoint: str) -> None:
+        feed = spark.readStream.schema(changes.schema).parquet(str(tmp_path / "feed"))
+        rollup.follow(feed, str(tmp_path / checkpoint)).trigger(availableNow=True).start().awaitTermination()
+
+    def commit_and_crash(*arguments) -> None:
+        commit(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as crashing, pytest.raises(Exception, match="power cut"):
+        crashing.setattr(TokenRollup, "commit", commit_and_crash)
+        catch_up("first")
+    catch_up("first")
+    assert rows_of(rollup.totals()) == from_scratch(rows)
+    catch_up("second")
+    assert rows_of(rollup.totals()) == from_scratch(rows * 2)
+
+
 def test_a_batch_id_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"):
         TokenRollup(spark, str(tmp_path)).commit("../elsewhere", inserted(counted(spark, [])))

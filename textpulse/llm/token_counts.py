@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from textpulse.llm.texts import or_empty
 from textpulse.runtime import no_rows
@@ -74,6 +75,7 @@ class TokenRollup:
 
     Each commit is a new folder with the totals after it, named for its batch. It counts once Spark has marked it
     complete, so the totals and the record of the batch appear together or not at all. Nothing is ever overwritten.
+    If an attempt that was given up for lost completes beside its retry, the two count as one.
     """
 
     spark: SparkSession
@@ -83,7 +85,7 @@ class TokenRollup:
         """The ids of the committed batches, in order."""
         return [commit.batch_id for commit in self._commits()]
 
-    def totals(self, as_of: str | None = None) -> DataFrame:
+    def totals(self, as_of: str | int | None = None) -> DataFrame:
         """The :data:`TOTALS` now, or just after the batch ``as_of``.
 
         Null is a source or language like any other. A group whose last document has gone has no row.
@@ -91,7 +93,8 @@ class TokenRollup:
         by_batch = {commit.batch_id: commit.folder for commit in self._commits()}
         if as_of is None and not by_batch:
             return no_rows(self.spark, TOTALS)
-        return self.spark.read.schema(TOTALS).parquet(folders.escape_glob(by_batch[as_of or next(reversed(by_batch))]))
+        folder = by_batch[next(reversed(by_batch)) if as_of is None else str(as_of)]
+        return self.spark.read.schema(TOTALS).parquet(folders.escape_glob(folder))
 
     def commit(self, batch_id: str | int, changes: DataFrame) -> bool:
         """Add changes to the totals, unless this batch is already in them. Tells whether it was new.
@@ -112,10 +115,23 @@ class TokenRollup:
         writer.parquet(f"{self.path}/commit-{len(done)}-{uuid.uuid4().hex}-{batch_id}")
         return True
 
+    def follow(self, changes: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer, yet to be started, that commits each micro-batch of a stream of changes exactly once.
+
+        Batch ids carry the id that Spark keeps in ``checkpoint``, so those of a new stream are not taken for replays.
+        """
+
+        def commit(batch: DataFrame, number: int) -> None:
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            TokenRollup(batch.sparkSession, self.path).commit(f"{stream_id}.{number}", batch)
+
+        return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
+
     def _commits(self) -> list[_Commit]:
         markers = folders.find(self.spark, self.path, "commit-*/_SUCCESS")
         names = [re.fullmatch(rf"(.*/commit-(\d+)-[0-9a-f]{{32}}-({_BATCH_ID}))/_SUCCESS", path) for path in markers]
-        commits = sorted(_Commit(int(name[2]), name[3], name[1]) for name in names if name)
+        attempts = sorted(_Commit(int(name[2]), name[3], name[1]) for name in names if name)
+        commits = list({(attempt.number, attempt.batch_id): attempt for attempt in attempts}.values())
         if [commit.number for commit in commits] != list(range(len(commits))):
             raise RuntimeError(f"the commits in {self.path} are not one sequence: one is lost, or two writers met")
         return commits
