@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,30 @@ from pyspark.sql import functions as F
 from textpulse.ml import ragged
 from textpulse.ml.word_vectors import WordVectors
 from textpulse.operators.ranking import rank_top
+from textpulse.runtime import shard_count
 
-# A tile's cosines take about 32 MB.
-BLOCK_WORDS = 2000
+# A block of vectors, and the cosines that a task holds at once, each take at most about 32 MB.
+_MAX_BLOCK_VALUES = _COSINES_AT_ONCE = 1 << 22
+_WORDS_FOR_ONE_BLOCK = 1000
 
 # Cosines that agree this far count as tied, so that the last bit of a matrix product never decides a rank.
 _TIE_DECIMALS = 13
 
 
-def nearest_words(vectors: WordVectors, depth: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
+def nearest_words(vectors: WordVectors, depth: int = 5, block_words: int | None = None) -> DataFrame:
     """``(word, rank, neighbour, cosine)`` for each word's ``depth`` nearest others. Zero vectors take no part.
 
     The words are hashed into blocks, and each task compares one block with one block by a matrix product. Only
-    a word's ``depth`` best of a tile leave the task, so pairs are never emitted and no task holds the table.
+    a word's ``depth`` best of a tile leave the task, so pairs are never emitted and no task holds the table. Every
+    vector is shuffled twice per block, so blocks grow with the table, up to ``block_words`` or what fits a task.
     """
-    n_blocks, dimension = math.ceil(vectors.n_words / block_words), vectors.dimension
+    dimension = vectors.dimension
+    block_words = block_words or math.ceil(_MAX_BLOCK_VALUES / max(1, dimension))
+    n_blocks = shard_count(vectors.n_words, _WORDS_FOR_ONE_BLOCK, block_words)
 
     def best_of_tile(tile: pa.Table) -> pa.Table:
         asks = pc.field("asks")
-        return _best_matches(tile.filter(asks), tile.filter(~asks).sort_by("word"), dimension, depth)
+        return pa.concat_tables(_best_matches(tile.filter(asks), tile.filter(~asks).sort_by("word"), dimension, depth))
 
     own, other = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int"), F.col("other")
     roles = F.stack(F.lit(2), F.lit(True), own, other, F.lit(False), other, own).alias("asks", "asking", "answering")
@@ -46,9 +52,15 @@ def nearest_words(vectors: WordVectors, depth: int = 5, block_words: int = BLOCK
     return rank_top(matches, closest_first, depth, within=["word"]).select("word", "rank", "neighbour", "cosine")
 
 
-def _best_matches(asking: pa.Table, answering: pa.Table, dimension: int, depth: int) -> pa.Table:
-    """The best matches of each asking word among the answering ones, which are in byte order."""
-    cosines = _unit_vectors(asking, dimension) @ _unit_vectors(answering, dimension).T
+def _best_matches(asking: pa.Table, answering: pa.Table, dimension: int, depth: int) -> Iterator[pa.Table]:
+    """The best matches of the asking words, a few at a time, among the answering ones, which are in byte order."""
+    answers, step = _unit_vectors(answering, dimension).T, math.ceil(_COSINES_AT_ONCE / max(1, answering.num_rows))
+    for first in range(0, max(1, asking.num_rows), step):
+        some = asking.slice(first, step)
+        yield _highest(_unit_vectors(some, dimension) @ answers, some, answering, depth)
+
+
+def _highest(cosines: np.ndarray, asking: pa.Table, answering: pa.Table, depth: int) -> pa.Table:
     standing, rows = cosines.round(_TIE_DECIMALS), np.arange(asking.num_rows)
     # One more than asked for, because a word may meet itself here.
     best = np.empty((min(depth + 1, answering.num_rows), len(rows)), np.intp)
