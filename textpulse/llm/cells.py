@@ -134,15 +134,16 @@ def _split(rows: DataFrame, payload: list[str], route: Router, cell_rows: int) -
 
 def _tiles(rows: DataFrame, columns: list[str], cell_rows: int) -> DataFrame:
     """Slice the homes and the visitors of each cell. Homes also visit the slices of homes before their own."""
-
-    def place(home_slice, visitor_slice, home):
-        return F.struct(home_slice.alias("home_slice"), visitor_slice.alias("visitor_slice"), F.lit(home).alias("home"))
-
     n_home_slices, n_visitor_slices = F.ceil(F.col("n_homes") / cell_rows), F.ceil(F.col("n") / (2 * cell_rows))
     own = F.when(F.col("home"), dealt(n_home_slices, "point")).otherwise(n_home_slices.cast("int"))
     rows = rows.withColumns({"own": own, "visiting": dealt(n_visitor_slices, "id", "point")})
-    at_home = F.transform(
-        count_to(F.when(F.col("home"), n_visitor_slices).otherwise(0)), lambda other: place(F.col("own"), other, True)
+    # A row's negative turns are its visits. In each of the others it is at home to one slice of visitors.
+    last_turn = F.when(F.col("home"), n_visitor_slices.cast("int")).otherwise(0) - 1
+    rows = rows.withColumn("turn", F.explode(F.sequence(-F.col("own"), last_turn)))
+    at_home = F.col("turn") >= 0
+    return rows.select(
+        *columns,
+        (F.col("own") + F.least("turn", F.lit(0))).alias("home_slice"),
+        F.when(at_home, F.col("turn")).otherwise(F.col("visiting")).alias("visitor_slice"),
+        at_home.alias("home"),
     )
-    visits = F.transform(count_to(F.col("own")), lambda other: place(other, F.col("visiting"), False))
-    return rows.select(*columns, F.inline(F.concat(at_home, visits)))
