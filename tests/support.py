@@ -48,6 +48,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
 def text_of(folder: Path) -> str:
     """The files that Spark wrote to a folder, joined in the order of their names."""
     return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
