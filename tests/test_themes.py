@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql, sample_dir
+from tests.support import at, default_parallelism, rows_of, run_sql, sample_dir
 from textpulse.ml import ragged
 from textpulse.ml.themes import group_into_themes
 from textpulse.plans import scoring
 from textpulse.plans.common_sql import features_sql
 from textpulse.runtime import small_table
 from textpulse.sources.csv_files import read_report
+from textpulse.sources.tables import SCHEMAS
 
 FEED_FEATURES = f"""
 WITH posts AS (SELECT post_id AS id, first(text ORDER BY received_at) AS text FROM stream_posts GROUP BY post_id),
@@ -49,3 +51,25 @@ def test_every_distinct_point_can_have_a_theme(spark, n_distinct):
     posts = small_table(spark, enumerate(features), "post_id long, features array<double>")
     themes = [theme for _, theme, _ in rows_of(group_into_themes(posts, n_themes=4))]
     assert themes == [None, *range(2, n_distinct + 1), *[1] * 51 * bool(n_distinct)]
+
+
+def test_a_larger_feed_is_featurized_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    # These posts are made up for the test.
+    tables = {
+        "stream_posts": [(number, 1, at(), at(), f"word{number % 10}") for number in range(600)],
+        "saved_word_vectors": [(f"word{number}", [1, number]) for number in range(10)],
+        "stop_words": [("the", True)],
+    }
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    sizes = []
+
+    def watched(posts):
+        sizes.extend(size for _, size in rows_of(posts.groupBy(F.spark_partition_id()).count()))
+        return group_into_themes(posts)
+
+    monkeypatch.setattr(scoring, "group_into_themes", watched)
+    monkeypatch.setattr(scoring, "_FEATURIZED_POSTS_PER_TASK", 100)
+    with default_parallelism(spark, 2):
+        assert scoring.discover_themes(spark, str(tmp_path)).dropna().count() == 600
+    assert sum(sizes) == 600 and max(sizes) < 150

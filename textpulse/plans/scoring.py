@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from textpulse.sources.tables import read_posts, read_table, read_topic_stop_wor
 
 _LINEAR_MODELS = [LOGISTIC, SVC]
 
+# About 120 MB at 128 features.
+_FEATURIZED_POSTS_PER_TASK = 100_000
+
 
 def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the unlabelled posts with the saved logistic regression and linear support vector classifier.
@@ -119,7 +124,12 @@ def discover_themes(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per post, with its ``theme`` and squared ``distance`` to that theme's centre; both are null for a post
     without features. The report ``themes`` has each theme's size and its ten commonest topic words.
     """
-    featurized = features_from_tables(spark, data_dir).transform(_distinct_posts(spark, data_dir))
+    posts = _distinct_posts(spark, data_dir)
+    n_tasks = math.ceil(read_table(spark, data_dir, "stream_posts").count() / _FEATURIZED_POSTS_PER_TASK)
+    if n_tasks > (cores := spark.sparkContext.defaultParallelism):
+        # Left to itself, Spark sizes these tasks by the texts, which are a tenth the size of their features.
+        posts = posts.repartition(cores * math.ceil(n_tasks / cores), F.xxhash64("post_id"))
+    featurized = features_from_tables(spark, data_dir).transform(posts)
     themed = materialize(group_into_themes(featurized.select("post_id", "text", "features")))
     grouped = themed.dropna(subset="theme")
     counts = topic_counts(grouped, read_topic_stop_words(spark, data_dir), theme=F.col("theme"))
