@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import at, plan_of, rows_of
 from textpulse.ml.classifiers import DenseClassifier
+from textpulse.ml.explanations import word_contributions
 from textpulse.ml.features import feature_model
 from textpulse.ml.layers import Layer
 from textpulse.ml.serving import SentimentModels
@@ -36,3 +37,17 @@ def test_minutes_are_added_up_before_they_meet_in_one_task(spark, models, tmp_pa
     job.process(small_table(spark, posts, "received_at timestamp, text string"), 0)
     assert rows_of(job.result()) == [(at(minutes=1), "logistic", 2, 1, 0.5), (at(minutes=2), "logistic", 3, 2, 2 / 3)]
     assert len(plans) == 1 and "Coalesce 1" not in plans[0]
+
+
+def test_words_are_counted_within_their_post_without_an_aggregation(spark, models):
+    long_text = " ".join(f"good other{number}" for number in range(50_000))
+    texts = ["good bad good unknown bad good bad good", "bad", "unknown", "", None, long_text]
+    posts = small_table(spark, enumerate(texts), "post_id long, text string")
+    explained = word_contributions(posts, models, "logistic")
+    assert rows_of(explained) == [
+        (0, "bad", 3, -3, pytest.approx(1), 1),
+        (0, "good", 4, 4, pytest.approx(1), 1),
+        (1, "bad", 1, -5, -5, 0),
+        (5, "good", 50_000, 5, 5, 1),
+    ]
+    assert "Aggregate" not in plan_of(explained) and "hashpartitioning" not in plan_of(explained)

@@ -12,7 +12,7 @@ from textpulse.functions.numbers import share
 from textpulse.ml.classifiers import DenseClassifier
 from textpulse.ml.serving import SentimentModels
 from textpulse.ml.word_vectors import VectorSums
-from textpulse.operators.words import occurrences
+from textpulse.operators.words import counted_occurrences
 from textpulse.runtime import join_side
 
 
@@ -31,8 +31,7 @@ def word_contributions(posts: DataFrame, models: SentimentModels, name: str) ->
 
     tokens, fields = averager.getInputCol(), StructType.fromDDL("length double, margin double")
     scored = averager.vectors.derive(PipelineModel(text_stages).transform(posts), tokens, fields, length_and_margin)
-    words = occurrences(scored, F.col(tokens), "post_id", "length", "margin")
-    counts = words.groupBy(words.columns).agg(F.count("*").cast("int").alias("n"))
+    counts = counted_occurrences(scored, F.col(tokens), "post_id", "length", "margin")
 
     terms = F.zip_with("vector", F.lit(classifier.layers[0].weights[:, 0]), lambda value, weight: value * weight)
     pushes = averager.vectors.table.select("word", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("push"))
