@@ -177,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     option(sub, "--epochs", TrainingSettings.epochs, "passes over the training rows")
     option(sub, "--batch-size", TrainingSettings.batch_size, "rows per step")
     option(sub, "--rate", TrainingSettings.rate, "learning rate")
-    option(sub, "--shards", TrainingSettings.shards, "tasks that train side by side")
+    sub.add_argument("--shards", type=int, help="tasks that train side by side (default: by training rows)")
     option(sub, "--max-stretch", TrainingSettings.max_stretch, "most steps between two averagings of the shards")
     sub.add_argument("--all-labels", action="store_true", help="make every distinct label a class, not just 0 and 1")
 
