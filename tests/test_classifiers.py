@@ -248,6 +248,19 @@ def test_a_cut_down_forest_predicts_like_its_first_trees_at_that_depth(spark, fo
     )
 
 
+def test_packed_trees_are_small_and_vote_on_bins_as_their_nodes_do_on_features(spark, folded):
+    sample = deep_forest.BinnedSample.draw(folded, N_FEATURES, 1500)
+    plantings = [deep_forest.Planting(2, fold=1), deep_forest.Planting(3, fold=4)]
+    nodes = deep_forest.grow_forests(spark, sample, plantings, 30, 30)
+    trees = deep_forest.grow_packed_trees(spark, sample.by_bin_number(), plantings, 30, 30)
+    n_trees, n_nodes, n_bytes = trees.agg(F.count("*"), F.sum("n_nodes"), F.sum(F.length("nodes"))).first()
+    assert (n_trees, n_nodes) == (60, nodes.count()) and n_bytes < 20 * n_nodes
+
+    binned = folded.withColumn("features", deep_forest.binned_features(sample.edges))
+    votes = deep_forest.packed_votes(trees, binned, (3, 30), (2, 30))
+    assert rows_of(votes) == rows_of(deep_forest.forest_votes(nodes, folded, (3, 30), (2, 30)))
+
+
 def test_every_split_has_the_least_impurity_that_the_leaf_size_allows():
     random = np.random.default_rng(0)
     bins, folds = random.integers(32, size=(400, 2), dtype=np.int8), random.integers(5, size=400)
