@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import altered_copy, rows_of, run_sql, sample_dir
+from tests.support import altered_copy, at, rows_of, run_sql, sample_dir, separable_posts
 from textpulse.ml import ragged, tuning
+from textpulse.ml.fitting import TrainingSet
 from textpulse.ml.serving import ModelFolder, features_from_tables
 from textpulse.ml.skip_gram import SkipGram
 from textpulse.ml.training import hold_out
 from textpulse.operators.labelled import usable_rows
 from textpulse.plans import cnn, corpus_sql, streams, training
+from textpulse.runtime import small_table
 from textpulse.sources.csv_files import read_report
 from textpulse.sources.dataset import export_dataset
-from textpulse.sources.tables import read_posts
+from textpulse.sources.tables import SCHEMAS, read_posts
 
 QUICK_VECTORS = SkipGram(dimension=16, passes=3, partitions=1)
 
@@ -34,6 +37,24 @@ def validation_rows(tables) -> list[tuple[int, int]]:
     return sorted((row["item_id"], row["label"]) for row in rows if row["split"] == "validation")
 
 
+@pytest.fixture(scope="module")
+def separable_tables(spark, tmp_path_factory) -> str:
+    """A data folder of posts that are made up for the tests, and whose words give their class away."""
+    folder, posts = tmp_path_factory.mktemp("separable"), separable_posts(200)
+    moods = {"sad": [1, 0, 0], "glad": [0, 1, 0], "plain": [0, 0, 1]}
+    contents = {
+        "train_posts": posts,
+        "test_posts": [(1, "plain1 sad2")],
+        "stop_words": [("plain0", True)],
+        "stream_posts": [(1, 1, at(), at(), "glad1 glad2 glad3 plain1")],
+        "hand_labels": [(item_id, item_id, at(), int(label), text) for item_id, label, text in posts[:10]],
+        "saved_word_vectors": [(f"{mood}{number}", vector) for mood, vector in moods.items() for number in range(8)],
+    }
+    for name, rows in contents.items():
+        pq.write_table(small_table(spark, rows, SCHEMAS[name]).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def with_split(sql: str) -> str:
     return f"FROM ({sql}) JOIN ({corpus_sql.TRAIN_VALIDATION_SPLIT}) USING (item_id)"
 
@@ -200,6 +221,14 @@ def test_freshly_trained_models_serve_the_feed_and_a_restart_does_not_train(spar
     assert len(by_model) == 4 and min(by_model.values()) >= 0.7
 
 
+def test_the_four_served_classifiers_share_one_featurized_training_set(spark, separable_tables, monkeypatch):
+    prepare = Mock(wraps=TrainingSet.prepare)
+    monkeypatch.setattr(TrainingSet, "prepare", prepare)
+    served = streams.train_then_serve(spark, separable_tables, settings=QUICK_VECTORS)
+    assert rows_of(served.select("prediction")) == [(1,)] * 4
+    assert prepare.call_count == 1
+
+
 def test_one_epoch_from_stored_sequences_learns(spark, tables, validation_rows, tmp_path):
     result = cnn.train_cnn_from_prepared(spark, tables, str(tmp_path))
     assert rows_of(result.select("item_id", "label")) == validation_rows
