@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import altered_copy, at, rows_of, run_sql, sample_dir, separable_posts
-from textpulse.ml import ragged, tuning
+from textpulse.ml import fitting, perceptron, ragged, tuning
 from textpulse.ml.fitting import TrainingSet
 from textpulse.ml.serving import ModelFolder, features_from_tables
 from textpulse.ml.skip_gram import SkipGram
@@ -165,6 +165,16 @@ def test_comparison_judges_all_models_on_the_same_rows(spark, tables, validation
             assert (row.n, row.n_positive) == (len(validation_rows), sum(label for _, label in validation_rows))
 
 
+def test_a_large_comparison_fits_its_perceptron_over_matrices_of_all_rows(spark, separable_tables, monkeypatch):
+    fit_layers = Mock(wraps=perceptron.fit_layers)
+    monkeypatch.setattr(perceptron, "fit_layers", fit_layers)
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_MATRICES", 100)
+    report = training.model_comparison_report(spark, separable_tables).collect()
+    assert len(report) == 8 and min(row.accuracy for row in report) > 0.9
+    rows, n_rows, _ = fit_layers.call_args.args
+    assert rows.count() == n_rows == 202 - max(row.n for row in report)
+
+
 def test_retraining_keeps_the_base_model(spark, tables, tmp_path):
     result = training.retrain_with_hand_labels(spark, tables, str(tmp_path))
     assert min(accuracy(result, "base_prediction"), accuracy(result, "retrained_prediction")) >= 0.62
